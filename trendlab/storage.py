@@ -59,3 +59,63 @@ def write_parquet(df: DataFrame, path: str, mode: str = "overwrite", partition_b
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
+
+
+class VersionedTable:
+    """A keyed table stored as numbered Parquet snapshots ``<path>/v=<n>``.
+
+    Parquet files cannot be updated in place, so each change writes a whole
+    new snapshot next to the old ones; readers take the highest complete
+    version (one with Spark's ``_SUCCESS`` marker). Writing a given version
+    again replaces it, which makes a retried stream batch idempotent.
+    Old versions are kept for the owner to retire.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def versions(self) -> list[int]:
+        fs, root = _fs(self.spark, self.path)
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("v="):
+                if fs.exists(status.getPath().suffix("/_SUCCESS")):
+                    found.append(int(name[2:]))
+        return sorted(found)
+
+    def version_path(self, version: int) -> str:
+        return f"{self.path}/v={version}"
+
+    def read(self, before: int | None = None) -> DataFrame | None:
+        """The latest complete snapshot (older than ``before`` when given), or None."""
+        candidates = [v for v in self.versions() if before is None or v < before]
+        if not candidates:
+            return None
+        return self.spark.read.parquet(self.version_path(candidates[-1]))
+
+    def commit(self, df: DataFrame, version: int | None = None) -> DataFrame:
+        """Write ``df`` as ``version`` (next free one by default) and return it read back."""
+        if version is None:
+            existing = self.versions()
+            version = existing[-1] + 1 if existing else 0
+        return write_parquet(df, self.version_path(version))
