@@ -35,6 +35,16 @@ def month_key(date) -> Column:
     return F.date_format(_col(date), "yyyyMM")
 
 
+def us_month_key(text, date) -> Column:
+    """``yyyyMM`` of a parsed ``MM/dd/yyyy`` text, cut from the text itself.
+
+    Equal to ``month_key(parse_us_date(text))`` but skips formatting the date;
+    null wherever the text did not parse.
+    """
+    t = _col(text)
+    return F.when(_col(date).isNotNull(), F.concat(F.substring(t, 7, 4), F.substring(t, 1, 2)))
+
+
 def year_key(date) -> Column:
     """Four-character ``yyyy`` text."""
     return F.date_format(_col(date), "yyyy")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from trendlab.functions.dates import parse_us_date
 from trendlab.functions.text import PYTHON_STRIP_CHARS, python_strip, whole_number
+from trendlab.operators.aggregate import distinct_rows
 from trendlab.operators.quality import first_problem, long_problems, problem_counts
 from trendlab.sources.tables import SCHEMAS, read_table
 from trendlab.storage import new_run_dir, write_parquet
@@ -29,7 +30,7 @@ def split_on_date(raw: DataFrame, date_col: str, parsed: str = "_parsed") -> tup
 
 
 def _ingest(spark, source, table, date_col, shape, output, job) -> DataFrame:
-    raw = read_table(spark, source, table).dropDuplicates(list(SCHEMAS[table].names))
+    raw = distinct_rows(read_table(spark, source, table), list(SCHEMAS[table].names))
     clean, quarantine = split_on_date(raw, date_col)
     base = output or new_run_dir(spark, job)
     write_parquet(quarantine, f"{base}/quarantine")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlab.functions.dates import month_key, parse_us_date, year_key
+from trendlab.functions.dates import parse_us_date, us_month_key, year_key
+from trendlab.operators.aggregate import distinct_rows
 from trendlab.functions.text import whole_number
 from trendlab.operators.compare import in_years
 from trendlab.sources.tables import SCHEMAS, read_table
@@ -19,7 +20,7 @@ MONTH = "monthOfYear"
 
 
 def _with_calendar(df: DataFrame, text_col: str, day_col: str = "day") -> DataFrame:
-    return df.withColumn(day_col, parse_us_date(text_col)).withColumn(MONTH, month_key(day_col))
+    return df.withColumn(day_col, parse_us_date(text_col)).withColumn(MONTH, us_month_key(text_col, day_col))
 
 
 def _in_span(df: DataFrame, first_year: int | None, last_year: int | None) -> DataFrame:
@@ -45,7 +46,7 @@ def distinct_sales(spark: SparkSession, source: str, first_year=None, last_year=
     """Dated invoice lines with exact copies (equal in every column) kept once."""
     df = read_table(spark, source, "liquor_invoices")
     dated = _in_span(_with_calendar(df, "sale_date"), first_year, last_year)
-    return dated.dropDuplicates(list(SCHEMAS["liquor_invoices"].names))
+    return distinct_rows(dated, list(SCHEMAS["liquor_invoices"].names))
 
 
 def crashes(spark: SparkSession, source: str, columns=(), first_year=None, last_year=None, frame=None) -> DataFrame:
