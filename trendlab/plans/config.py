@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlab.functions.text import python_strip
+from trendlab.operators.aggregate import distinct_rows
 from trendlab.operators.keyed import apply_changelog, as_of_lookup, keyed_delete, keyed_lookup, keyed_upsert
 from trendlab.operators.quality import first_problem
 from trendlab.sources.tables import read_table
@@ -46,8 +47,13 @@ def normalize_stream(raw: DataFrame) -> DataFrame:
 
 
 def normalize_commands(raw: DataFrame) -> DataFrame:
-    """One row per seq: stripped key (kept even when empty) and value, decoded ``op``."""
-    return normalize_stream(raw.dropDuplicates(["seq"]))
+    """One row per seq: stripped key (kept even when empty) and value, decoded ``op``.
+
+    Rows repeating a seq are exact copies of one command, so removing equal
+    rows leaves one row per seq. Every job reading the log de-duplicates the
+    same full rows, so Spark can reuse one shuffle for all branches of a plan.
+    """
+    return normalize_stream(distinct_rows(raw))
 
 
 def commands(spark: SparkSession, source: str) -> DataFrame:

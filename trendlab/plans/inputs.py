@@ -46,7 +46,9 @@ def distinct_sales(spark: SparkSession, source: str, first_year=None, last_year=
     """Dated invoice lines with exact copies (equal in every column) kept once."""
     df = read_table(spark, source, "liquor_invoices")
     dated = _in_span(_with_calendar(df, "sale_date"), first_year, last_year)
-    return distinct_rows(dated, list(SCHEMAS["liquor_invoices"].names))
+    # The calendar columns derive from sale_date, so keeping them in the key
+    # changes nothing and lets Spark de-duplicate with a plain hash aggregate.
+    return distinct_rows(dated)
 
 
 def crashes(spark: SparkSession, source: str, columns=(), first_year=None, last_year=None, frame=None) -> DataFrame:
