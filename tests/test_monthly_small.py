@@ -69,7 +69,7 @@ def test_aligned_counts_cases_once(spark, source):
 
 
 def test_pairs_equal_the_row_level_join(spark, source):
-    pairs = monthly.sales_crash_month_pairs(spark, source, salt_buckets=3)
+    pairs = monthly.sales_crash_month_pairs(spark, source, pairs_per_task=2)
     counts = {r[0]: r[1] for r in pairs.groupBy("monthOfYear").count().collect()}
     assert counts == {"201401": 6, "201506": 1, "201612": 1}
 

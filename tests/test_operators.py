@@ -21,7 +21,7 @@ def test_salted_pairs_equal_the_plain_join(spark):
     right = [(f"R{i}", rng.choice(["m1", "m2", "m4"])) for i in range(25)]
     ldf = spark.createDataFrame(left, "lid string, m string")
     rdf = spark.createDataFrame(right, "rid string, m string")
-    got = Counter(tuple(r) for r in month_pairs(ldf, rdf, month="m", salt_buckets=4).select("lid", "rid", "m").collect())
+    got = Counter(tuple(r) for r in month_pairs(ldf, rdf, month="m", pairs_per_task=50).select("lid", "rid", "m").collect())
     want = Counter((l, r, m) for l, m in left for r, n in right if m == n)
     assert got == want
 

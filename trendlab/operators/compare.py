@@ -59,19 +59,34 @@ def month_pairs(
     right: DataFrame,
     *,
     month: str = "monthOfYear",
-    salt_buckets: int = 16,
+    pairs_per_task: int = 20_000_000,
     salt_from: list[str] | None = None,
 ) -> DataFrame:
     """Every pair of a left row and a right row with the same month.
 
     With only a few dozen month keys, a plain shuffle join would give each
-    month to one task. The left side is spread over ``salt_buckets`` buckets per
-    month by a hash of its own columns (repeatable on re-execution) and the
-    right side is copied once per bucket, so a month's pairs are produced by
-    ``salt_buckets`` tasks. No pair is dropped or repeated: every left row lies
-    in exactly one bucket and meets every right row of its month there.
+    month to one task, however large. Instead each month gets
+    ``ceil(n_left * n_right / pairs_per_task)`` buckets (at most ``n_left``),
+    counted from the data: left rows are spread over their month's buckets by
+    a hash of their own columns (repeatable on re-execution) and right rows
+    are copied once per bucket. No pair is dropped or repeated: every left row
+    lies in exactly one bucket and meets every right row of its month there.
+    The bucket table holds one row per month present on both sides.
     """
     salt_cols = salt_from or [c for c in left.columns if c != month]
-    salted_left = left.withColumn("_salt", F.pmod(F.xxhash64(*salt_cols), F.lit(salt_buckets)))
-    copied_right = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salt_buckets - 1))))
-    return salted_left.join(copied_right, on=[month, "_salt"], how="inner").drop("_salt")
+    left_n = left.groupBy(month).agg(F.count(F.lit(1)).alias("_nl"))
+    right_n = right.groupBy(month).agg(F.count(F.lit(1)).alias("_nr"))
+    buckets = left_n.join(right_n, month).select(
+        month,
+        F.greatest(
+            F.lit(1),
+            F.least(F.col("_nl"), F.ceil(F.col("_nl") * F.col("_nr") / F.lit(pairs_per_task))),
+        ).cast("int").alias("_buckets"),
+    )
+    salted_left = left.join(buckets, month).withColumn(
+        "_salt", F.pmod(F.xxhash64(*salt_cols), F.col("_buckets").cast("long")).cast("int")
+    )
+    copied_right = right.join(buckets, month).withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))
+    )
+    return salted_left.join(copied_right.drop("_buckets"), on=[month, "_salt"], how="inner").drop("_salt", "_buckets")

@@ -105,15 +105,16 @@ def monthly_volume_vs_daily_totals(spark: SparkSession, source: str, *, first_ye
     return _write_ordered(plan, output or new_run_dir(spark, "monthly_volume_vs_daily_totals"))
 
 
-def sales_crash_month_pairs(spark: SparkSession, source: str, *, first_year=FIRST_YEAR, last_year=LAST_YEAR, salt_buckets: int = 16) -> DataFrame:
+def sales_crash_month_pairs(spark: SparkSession, source: str, *, first_year=FIRST_YEAR, last_year=LAST_YEAR, pairs_per_task: int = 20_000_000) -> DataFrame:
     """Every (invoice row, crash row) pair of the same month: the original row-level join.
 
     A month with n invoice rows and k crash rows yields n·k rows. The join is
-    salted so that each month's pairs are produced by many tasks.
+    salted so that each month's pairs are spread over tasks of at most about
+    ``pairs_per_task`` output rows.
     """
     s = sales(spark, source, ["invoice_line_id"], first_year, last_year).select("invoice_line_id", MONTH)
     c = crashes(spark, source, ["case_number", "unit_number"], first_year, last_year).select("case_number", "unit_number", MONTH)
-    pairs = month_pairs(s, c, month=MONTH, salt_buckets=salt_buckets, salt_from=["invoice_line_id"])
+    pairs = month_pairs(s, c, month=MONTH, pairs_per_task=pairs_per_task, salt_from=["invoice_line_id"])
     return pairs.select("invoice_line_id", "case_number", "unit_number", MONTH)
 
 
