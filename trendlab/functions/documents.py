@@ -13,6 +13,12 @@ def to_document(*cols: Column) -> Column:
     return F.to_json(F.struct(*cols), KEEP_NULLS)
 
 
+def from_document(col, schema) -> Column:
+    """Struct of ``schema`` fields read from JSON object text; malformed text gives null fields."""
+    c = F.col(col) if isinstance(col, str) else col
+    return F.from_json(c, schema, {"mode": "PERMISSIVE"})
+
+
 def timestamp_text(col) -> Column:
     """``yyyy-MM-ddTHH:mm:ss`` plus a fraction of up to six digits, trailing zeros dropped."""
     c = F.col(col) if isinstance(col, str) else col

@@ -22,6 +22,7 @@ from trendlab.operators.regression import (
     residuals,
     solver_history,
 )
+from trendlab.functions.hashing import split_label
 from trendlab.operators.reports import actual_vs_predicted as pair_actual_predicted
 from trendlab.plans.inputs import MONTH, crashes, distinct_sales
 from trendlab.plans.monthly import (
@@ -49,7 +50,10 @@ def monthly_training_table(monthly: DataFrame, x: str = X, y: str = Y, seed: int
 
 
 def _count_fit(spark, source, seed=SEED, solver="normal", **kw) -> LineFit:
-    monthly = _stored(volume_vs_crash_count_plan(spark, source))
+    return _fit_stored(_stored(volume_vs_crash_count_plan(spark, source)), seed, solver, **kw)
+
+
+def _fit_stored(monthly: DataFrame, seed=SEED, solver="normal", **kw) -> LineFit:
     return fit_line(monthly_training_table(monthly, seed=seed), X, Y, solver=solver, **kw)
 
 
@@ -100,11 +104,13 @@ def actual_vs_predicted(spark: SparkSession, source: str, *, seed: int = SEED) -
 
 def regression_score_all_months(spark: SparkSession, source: str, *, seed: int = SEED) -> DataFrame:
     """Every month of the monthly table scored by the fitted line, marked train, test or neither."""
-    fit = _count_fit(spark, source, seed)
-    monthly = fit.labelled.select(MONTH, "split")
-    everything = volume_vs_crash_count_plan(spark, source).join(monthly, MONTH, "left")
+    monthly = _stored(volume_vs_crash_count_plan(spark, source))
+    fit = _fit_stored(monthly, seed)
+    labelled = monthly.withColumn(
+        "split", F.when(F.col(X).isNotNull() & F.col(Y).isNotNull(), split_label(MONTH, seed))
+    )
     pred = F.lit(fit.slope) * F.col(X) + F.lit(fit.intercept)
-    return everything.select(MONTH, X, Y, pred.alias("prediction"), "split")
+    return labelled.select(MONTH, X, Y, pred.alias("prediction"), "split")
 
 
 DIAGNOSTICS_SCHEMA = T.StructType(
