@@ -115,3 +115,17 @@ def test_updates_never_insert_and_invalidate(spark, user_source, scratch):
     assert outcomes == {1: "updated", 2: "updated", 3: "rejected", 4: "missing"}
     assert sorted(r["cache_key"] for r in spark.read.parquet(f"{scratch}/w/cache").collect()) == ["user:2", "user:3"]
     assert sorted(r["cache_key"] for r in users.cache_invalidate_updated(spark, user_source).collect()) == ["user:2", "user:3"]
+
+
+def test_time_parameters_do_not_move_with_the_session_zone(spark, user_source, source):
+    before = sorted(r["cache_key"] for r in users.cache_expire(spark, user_source).collect())
+    refreshed = {r["cache_key"]: r["cached_at"] for r in users.user_cache_refresh(spark, user_source).collect()}
+    state = as_dict(config.config_state_as_of(spark, source, at=ts("2024-01-03 12:00:00")))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Chicago")
+    try:
+        assert sorted(r["cache_key"] for r in users.cache_expire(spark, user_source).collect()) == before
+        assert {r["cache_key"]: r["cached_at"] for r in users.user_cache_refresh(spark, user_source).collect()} == refreshed
+        assert as_dict(config.config_state_as_of(spark, source, at=ts("2024-01-03 12:00:00"))) == state
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

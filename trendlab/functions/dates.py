@@ -64,6 +64,15 @@ def month_spine(first_year: int, last_year: int) -> Column:
     return F.transform(months, lambda d: F.date_format(d, "yyyyMM"))
 
 
+def timestamp_literal(value) -> Column:
+    """A zone-free ``timestamp_ntz`` literal for a naive datetime.
+
+    Built from text, so the value does not move with the session time zone
+    (a Python datetime literal would be read as a local, zone-aware time).
+    """
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def month_bounds(first_year: int, last_year: int) -> tuple[str, str]:
     """Inclusive ``yyyyMM`` bounds of a span of whole years."""
     return f"{first_year:04d}01", f"{last_year:04d}12"

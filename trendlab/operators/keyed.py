@@ -15,6 +15,8 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trendlab.functions.dates import timestamp_literal
+
 
 def keyed_upsert(base: DataFrame, changes: DataFrame, key: str, order: str, values: Sequence[str]) -> DataFrame:
     """Insert new keys and overwrite existing ones; per key the change greatest by ``order`` wins."""
@@ -125,11 +127,11 @@ def as_of_lookup(
 def expire_rows(df: DataFrame, written_at: str, lifetime_seconds: int, as_of: datetime) -> DataFrame:
     """Stamp rows with ``expires_at`` and keep those still live at ``as_of`` (strictly later)."""
     stamped = df.withColumn("expires_at", F.col(written_at) + F.make_dt_interval(secs=F.lit(lifetime_seconds)))
-    return stamped.where(F.col("expires_at") > F.lit(as_of))
+    return stamped.where(F.col("expires_at") > timestamp_literal(as_of))
 
 
 def is_live(written_at: str, lifetime_seconds: int, as_of: datetime) -> Column:
-    return (F.col(written_at) + F.make_dt_interval(secs=F.lit(lifetime_seconds))) > F.lit(as_of)
+    return (F.col(written_at) + F.make_dt_interval(secs=F.lit(lifetime_seconds))) > timestamp_literal(as_of)
 
 
 def update_matched(

@@ -14,6 +14,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlab.functions.dates import timestamp_literal
 from trendlab.functions.text import python_strip
 from trendlab.operators.aggregate import distinct_rows
 from trendlab.operators.keyed import apply_changelog, as_of_lookup, keyed_delete, keyed_lookup, keyed_upsert
@@ -124,7 +125,7 @@ AS_OF = datetime(2024, 2, 15, 0, 0, 0)
 
 def config_state_as_of(spark: SparkSession, source: str, *, at: datetime = AS_OF) -> DataFrame:
     """The store as it stood at ``at``: effective commands issued up to then, applied in seq order."""
-    log = effective(commands(spark, source)).where(F.col("issued_at") <= F.lit(at))
+    log = effective(commands(spark, source)).where(F.col("issued_at") <= timestamp_literal(at))
     return apply_changelog(store(spark, source), log, KEY, VALUE)
 
 

@@ -15,6 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlab.functions.dates import timestamp_literal
 from trendlab.functions.documents import parse_user_payload, to_document
 from trendlab.functions.text import namespaced_key
 from trendlab.operators.keyed import expire_rows, invalidate_keys, is_live, update_matched
@@ -141,7 +142,7 @@ def refreshed_cache(served: DataFrame, cache_df: DataFrame, as_of: datetime, lif
         .select(
             namespaced_key(PREFIX, "user_id").alias("cache_key"),
             user_document().alias("payload"),
-            F.lit(as_of).cast("timestamp_ntz").alias("cached_at"),
+            timestamp_literal(as_of).alias("cached_at"),
         )
     )
     live = cache_df.where(is_live("cached_at", lifetime_seconds, as_of)).select("cache_key", "payload", "cached_at")
