@@ -64,3 +64,18 @@ def test_documents_round_trip(spark):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     broken = spark.createDataFrame([("{bad",)], "t string").select(from_document("t", schema).alias("s")).first()["s"]
     assert broken is None or all(v is None for v in broken)
+
+
+def test_flagship_from_csv_exports_equals_parquet(spark, data_dir, scratch):
+    from compare import diff_rows
+    from trendlab.plans import monthly
+
+    source = f"{data_dir}/sf0.001"
+    frames = {}
+    for table in ("liquor_invoices", "crash_reports"):
+        path = f"{scratch}/{table}.csv"
+        spark.read.parquet(f"{source}/{table}.parquet").write.option("header", True).option("escape", '"').csv(path)
+        frames[table] = read_csv(spark, path, SCHEMAS[table])
+    from_csv = monthly.monthly_volume_vs_crash_count(spark, frames, output=f"{scratch}/q1csv").collect()
+    from_parquet = monthly.monthly_volume_vs_crash_count(spark, source, output=f"{scratch}/q1pq").collect()
+    assert diff_rows(from_csv, from_parquet) == []

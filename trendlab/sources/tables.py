@@ -8,6 +8,8 @@ zone and read as ``timestamp_ntz``.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -61,19 +63,24 @@ def table_path(source: str, table: str, fmt: str = "parquet") -> str:
 
 def read_table(
     spark: SparkSession,
-    source: str,
+    source,
     table: str,
     columns: list[str] | None = None,
     *,
     as_text: bool = False,
 ) -> DataFrame:
-    """Scan a Parquet table with its declared schema.
+    """Scan a table with its declared schema.
 
-    Only ``columns`` are selected, so the scan reads just those column chunks.
-    ``as_text`` casts every selected column to string, for jobs that must treat
-    all values as text.
+    ``source`` is a folder holding ``<table>.parquet``, or a mapping from table
+    names to DataFrames already loaded by the caller (for example CSV exports
+    read with ``read_csv``). Only ``columns`` are selected, so a Parquet scan
+    reads just those column chunks. ``as_text`` casts every selected column to
+    string, for jobs that must treat all values as text.
     """
-    df = spark.read.schema(SCHEMAS[table]).parquet(table_path(source, table))
+    if isinstance(source, Mapping):
+        df = source[table]
+    else:
+        df = spark.read.schema(SCHEMAS[table]).parquet(table_path(source, table))
     if columns is not None:
         df = df.select(*columns)
     if as_text:
