@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from trendlab.plans import breakdowns, config, daily, export, ingest, monthly, profile, regression, users
+from trendlab.plans import breakdowns, config, daily, export, ingest, monthly, profile, regression, relations, users
 from trendlab.streaming import keyed as keyed_streams
 from trendlab.streaming import monthly as monthly_streams
 
-_MODULES = (monthly, breakdowns, ingest, daily, profile, config, users, regression, export, monthly_streams, keyed_streams)
+_MODULES = (monthly, breakdowns, relations, ingest, daily, profile, config, users, regression, export, monthly_streams, keyed_streams)
 
 JOB_NAMES = (
     "monthly_volume_vs_crash_count", "monthly_volume_vs_severity", "monthly_volume_vs_daily_totals",
@@ -33,6 +33,7 @@ JOB_NAMES = (
     "crash_case_documents_export", "sales_stream_monthly_totals", "crash_stream_monthly_cases",
     "monthly_comparison_stream", "config_changelog_stream_apply", "user_updates_stream_invalidate",
     "daily_counts_stream_merge", "crash_reports_incremental_ingest",
+    "monthly_lagged_correlation", "county_alcohol_share_trend",
 )
 
 
