@@ -30,8 +30,12 @@ def split_on_date(raw: DataFrame, date_col: str, parsed: str = "_parsed") -> tup
 
 
 def _ingest(spark, source, table, date_col, shape, output, job) -> DataFrame:
-    raw = distinct_rows(read_table(spark, source, table), list(SCHEMAS[table].names))
-    clean, quarantine = split_on_date(raw, date_col)
+    # Exact copies share their date text, so splitting before de-duplicating
+    # gives the same tables; each side then shuffles only its own rows instead
+    # of both outputs shuffling the whole table.
+    names = list(SCHEMAS[table].names)
+    clean, quarantine = split_on_date(read_table(spark, source, table), date_col)
+    clean, quarantine = distinct_rows(clean, names), distinct_rows(quarantine, names)
     base = output or new_run_dir(spark, job)
     write_parquet(quarantine, f"{base}/quarantine")
     return write_parquet(clean.select(*shape), f"{base}/clean")

@@ -1,9 +1,8 @@
 """Monthly comparison jobs: liquor volume sold against crash measures.
 
-Two families. The *joined-row* jobs reproduce the totals of the original
-analysis, which joined raw sales rows to raw crash rows on the month and
-summed afterwards, so each side's measure is multiplied by the other side's
-row count. The *aligned* jobs put each side's true monthly total next to the
+Two families. The *joined-row* jobs give the totals of joining raw sales rows
+to raw crash rows on the month and summing afterwards, so each side's measure
+is multiplied by the other side's row count. The *aligned* jobs put each side's true monthly total next to the
 other's, counting exact copies of a sales line once and a crash case once.
 Both families aggregate each side per month before joining, so the join pairs
 at most one row per month and side.
@@ -106,7 +105,7 @@ def monthly_volume_vs_daily_totals(spark: SparkSession, source: str, *, first_ye
 
 
 def sales_crash_month_pairs(spark: SparkSession, source: str, *, first_year=FIRST_YEAR, last_year=LAST_YEAR, pairs_per_task: int = 20_000_000) -> DataFrame:
-    """Every (invoice row, crash row) pair of the same month: the original row-level join.
+    """Every (invoice row, crash row) pair of the same month: the row-level join on month.
 
     A month with n invoice rows and k crash rows yields n·k rows. The join is
     salted so that each month's pairs are spread over tasks of at most about
