@@ -26,6 +26,27 @@ def test_salted_pairs_equal_the_plain_join(spark):
     assert got == want
 
 
+def test_salted_pairs_split_a_hot_group_of_copies(spark):
+    # One left row copied 400 times (most of its month), a few unique rows, a
+    # null month and right-side copies: counts must equal the plain join.
+    left = [("HOT", "m1")] * 400 + [(f"L{i}", "m1") for i in range(20)] + [(f"L{i}", "m2") for i in range(5)] + [("N", None)]
+    right = [("R1", "m1"), ("R1", "m1"), ("R2", "m1"), ("R3", "m2"), ("R4", None)]
+    ldf = spark.createDataFrame(left, "lid string, m string")
+    rdf = spark.createDataFrame(right, "rid string, m string")
+    pairs = month_pairs(ldf, rdf, month="m", pairs_per_task=100)
+    got = Counter(tuple(r) for r in pairs.select("lid", "rid", "m").collect())
+    want = Counter((l, r, m) for l, m in left for r, n in right if m is not None and m == n)
+    assert got == want
+    # The copies of the hot row are spread over several tasks of the join
+    # (partition coalescing off, or the tiny shuffle would be one task).
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = pairs.where(F.col("lid") == "HOT").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks > 1
+
+
 def test_latest_per_key_breaks_ties_with_nulls_lowest(spark):
     df = spark.createDataFrame(
         [("k", 2, None), ("k", 2, 5), ("k", 1, 9), ("j", 1, None)], "key string, t int, v int"

@@ -23,13 +23,12 @@ def row_count(df: DataFrame) -> DataFrame:
 def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Rows equal in every column (or in ``columns``) kept once.
 
-    The rows are hash-partitioned on those columns first, so copies meet in
-    one task and the de-duplication runs after the shuffle. When copies are
-    rare, a map-side partial aggregate over wide, nearly unique rows would
-    only build (and spill) a hash table without shrinking the shuffle.
+    A hash aggregate on those columns: each task first drops the copies it
+    holds, so even a group of copies holding a large share of all rows sends
+    at most one row per task through the shuffle.
     """
     cols = list(columns or df.columns)
-    return df.repartition(*[F.col(c) for c in cols]).dropDuplicates(cols)
+    return df.dropDuplicates(cols)
 
 
 def group_totals(df: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:

@@ -60,33 +60,59 @@ def month_pairs(
     *,
     month: str = "monthOfYear",
     pairs_per_task: int = 20_000_000,
-    salt_from: list[str] | None = None,
 ) -> DataFrame:
     """Every pair of a left row and a right row with the same month.
 
-    With only a few dozen month keys, a plain shuffle join would give each
-    month to one task, however large. Instead each month gets
-    ``ceil(n_left * n_right / pairs_per_task)`` buckets (at most ``n_left``),
-    counted from the data: left rows are spread over their month's buckets by
-    a hash of their own columns (repeatable on re-execution) and right rows
-    are copied once per bucket. No pair is dropped or repeated: every left row
-    lies in exactly one bucket and meets every right row of its month there.
-    The bucket table holds one row per month present on both sides.
+    A row-level join on a key with only a few dozen values would give each
+    month to one task, however large. Instead:
+
+    * exact copies on the left are counted first (a hash aggregate that drops
+      copies inside each task before its shuffle), leaving distinct rows with a
+      multiplicity ``m``;
+    * each month gets ``B = ceil(n_left * n_right / pairs_per_task)`` buckets
+      (at most ``n_left``), counted from the data, and a fair share of
+      ``q = ceil(n_left / B)`` left rows per bucket;
+    * a distinct left row is cut into pieces of at most ``q`` copies, and each
+      piece goes to the bucket chosen by a hash of the row and the piece
+      number, so a group of copies holding much of a month is spread over
+      many buckets and re-running a task picks the same buckets;
+    * after the shuffle each piece is expanded back into its copies, and right
+      rows are copied once per bucket of their month.
+
+    Every copy of a left row lies in exactly one piece and meets every right
+    row of its month there, so no pair is dropped or repeated. The bucket table
+    holds one row per month present on both sides. Returns the left columns
+    followed by the right columns other than ``month``.
     """
-    salt_cols = salt_from or [c for c in left.columns if c != month]
-    left_n = left.groupBy(month).agg(F.count(F.lit(1)).alias("_nl"))
+    left_cols = list(left.columns)
+    right_cols = [c for c in right.columns if c != month]
+    counted = left.groupBy(*left_cols).agg(F.count(F.lit(1)).alias("_m"))
+    left_n = counted.groupBy(month).agg(F.sum("_m").alias("_nl"))
     right_n = right.groupBy(month).agg(F.count(F.lit(1)).alias("_nr"))
-    buckets = left_n.join(right_n, month).select(
-        month,
-        F.greatest(
-            F.lit(1),
-            F.least(F.col("_nl"), F.ceil(F.col("_nl") * F.col("_nr") / F.lit(pairs_per_task))),
-        ).cast("int").alias("_buckets"),
+    pairs = F.col("_nl").cast("double") * F.col("_nr").cast("double")
+    buckets = (
+        left_n.join(right_n, month)
+        .withColumn("_buckets", F.greatest(F.lit(1), F.least(F.col("_nl"), F.ceil(pairs / F.lit(pairs_per_task)))).cast("int"))
+        .select(month, "_buckets", F.ceil(F.col("_nl") / F.col("_buckets")).alias("_q"))
     )
-    salted_left = left.join(buckets, month).withColumn(
-        "_salt", F.pmod(F.xxhash64(*salt_cols), F.col("_buckets").cast("long")).cast("int")
+    last_piece = F.ceil(F.col("_m") / F.col("_q")) - F.lit(1)
+    pieces = (
+        counted.join(buckets, month)
+        .withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), last_piece)))
+        .withColumn("_copies", F.least(F.col("_q"), F.col("_m") - F.col("_piece") * F.col("_q")))
+        .withColumn("_salt", F.pmod(F.xxhash64(*left_cols, "_piece"), F.col("_buckets").cast("long")).cast("int"))
+        .select(*left_cols, "_salt", "_copies")
+        # Spread pieces by bucket even when the right side is broadcast; a
+        # shuffle join on (month, salt) reuses this partitioning. The copies
+        # are restored after the shuffle, inside the bucket's own task.
+        .repartition(month, "_salt")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+        .drop("_copy", "_copies")
     )
-    copied_right = right.join(buckets, month).withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1))
+    copied_right = (
+        right.join(buckets.select(month, "_buckets"), month)
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)))
+        .select(month, "_salt", *right_cols)
     )
-    return salted_left.join(copied_right.drop("_buckets"), on=[month, "_salt"], how="inner").drop("_salt", "_buckets")
+    joined = pieces.join(copied_right, on=[month, "_salt"], how="inner")
+    return joined.select(*left_cols, *right_cols)

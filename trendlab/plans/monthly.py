@@ -113,7 +113,7 @@ def sales_crash_month_pairs(spark: SparkSession, source: str, *, first_year=FIRS
     """
     s = sales(spark, source, ["invoice_line_id"], first_year, last_year).select("invoice_line_id", MONTH)
     c = crashes(spark, source, ["case_number", "unit_number"], first_year, last_year).select("case_number", "unit_number", MONTH)
-    pairs = month_pairs(s, c, month=MONTH, pairs_per_task=pairs_per_task, salt_from=["invoice_line_id"])
+    pairs = month_pairs(s, c, month=MONTH, pairs_per_task=pairs_per_task)
     return pairs.select("invoice_line_id", "case_number", "unit_number", MONTH)
 
 
