@@ -122,3 +122,26 @@ def test_alcohol_involvement_folds_case_and_padding(spark, tmp_path):
     assert rows(breakdowns.alcohol_crashes_vs_volume_monthly(spark, folder)) == [("201401", 1.0, 3, 1)]
     normalized = dict(rows(breakdowns.distinct_cases_by_substance_normalized(spark, folder)))
     assert normalized == {"alcohol (statutory)": 1, "none indicated": 1, "drug": 1, None: 1}
+
+
+def test_year_over_year_change_needs_both_months(spark, tmp_path):
+    from trendlab.plans import relations
+
+    # Jan 2014 has a year-earlier month; Feb 2014's earlier month sold zero
+    # litres (change null); Mar 2014 has no crash a year earlier, so it drops.
+    # An exact copy of an invoice line counts once.
+    sales = [("A", "01/10/2013", 4.0), ("B", "01/11/2014", 6.0), ("B", "01/11/2014", 6.0),
+             ("C", "02/01/2013", 0.0), ("D", "02/02/2014", 5.0), ("E", "03/03/2013", 1.0), ("F", "03/03/2014", 2.0)]
+    crashes = [("1", "01/01/2013"), ("2", "01/02/2014"), ("2", "01/02/2014"), ("3", "01/03/2014"),
+               ("4", "02/01/2013"), ("5", "02/05/2014"), ("6", "03/09/2014")]
+    folder = write_tables(
+        spark,
+        str(tmp_path),
+        liquor_invoices=[{"invoice_line_id": i, "sale_date": d, "volume_sold_liters": v} for i, d, v in sales],
+        crash_reports=[{"case_number": c, "unit_number": 1, "crash_date": d} for c, d in crashes],
+    )
+    got = rows(relations.monthly_year_over_year_change(spark, folder))
+    assert got == [
+        ("201401", 6.0, 4.0, pytest.approx(0.5), 2, 1, pytest.approx(1.0)),
+        ("201402", 5.0, 0.0, None, 1, 1, pytest.approx(0.0)),
+    ]

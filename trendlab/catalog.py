@@ -33,7 +33,7 @@ JOB_NAMES = (
     "crash_case_documents_export", "sales_stream_monthly_totals", "crash_stream_monthly_cases",
     "monthly_comparison_stream", "config_changelog_stream_apply", "user_updates_stream_invalidate",
     "daily_counts_stream_merge", "crash_reports_incremental_ingest",
-    "monthly_lagged_correlation", "county_alcohol_share_trend",
+    "monthly_lagged_correlation", "county_alcohol_share_trend", "monthly_year_over_year_change",
 )
 
 

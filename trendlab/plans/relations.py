@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlab.operators.compare import in_years
 from trendlab.plans.breakdowns import alcohol_involved
 from trendlab.plans.inputs import MONTH, crashes, distinct_sales
 from trendlab.plans.monthly import FIRST_YEAR, LAST_YEAR
@@ -43,6 +44,41 @@ def monthly_lagged_correlation(spark: SparkSession, source: str, *, first_year=F
     ).select(F.col("lag").cast("int"), "months", "correlation").orderBy("lag")
 
 
+def monthly_year_over_year_change(spark: SparkSession, source: str, *, first_year=FIRST_YEAR, last_year=LAST_YEAR) -> DataFrame:
+    """Each month of the study years beside the same month a year earlier, on both series.
+
+    Litres (over distinct invoice lines) and distinct crash cases share a
+    seasonal pattern, so raw monthly series look related even when they are
+    not. Comparing each month with the same calendar month a year before
+    removes the season: the two change columns show whether sales and crashes
+    rise and fall together beyond it. A month needs sales and crash rows both
+    in it and in the month a year earlier; a relative change is null where the
+    earlier value is zero or null. The table has one row per month, so the
+    self-join pairs at most a few dozen rows.
+    """
+    s, c = _monthly_sides(spark, source, first_year - 1, last_year)
+    both = s.join(c, MONTH)
+    earlier = both.select(
+        shift_month(F.col(MONTH), 12).alias(MONTH),
+        F.col("volume").alias("volume_year_before"),
+        F.col("cases").alias("cases_year_before"),
+    )
+    t = both.where(in_years(F.col(MONTH), first_year, last_year)).join(earlier, MONTH)
+
+    def change(now: str, before: str) -> F.Column:
+        return F.when(F.col(before) != 0, (F.col(now) - F.col(before)) / F.col(before))
+
+    return t.select(
+        MONTH,
+        "volume",
+        "volume_year_before",
+        change("volume", "volume_year_before").alias("volume_change"),
+        F.col("cases").cast("bigint").alias("cases"),
+        F.col("cases_year_before").cast("bigint").alias("cases_year_before"),
+        change("cases", "cases_year_before").alias("cases_change"),
+    ).orderBy(MONTH)
+
+
 def county_alcohol_share_trend(spark: SparkSession, source: str) -> DataFrame:
     """Per county and year: distinct crash cases, those with alcohol involvement, their share,
     and litres sold over distinct invoice lines beside litres per crash case.
