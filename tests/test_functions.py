@@ -1,12 +1,13 @@
 """Column functions on small, deliberately awkward inputs."""
 
+import calendar
 import hashlib
 import json
 
 from pyspark.sql import functions as F
 
 from trendlab.functions import documents, hashing
-from trendlab.functions.dates import month_key, parse_us_date
+from trendlab.functions.dates import month_key, parse_us_date, us_text_month
 from trendlab.functions.text import PYTHON_STRIP_CHARS, python_strip, unicode_strip, whole_number
 
 
@@ -91,3 +92,19 @@ def test_user_document_round_trip(spark):
     df = spark.createDataFrame([(7, "Zoë 東", None)], "user_id long, name string, email string")
     text = df.select(user_document()).first()[0]
     assert json.loads(text) == {"id": 7, "name": "Zoë 東", "email": None}
+
+
+def test_us_dates_equal_spark_pattern_parsing(spark):
+    # Every month 00-19 and day 00-39 over years with leap-year edges, plus
+    # near-miss shapes: the digit-built parse must equal Spark's pattern parser.
+    years = ["0000", "0001", "0004", "1582", "1600", "1900", "2000", "2015", "2016", "2100", "9999"]
+    texts = [f"{m:02d}/{d:02d}/{y}" for m in range(20) for d in range(40) for y in years]
+    texts += ["1/02/2015", "01/2/2015", "2015-01-02", "01/02/2015 12:00:00 AM", "N/A", "", None,
+              "０1/02/2015", "01/02/15", " 01/02/2015", "01-02-2015", "+1/02/2015", "01/+2/2015"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    pattern = F.when(F.col("t").rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(F.col("t"), "MM/dd/yyyy"))
+    ours = parse_us_date("t")
+    assert df.where(~ours.eqNullSafe(pattern)).count() == 0
+    assert df.where(ours.isNotNull()).count() == sum(366 if calendar.isleap(int(y)) else 365 for y in years)
+    month = us_text_month("t")
+    assert df.where(ours.isNotNull() & (month != F.date_format(ours, "yyyyMM"))).count() == 0

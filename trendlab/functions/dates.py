@@ -19,15 +19,37 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _digits(text: Column, start: int, length: int) -> Column:
+    return F.substring(text, start, length).try_cast("int")
+
+
 def parse_us_date(text, *, strict: bool = False) -> Column:
     """Parse ``MM/dd/yyyy`` text to a date; null for anything else.
 
-    ``strict=True`` raises on unparseable text instead (Spark's ``to_date``).
+    Once the text has the exact shape, the date is built from its digits
+    (month 1-12, day within the month's length in the proleptic Gregorian
+    calendar), which gives the same dates as Spark's pattern parser at a
+    fraction of its cost. ``strict=True`` raises on unparseable text instead
+    (Spark's ``to_date``).
     """
     c = _col(text)
     if strict:
         return F.to_date(c, US_DATE_FORMAT)
-    return F.when(c.rlike(US_DATE_SHAPE), F.try_to_date(c, US_DATE_FORMAT))
+    year, month, day = _digits(c, 7, 4), _digits(c, 1, 2), _digits(c, 4, 2)
+    month_ok = month.between(1, 12)
+    first_of_month = F.make_date(year, F.when(month_ok, month).otherwise(F.lit(1)), F.lit(1))
+    real_day = c.rlike(US_DATE_SHAPE) & month_ok & day.between(F.lit(1), F.dayofmonth(F.last_day(first_of_month)))
+    return F.when(real_day, F.make_date(year, month, day))
+
+
+def us_text_month(text) -> Column:
+    """``yyyyMM`` cut from text shaped ``MM/dd/yyyy``, whether or not it names a real day.
+
+    Cheap enough to test a month range before parsing: for text that parses
+    it equals the parsed date's month.
+    """
+    t = _col(text)
+    return F.concat(F.substring(t, 7, 4), F.substring(t, 1, 2))
 
 
 def month_key(date) -> Column:
@@ -41,8 +63,7 @@ def us_month_key(text, date) -> Column:
     Equal to ``month_key(parse_us_date(text))`` but skips formatting the date;
     null wherever the text did not parse.
     """
-    t = _col(text)
-    return F.when(_col(date).isNotNull(), F.concat(F.substring(t, 7, 4), F.substring(t, 1, 2)))
+    return F.when(_col(date).isNotNull(), us_text_month(text))
 
 
 def year_key(date) -> Column:

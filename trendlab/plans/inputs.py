@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlab.functions.dates import parse_us_date, us_month_key, year_key
+from trendlab.functions.dates import parse_us_date, us_text_month, year_key
 from trendlab.operators.aggregate import distinct_rows
 from trendlab.functions.text import whole_number
 from trendlab.operators.compare import in_years
@@ -20,13 +20,24 @@ MONTH = "monthOfYear"
 
 
 def _with_calendar(df: DataFrame, text_col: str, day_col: str = "day") -> DataFrame:
-    return df.withColumn(day_col, parse_us_date(text_col)).withColumn(MONTH, us_month_key(text_col, day_col))
+    """Adds the parsed ``day`` and its ``monthOfYear``.
 
+    The month is cut from the text without looking at the parse, so it is
+    meaningful only where ``day`` is set; ``_in_span`` keeps only those rows.
+    Jobs that need just the month then parse each date once, in the filter.
+    """
+    return df.withColumn(day_col, parse_us_date(text_col)).withColumn(MONTH, us_text_month(text_col))
 
-def _in_span(df: DataFrame, first_year: int | None, last_year: int | None) -> DataFrame:
+
+def _in_span(df: DataFrame, text_col: str, first_year: int | None, last_year: int | None) -> DataFrame:
+    """Dated rows, within the years when given.
+
+    The month range is tested on the text first, so rows of other years are
+    dropped before any date is parsed; the parse then drops unreal days.
+    """
     if first_year is None:
         return df.where(F.col("day").isNotNull())
-    return df.where(in_years(F.col(MONTH), first_year, last_year))
+    return df.where(in_years(us_text_month(text_col), first_year, last_year) & F.col("day").isNotNull())
 
 
 def _frame(spark, source, table, cols, frame):
@@ -39,13 +50,13 @@ def _frame(spark, source, table, cols, frame):
 def sales(spark: SparkSession, source: str, columns=("volume_sold_liters",), first_year=None, last_year=None, frame=None) -> DataFrame:
     """Invoice lines with a parsed ``day`` and ``monthOfYear``; undated lines dropped."""
     df = _frame(spark, source, "liquor_invoices", ["sale_date", *[c for c in columns if c != "sale_date"]], frame)
-    return _in_span(_with_calendar(df, "sale_date"), first_year, last_year)
+    return _in_span(_with_calendar(df, "sale_date"), "sale_date", first_year, last_year)
 
 
 def distinct_sales(spark: SparkSession, source: str, first_year=None, last_year=None) -> DataFrame:
     """Dated invoice lines with exact copies (equal in every column) kept once."""
     df = read_table(spark, source, "liquor_invoices")
-    dated = _in_span(_with_calendar(df, "sale_date"), first_year, last_year)
+    dated = _in_span(_with_calendar(df, "sale_date"), "sale_date", first_year, last_year)
     # The calendar columns derive from sale_date, so keeping them in the key
     # changes nothing and lets Spark de-duplicate with a plain hash aggregate.
     return distinct_rows(dated)
@@ -54,13 +65,13 @@ def distinct_sales(spark: SparkSession, source: str, first_year=None, last_year=
 def crashes(spark: SparkSession, source: str, columns=(), first_year=None, last_year=None, frame=None) -> DataFrame:
     """Crash unit rows with a parsed ``day`` and ``monthOfYear``; undated rows dropped."""
     df = _frame(spark, source, "crash_reports", ["crash_date", *[c for c in columns if c != "crash_date"]], frame)
-    return _in_span(_with_calendar(df, "crash_date"), first_year, last_year)
+    return _in_span(_with_calendar(df, "crash_date"), "crash_date", first_year, last_year)
 
 
 def daily_counts(spark: SparkSession, source: str, columns=("crashes",), first_year=None, last_year=None, frame=None) -> DataFrame:
     """Daily crash totals with a parsed ``day`` and ``monthOfYear``; undated rows dropped."""
     df = _frame(spark, source, "daily_crash_counts", ["report_date", *[c for c in columns if c != "report_date"]], frame)
-    return _in_span(_with_calendar(df, "report_date"), first_year, last_year)
+    return _in_span(_with_calendar(df, "report_date"), "report_date", first_year, last_year)
 
 
 def severity_value(col: str = "crash_severity"):

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlab.functions.dates import month_key, parse_us_date
+from trendlab.functions.dates import parse_us_date, us_text_month
 from trendlab.operators.compare import in_years, round_half_away
 from trendlab.plans.inputs import MONTH
 from trendlab.plans.monthly import FIRST_YEAR, LAST_YEAR
@@ -21,7 +21,7 @@ from trendlab.streaming.common import job_folders, run_available, stream_table,
 
 
 def _dated(df: DataFrame, date_col: str) -> DataFrame:
-    return df.withColumn("day", parse_us_date(date_col)).where(F.col("day").isNotNull()).withColumn(MONTH, month_key("day"))
+    return df.withColumn("day", parse_us_date(date_col)).where(F.col("day").isNotNull()).withColumn(MONTH, us_text_month(date_col))
 
 
 def sales_stream_monthly_totals(spark: SparkSession, source: str, *, target: str | None = None, checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
