@@ -145,3 +145,30 @@ def test_year_over_year_change_needs_both_months(spark, tmp_path):
         ("201401", 6.0, 4.0, pytest.approx(0.5), 2, 1, pytest.approx(1.0)),
         ("201402", 5.0, 0.0, None, 1, 1, pytest.approx(0.0)),
     ]
+
+
+def test_weekday_breakdown_counts_cases_once(spark, tmp_path):
+    from trendlab.plans import relations
+
+    # 2015-03-02 is a Monday and 2015-03-08 a Sunday. Case 1 has two units,
+    # one alcohol-involved (upper case, padded); case 2 is a copied row; a
+    # 2013 sale and a crash with an unreal date fall outside.
+    folder = write_tables(
+        spark,
+        str(tmp_path),
+        liquor_invoices=[
+            {"invoice_line_id": "A", "sale_date": "03/02/2015", "volume_sold_liters": 2.0},
+            {"invoice_line_id": "A", "sale_date": "03/02/2015", "volume_sold_liters": 2.0},
+            {"invoice_line_id": "B", "sale_date": "03/08/2015", "volume_sold_liters": 1.5},
+            {"invoice_line_id": "C", "sale_date": "03/04/2013", "volume_sold_liters": 9.0},
+        ],
+        crash_reports=[
+            {"case_number": "1", "unit_number": 1, "crash_date": "03/02/2015", "drug_or_alcohol": "None Indicated"},
+            {"case_number": "1", "unit_number": 2, "crash_date": "03/02/2015", "drug_or_alcohol": " ALCOHOL (< Statutory)"},
+            {"case_number": "2", "unit_number": 1, "crash_date": "03/08/2015", "drug_or_alcohol": "Drug"},
+            {"case_number": "2", "unit_number": 1, "crash_date": "03/08/2015", "drug_or_alcohol": "Drug"},
+            {"case_number": "3", "unit_number": 1, "crash_date": "02/30/2015", "drug_or_alcohol": "Alcohol"},
+        ],
+    )
+    got = rows(relations.weekday_volume_vs_alcohol_crashes(spark, folder))
+    assert got == [(1, "Monday", 2.0, 1, 1, 1.0), (7, "Sunday", 1.5, 1, 0, 0.0)]

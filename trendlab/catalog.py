@@ -34,6 +34,7 @@ JOB_NAMES = (
     "monthly_comparison_stream", "config_changelog_stream_apply", "user_updates_stream_invalidate",
     "daily_counts_stream_merge", "crash_reports_incremental_ingest",
     "monthly_lagged_correlation", "county_alcohol_share_trend", "monthly_year_over_year_change",
+    "weekday_volume_vs_alcohol_crashes",
 )
 
 

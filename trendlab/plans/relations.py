@@ -79,6 +79,51 @@ def monthly_year_over_year_change(spark: SparkSession, source: str, *, first_yea
     ).orderBy(MONTH)
 
 
+# Day names for ISO day numbers 1 (Monday) to 7 (Sunday).
+DAY_NAMES = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+
+
+def iso_weekday(day: str = "day") -> F.Column:
+    """ISO day of the week: 1 for Monday to 7 for Sunday."""
+    return F.weekday(F.col(day)) + F.lit(1)
+
+
+def weekday_volume_vs_alcohol_crashes(spark: SparkSession, source: str, *, first_year=FIRST_YEAR, last_year=LAST_YEAR) -> DataFrame:
+    """Per day of the week over the study years: litres sold beside crash cases and alcohol-involved cases.
+
+    The weekly rhythm is a second view of the question: if drinking drives
+    crashes, alcohol-involved cases should gather on the days after heavy
+    sales (weekends) more than all crashes do, which follow traffic. Litres
+    are summed over distinct invoice lines; a case counts on the weekday of
+    its dated rows and is alcohol-involved when any of its rows is. There are
+    at most seven rows per side, so the final join is tiny.
+    """
+    s = distinct_sales(spark, source, first_year, last_year).groupBy(iso_weekday().alias("weekday")).agg(
+        F.sum("volume_sold_liters").alias("volume")
+    )
+    c = crashes(spark, source, ["case_number", "drug_or_alcohol"], first_year, last_year)
+    per_case = c.groupBy(iso_weekday().alias("weekday"), "case_number").agg(
+        F.max(F.coalesce(alcohol_involved(), F.lit(False))).alias("alc")
+    )
+    counts = per_case.groupBy("weekday").agg(
+        F.count("case_number").alias("cases"),
+        F.count(F.when(F.col("alc"), F.col("case_number"))).alias("alcohol_cases"),
+    )
+    names = F.array(*[F.lit(n) for n in DAY_NAMES])
+    return (
+        s.join(counts, "weekday")
+        .select(
+            F.col("weekday").cast("int").alias("weekday"),
+            F.element_at(names, F.col("weekday").cast("int")).alias("day_name"),
+            "volume",
+            "cases",
+            "alcohol_cases",
+            (F.col("alcohol_cases") / F.col("cases")).alias("alcohol_share"),
+        )
+        .orderBy("weekday")
+    )
+
+
 def county_alcohol_share_trend(spark: SparkSession, source: str) -> DataFrame:
     """Per county and year: distinct crash cases, those with alcohol involvement, their share,
     and litres sold over distinct invoice lines beside litres per crash case.
