@@ -71,6 +71,7 @@ AS_OF = ts("2024-03-01 12:00:00")
 
 @pytest.fixture(scope="module")
 def user_source(spark, tmp_path_factory):
+    # Users, cached payloads, updates and lookups made up for the test.
     folder = str(tmp_path_factory.mktemp("users"))
     doc = lambda i, n: json.dumps({"id": i, "name": n, "email": f"{n}@example.com"})
     return write_tables(
