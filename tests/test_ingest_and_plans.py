@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import diff_rows
 from tables import ts, write_tables
@@ -125,3 +126,17 @@ def test_flagship_results_are_written(spark, data_dir, scratch):
     out = f"{scratch}/q1"
     monthly.monthly_volume_vs_crash_count(spark, f"{data_dir}/sf0.001", output=out)
     assert spark.read.parquet(out).count() == volume_vs_crash_count_plan(spark, f"{data_dir}/sf0.001").count() > 0
+
+
+def test_year_range_on_typed_dates_reaches_the_scan(spark, data_dir, scratch, capsys):
+    from trendlab.functions.dates import date_in_years
+
+    clean = ingest.liquor_invoices_ingest(spark, f"{data_dir}/sf0.001", output=f"{scratch}/typed")
+    typed = spark.read.parquet(f"{scratch}/typed/clean")
+    picked = typed.where(date_in_years("sale_date", 2014, 2016))
+    capsys.readouterr()
+    picked.explain("formatted")
+    plan = capsys.readouterr().out
+    assert "GreaterThanOrEqual(sale_date,2014-01-01)" in plan and "LessThan(sale_date,2017-01-01)" in plan
+    years = [r[0] for r in clean.select(F.year("sale_date")).collect()]
+    assert picked.count() == sum(2014 <= y <= 2016 for y in years) > 0

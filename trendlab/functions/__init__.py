@@ -4,7 +4,7 @@ All are built from Spark's own functions, so they run inside whole-stage
 code generation on the executors.
 """
 
-from trendlab.functions.dates import day_key, month_key, month_spine, parse_us_date, year_key
+from trendlab.functions.dates import date_in_years, day_key, month_key, month_spine, parse_us_date, us_text_month, year_key
 from trendlab.functions.documents import parse_user_payload, to_document
 from trendlab.functions.hashing import hash_bucket, split_label
 from trendlab.functions.text import (
@@ -19,6 +19,7 @@ from trendlab.functions.text import (
 __all__ = [
     "PYTHON_STRIP_CHARS",
     "UNICODE_WHITESPACE_CHARS",
+    "date_in_years",
     "day_key",
     "hash_bucket",
     "month_key",
@@ -30,6 +31,7 @@ __all__ = [
     "split_label",
     "to_document",
     "unicode_strip",
+    "us_text_month",
     "whole_number",
     "year_key",
 ]

@@ -8,6 +8,8 @@ rather than failing the job, so one bad line cannot stop a run.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -85,6 +87,17 @@ def month_spine(first_year: int, last_year: int) -> Column:
     return F.transform(months, lambda d: F.date_format(d, "yyyyMM"))
 
 
+def date_in_years(date, first_year: int, last_year: int) -> Column:
+    """A typed date lies in ``first_year`` to ``last_year`` (inclusive); null is outside.
+
+    Written as a half-open range against date literals, so Parquet scans of a
+    typed table (such as an ingested one) receive it as pushed filters and
+    skip row groups by their statistics; ``year(d) BETWEEN ...`` would not.
+    """
+    c = _col(date)
+    return (c >= F.lit(dt.date(first_year, 1, 1))) & (c < F.lit(dt.date(last_year + 1, 1, 1)))
+
+
 def timestamp_literal(value) -> Column:
     """A zone-free ``timestamp_ntz`` literal for a naive datetime.
 
