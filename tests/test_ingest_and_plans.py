@@ -140,3 +140,16 @@ def test_year_range_on_typed_dates_reaches_the_scan(spark, data_dir, scratch, ca
     assert "GreaterThanOrEqual(sale_date,2014-01-01)" in plan and "LessThan(sale_date,2017-01-01)" in plan
     years = [r[0] for r in clean.select(F.year("sale_date")).collect()]
     assert picked.count() == sum(2014 <= y <= 2016 for y in years) > 0
+
+
+def test_typed_table_files_are_in_date_order(spark, data_dir, scratch):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    ingest.crash_reports_ingest(spark, f"{data_dir}/sf0.01", output=f"{scratch}/typed")
+    files = glob.glob(f"{scratch}/typed/clean/*.parquet")
+    assert files
+    for path in files:
+        dates = pq.read_table(path, columns=["crash_date"]).column("crash_date").to_pylist()
+        assert dates == sorted(dates)

@@ -38,7 +38,9 @@ def _ingest(spark, source, table, date_col, shape, output, job) -> DataFrame:
     clean, quarantine = distinct_rows(clean, names), distinct_rows(quarantine, names)
     base = output or new_run_dir(spark, job)
     write_parquet(quarantine, f"{base}/quarantine")
-    return write_parquet(clean.select(*shape), f"{base}/clean")
+    # Each file of the typed table is written in date order, so its row groups
+    # cover narrow date ranges and date filters on the table skip most of them.
+    return write_parquet(clean.select(*shape).sortWithinPartitions(date_col), f"{base}/clean")
 
 
 def liquor_invoices_ingest(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:

@@ -105,7 +105,7 @@ def crash_reports_incremental_ingest(spark: SparkSession, source: str, *, target
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         clean, quarantine = split_on_date(_materialized(batch), "crash_date")
-        write_parquet(clean.select(*crash_shape()), f"{target}/clean/batch={batch_id}")
+        write_parquet(clean.select(*crash_shape()).sortWithinPartitions("crash_date"), f"{target}/clean/batch={batch_id}")
         write_parquet(quarantine, f"{target}/quarantine/batch={batch_id}")
 
     run_available(distinct, apply, checkpoint, output_mode="append")
