@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trendlab.operators.compare import in_years
@@ -54,16 +54,22 @@ def monthly_year_over_year_change(spark: SparkSession, source: str, *, first_yea
     rise and fall together beyond it. A month needs sales and crash rows both
     in it and in the month a year earlier; a relative change is null where the
     earlier value is zero or null. The table has one row per month, so the
-    self-join pairs at most a few dozen rows.
+    look-back window holds at most a few dozen rows.
     """
     s, c = _monthly_sides(spark, source, first_year - 1, last_year)
     both = s.join(c, MONTH)
-    earlier = both.select(
-        shift_month(F.col(MONTH), 12).alias(MONTH),
-        F.col("volume").alias("volume_year_before"),
-        F.col("cases").alias("cases_year_before"),
+    # The monthly table is read once: each month looks back to the latest
+    # earlier row of the same calendar month, which is kept only when it is
+    # exactly one year earlier. One row per month, so the window is tiny.
+    same_calendar_month = Window.partitionBy(F.substring(MONTH, 5, 2)).orderBy(MONTH)
+    before = F.lag(F.struct(MONTH, "volume", "cases")).over(same_calendar_month)
+    t = (
+        both.withColumn("_before", before)
+        .where(in_years(F.col(MONTH), first_year, last_year))
+        .where(F.col("_before").getField(MONTH) == shift_month(F.col(MONTH), -12))
+        .withColumn("volume_year_before", F.col("_before.volume"))
+        .withColumn("cases_year_before", F.col("_before.cases"))
     )
-    t = both.where(in_years(F.col(MONTH), first_year, last_year)).join(earlier, MONTH)
 
     def change(now: str, before: str) -> F.Column:
         return F.when(F.col(before) != 0, (F.col(now) - F.col(before)) / F.col(before))
