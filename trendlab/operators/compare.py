@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlab.functions.dates import month_bounds
+from trendlab.storage import shared_dir
 
 
 def in_years(month: Column, first_year: int, last_year: int) -> Column:
@@ -90,10 +91,14 @@ def month_pairs(
     left_n = left.groupBy(month).agg(F.count(F.lit(1)).alias("_nl"))
     right_n = right.groupBy(month).agg(F.count(F.lit(1)).alias("_nr"))
     pairs = F.col("_nl").cast("double") * F.col("_nr").cast("double")
+    # Stored once as a reliable checkpoint: both sides read it, so the
+    # per-month counts are not recomputed from the inputs for each of them.
+    shared_dir(left.sparkSession)
     buckets = (
         left_n.join(right_n, month)
         .withColumn("_buckets", F.greatest(F.lit(1), F.least(F.col("_nl"), F.ceil(pairs / F.lit(pairs_per_task)))).cast("int"))
         .select(month, "_buckets", F.ceil(F.col("_nl") / F.col("_buckets")).alias("_q"))
+        .checkpoint(eager=True)
     )
     last_piece = F.ceil(F.col("_m") / F.col("_q")) - F.lit(1)
     pieces = (
