@@ -129,9 +129,15 @@ def config_state_as_of(spark: SparkSession, source: str, *, at: datetime = AS_OF
     return apply_changelog(store(spark, source), log, KEY, VALUE)
 
 
-def config_lookup_as_of_request(spark: SparkSession, source: str, *, chunk_size: int = 1 << 20) -> DataFrame:
-    """Each get answered with its key's value after all earlier effective commands (by seq)."""
-    cmds = commands(spark, source)
+def config_lookup_as_of_request(spark: SparkSession, source: str, *, chunk_size: int = 1 << 20, staging: str | None = None) -> DataFrame:
+    """Each get answered with its key's value after all earlier effective commands (by seq).
+
+    The normalised log feeds four branches of the lookup; it is written once
+    to ``staging`` (a fresh run folder by default), so copies are removed by
+    one shuffle and the branches read only the columns they need.
+    """
+    normalized = commands(spark, source).select("seq", "op", KEY, VALUE)
+    cmds = write_parquet(normalized, staging or f"{new_run_dir(spark, 'config_lookup_as_of_request')}/commands")
     gets = cmds.where(F.col("op") == "get").select("seq", KEY)
     log = effective(cmds).select("seq", KEY, "op", VALUE)
     answered = as_of_lookup(store(spark, source), log, gets, KEY, VALUE, chunk_size=chunk_size)
