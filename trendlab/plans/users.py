@@ -145,8 +145,18 @@ def refreshed_cache(served: DataFrame, cache_df: DataFrame, as_of: datetime, lif
             timestamp_literal(as_of).alias("cached_at"),
         )
     )
-    live = cache_df.where(is_live("cached_at", lifetime_seconds, as_of)).select("cache_key", "payload", "cached_at")
-    return live.join(fresh.select("cache_key"), "cache_key", "left_anti").unionByName(fresh)
+    live = cache_df.where(is_live("cached_at", lifetime_seconds, as_of)).select(
+        "cache_key", F.col("payload").alias("_live_payload"), F.col("cached_at").alias("_live_at")
+    )
+    # One full outer join instead of an anti-join plus a union, so the
+    # lookups behind ``fresh`` are served once.
+    both = live.join(fresh, "cache_key", "full_outer")
+    rewritten = F.col("cached_at").isNotNull()
+    return both.select(
+        "cache_key",
+        F.when(rewritten, F.col("payload")).otherwise(F.col("_live_payload")).alias("payload"),
+        F.when(rewritten, F.col("cached_at")).otherwise(F.col("_live_at")).alias("cached_at"),
+    )
 
 
 def user_lookup_with_cache(spark: SparkSession, source: str, *, as_of: datetime = AS_OF, lifetime_seconds: int = LIFETIME_SECONDS, output: str | None = None) -> DataFrame:
