@@ -100,9 +100,10 @@ def test_us_dates_equal_spark_pattern_parsing(spark):
     years = ["0000", "0001", "0004", "1582", "1600", "1900", "2000", "2015", "2016", "2100", "9999"]
     texts = [f"{m:02d}/{d:02d}/{y}" for m in range(20) for d in range(40) for y in years]
     texts += ["1/02/2015", "01/2/2015", "2015-01-02", "01/02/2015 12:00:00 AM", "N/A", "", None,
-              "０1/02/2015", "01/02/15", " 01/02/2015", "01-02-2015", "+1/02/2015", "01/+2/2015"]
+              "０1/02/2015", "01/02/15", " 01/02/2015", "01-02-2015", "+1/02/2015", "01/+2/2015",
+              "01/02/2015\n", "01/02/2015\r\n", "\n01/02/2015", "01/02/2015 "]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
-    pattern = F.when(F.col("t").rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"), F.try_to_date(F.col("t"), "MM/dd/yyyy"))
+    pattern = F.when(F.col("t").rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"), F.try_to_date(F.col("t"), "MM/dd/yyyy"))
     ours = parse_us_date("t")
     assert df.where(~ours.eqNullSafe(pattern)).count() == 0
     assert df.where(ours.isNotNull()).count() == sum(366 if calendar.isleap(int(y)) else 365 for y in years)

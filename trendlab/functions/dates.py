@@ -13,7 +13,9 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-US_DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+# Exactly two digits, slash, two digits, slash, four digits; \z ends the text
+# (a plain $ would also accept a trailing line break).
+US_DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 US_DATE_FORMAT = "MM/dd/yyyy"
 
 
