@@ -47,6 +47,25 @@ def test_salted_pairs_split_a_hot_group_of_copies(spark):
     assert tasks > 1
 
 
+def test_grid_pairs_split_hot_copies_on_the_right(spark):
+    # A right row copied 300 times next to a few left rows, so the right side
+    # alone exceeds a task's pair budget; counts must equal the plain join.
+    left = [(f"L{i}", "m1") for i in range(6)] + [("L0", "m1"), ("X", "m2")]
+    right = [("HOT", "m1")] * 300 + [(f"R{i}", "m1") for i in range(10)] + [("Y", "m2"), ("Z", "m3")]
+    ldf = spark.createDataFrame(left, "lid string, m string")
+    rdf = spark.createDataFrame(right, "rid string, m string")
+    pairs = month_pairs(ldf, rdf, month="m", pairs_per_task=40)
+    got = Counter(tuple(r) for r in pairs.select("lid", "rid", "m").collect())
+    want = Counter((l, r, m) for l, m in left for r, n in right if m == n)
+    assert got == want
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = pairs.where(F.col("rid") == "HOT").select(F.spark_partition_id().alias("p")).distinct().count()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert tasks > 1
+
+
 def test_latest_per_key_breaks_ties_with_nulls_lowest(spark):
     df = spark.createDataFrame(
         [("k", 2, None), ("k", 2, 5), ("k", 1, 9), ("j", 1, None)], "key string, t int, v int"

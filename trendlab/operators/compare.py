@@ -55,6 +55,36 @@ def round_half_away(c: Column) -> Column:
     return F.round(c, 0)
 
 
+def _grid_side(
+    df: DataFrame, cells: DataFrame, month: str, group_size: str, groups: str, replicas: str, own: str, other: str
+) -> DataFrame:
+    """One side of the pair grid: rows placed in their own group, copied across the other side's groups.
+
+    Exact copies are counted first (a hash aggregate that drops copies inside
+    each task before its shuffle). A distinct row with ``m`` copies is cut
+    into pieces of at most ``group_size`` copies, each piece is hashed with
+    its number into one of ``groups`` groups, and copied once per group of
+    the other side. After the shuffle on the cell, each piece is expanded
+    back into its copies inside the cell's own task.
+    """
+    cols = list(df.columns)
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
+    last_piece = F.ceil(F.col("_m") / F.col(group_size)) - F.lit(1)
+    return (
+        counted.join(cells, month)
+        .withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), last_piece)))
+        .withColumn("_copies", F.least(F.col(group_size), F.col("_m") - F.col("_piece") * F.col(group_size)))
+        .withColumn(own, F.pmod(F.xxhash64(*cols, "_piece"), F.col(groups)))
+        .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(replicas) - 1)))
+        .select(*cols, own, other, "_copies")
+        # Spread cells over tasks even when the other side is broadcast; a
+        # shuffle join on the cell reuses this partitioning.
+        .repartition(month, "_gl", "_gr")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+        .drop("_copy", "_copies")
+    )
+
+
 def month_pairs(
     left: DataFrame,
     right: DataFrame,
@@ -65,59 +95,42 @@ def month_pairs(
     """Every pair of a left row and a right row with the same month.
 
     A row-level join on a key with only a few dozen values would give each
-    month to one task, however large. Instead:
-
-    * exact copies on the left are counted first (a hash aggregate that drops
-      copies inside each task before its shuffle), leaving distinct rows with a
-      multiplicity ``m``;
-    * each month gets ``B = ceil(n_left * n_right / pairs_per_task)`` buckets
-      (at most ``n_left``), counted from the data, and a fair share of
-      ``q = ceil(n_left / B)`` left rows per bucket;
-    * a distinct left row is cut into pieces of at most ``q`` copies, and each
-      piece goes to the bucket chosen by a hash of the row and the piece
-      number, so a group of copies holding much of a month is spread over
-      many buckets and re-running a task picks the same buckets;
-    * after the shuffle each piece is expanded back into its copies, and right
-      rows are copied once per bucket of their month.
-
-    Every copy of a left row lies in exactly one piece and meets every right
-    row of its month there, so no pair is dropped or repeated. The bucket table
-    holds one row per month present on both sides. Returns the left columns
-    followed by the right columns other than ``month``.
+    month to one task, however large. Instead each month's ``n_left * n_right``
+    pairs are laid out on a grid of ``L x R`` cells (counted from the data),
+    about ``pairs_per_task`` pairs per cell, with ``L / R`` close to
+    ``n_left / n_right`` so that the copies each side sends, ``n_left * R`` and
+    ``n_right * L``, are balanced and as few as the cell size allows (the
+    one-bucket-theta layout of Okcan and Riedewald, SIGMOD 2011). A left row
+    lies in one grid row and is copied to every column; a right row lies in
+    one column and is copied to every row, so each pair meets in exactly one
+    cell and none is dropped or repeated. Groups of exact copies on either
+    side are counted and cut into pieces spread over the grid, so a row copied
+    many times never lands in one task. Placement hashes row contents, so a
+    re-run task rebuilds the same cells. The per-month grid table holds one
+    row per month present on both sides and is stored once as a reliable
+    checkpoint. Returns the left columns followed by the right columns other
+    than ``month``.
     """
     left_cols = list(left.columns)
     right_cols = [c for c in right.columns if c != month]
-    counted = left.groupBy(*left_cols).agg(F.count(F.lit(1)).alias("_m"))
     left_n = left.groupBy(month).agg(F.count(F.lit(1)).alias("_nl"))
     right_n = right.groupBy(month).agg(F.count(F.lit(1)).alias("_nr"))
-    pairs = F.col("_nl").cast("double") * F.col("_nr").cast("double")
-    # Stored once as a reliable checkpoint: both sides read it, so the
-    # per-month counts are not recomputed from the inputs for each of them.
+    nl, nr = F.col("_nl").cast("double"), F.col("_nr").cast("double")
+    cells_wanted = F.greatest(F.lit(1.0), F.ceil(nl * nr / F.lit(pairs_per_task)).cast("double"))
+    rows_l = F.least(F.col("_nl"), F.greatest(F.lit(1), F.round(F.sqrt(cells_wanted * nl / nr)).cast("long")))
     shared_dir(left.sparkSession)
-    buckets = (
+    cells = (
         left_n.join(right_n, month)
-        .withColumn("_buckets", F.greatest(F.lit(1), F.least(F.col("_nl"), F.ceil(pairs / F.lit(pairs_per_task)))).cast("int"))
-        .select(month, "_buckets", F.ceil(F.col("_nl") / F.col("_buckets")).alias("_q"))
+        .withColumn("_L", rows_l)
+        .withColumn("_R", F.least(F.col("_nr"), F.greatest(F.lit(1), F.ceil(cells_wanted / F.col("_L")).cast("long"))))
+        .select(
+            month, "_L", "_R",
+            F.ceil(F.col("_nl") / F.col("_L")).alias("_ql"),
+            F.ceil(F.col("_nr") / F.col("_R")).alias("_qr"),
+        )
         .checkpoint(eager=True)
     )
-    last_piece = F.ceil(F.col("_m") / F.col("_q")) - F.lit(1)
-    pieces = (
-        counted.join(buckets, month)
-        .withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), last_piece)))
-        .withColumn("_copies", F.least(F.col("_q"), F.col("_m") - F.col("_piece") * F.col("_q")))
-        .withColumn("_salt", F.pmod(F.xxhash64(*left_cols, "_piece"), F.col("_buckets").cast("long")).cast("int"))
-        .select(*left_cols, "_salt", "_copies")
-        # Spread pieces by bucket even when the right side is broadcast; a
-        # shuffle join on (month, salt) reuses this partitioning. The copies
-        # are restored after the shuffle, inside the bucket's own task.
-        .repartition(month, "_salt")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
-        .drop("_copy", "_copies")
-    )
-    copied_right = (
-        right.join(buckets.select(month, "_buckets"), month)
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_buckets") - 1)))
-        .select(month, "_salt", *right_cols)
-    )
-    joined = pieces.join(copied_right, on=[month, "_salt"], how="inner")
+    lefts = _grid_side(left, cells, month, "_ql", "_L", "_R", own="_gl", other="_gr")
+    rights = _grid_side(right, cells, month, "_qr", "_R", "_L", own="_gr", other="_gl")
+    joined = lefts.join(rights, on=[month, "_gl", "_gr"], how="inner")
     return joined.select(*left_cols, *right_cols)
