@@ -107,9 +107,9 @@ def monthly_volume_vs_daily_totals(spark: SparkSession, source: str, *, first_ye
 def sales_crash_month_pairs(spark: SparkSession, source: str, *, first_year=FIRST_YEAR, last_year=LAST_YEAR, pairs_per_task: int = 20_000_000) -> DataFrame:
     """Every (invoice row, crash row) pair of the same month: the row-level join on month.
 
-    A month with n invoice rows and k crash rows yields n·k rows. The join is
-    salted so that each month's pairs are spread over tasks of at most about
-    ``pairs_per_task`` output rows.
+    A month with n invoice rows and k crash rows yields n·k rows. Each
+    month's pairs are laid on a grid of cells of about ``pairs_per_task``
+    pairs, so no month, and no group of copied rows, is one task.
     """
     s = sales(spark, source, ["invoice_line_id"], first_year, last_year).select("invoice_line_id", MONTH)
     c = crashes(spark, source, ["case_number", "unit_number"], first_year, last_year).select("case_number", "unit_number", MONTH)
