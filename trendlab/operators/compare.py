@@ -5,6 +5,8 @@ many-to-many join on the month (each side's measure is multiplied by the other
 side's row count); ``aligned`` uses each side's true monthly total. Both are
 computed from one aggregate per side and month, so the join itself pairs at
 most one row per month and per side: the quadratic pair set is never built.
+Where the pair set itself is wanted, ``month_pairs`` builds it on a grid of
+cells so that no month is a single task.
 """
 
 from __future__ import annotations
