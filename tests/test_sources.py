@@ -15,15 +15,15 @@ def write_text(path, text):
 
 def test_csv_strings_keep_quotes_leading_zeros_and_header_spaces(spark, tmp_path):
     path = str(tmp_path / "crashes.csv")
-    write_text(path, 'Iowa DOT Case Number,Drug or Alcohol ,Note\n001,Alcohol,"x ""y"", z"\n1,Alcohol,plain\n')
+    write_text(path, 'DOT Case Number,Drug or Alcohol ,Note\n001,Alcohol,"x ""y"", z"\n1,Alcohol,plain\n')
     df = read_csv(spark, path)
-    assert df.columns == ["Iowa DOT Case Number", "Drug or Alcohol ", "Note"]
+    assert df.columns == ["DOT Case Number", "Drug or Alcohol ", "Note"]
     rows = df.collect()
     assert rows[0]["Note"] == 'x "y", z'
-    got = df.groupBy(F.col("`Drug or Alcohol `")).agg(F.count_distinct("Iowa DOT Case Number").alias("n")).first()
+    got = df.groupBy(F.col("`Drug or Alcohol `")).agg(F.count_distinct("DOT Case Number").alias("n")).first()
     assert got["n"] == 2
     inferred = read_csv(spark, path, infer=True)
-    assert inferred.schema["Iowa DOT Case Number"].dataType.simpleString() == "int"
+    assert inferred.schema["DOT Case Number"].dataType.simpleString() == "int"
 
 
 def test_csv_with_declared_schema_matches_by_name(spark, tmp_path):
