@@ -153,3 +153,20 @@ def test_typed_table_files_are_in_date_order(spark, data_dir, scratch):
     for path in files:
         dates = pq.read_table(path, columns=["crash_date"]).column("crash_date").to_pylist()
         assert dates == sorted(dates)
+
+
+def test_solver_history_ends_at_the_exact_least_squares_loss(spark, data_dir):
+    from trendlab.plans import regression
+
+    source = f"{data_dir}/sf0.01"
+    exact = regression.monthly_crash_regression(spark, source).first()
+    history = sorted(regression.regression_solver_diagnostics(spark, source).collect(), key=lambda r: r["iteration"])
+    n = exact["n_train"]
+    assert [r["iteration"] for r in history] == list(range(len(history)))
+    assert history[0]["total_iterations"] == len(history) - 1
+    objectives = [r["objective"] for r in history]
+    assert all(later <= earlier + 1e-12 for earlier, later in zip(objectives, objectives[1:]))
+    # The solver works on labels scaled by their sample deviation: its loss
+    # starts at (n-1)/(2n) and ends at that times 1 - R^2 of the exact fit.
+    assert objectives[0] == pytest.approx((n - 1) / (2 * n), rel=1e-9)
+    assert objectives[-1] == pytest.approx((1 - exact["train_r2"]) * (n - 1) / (2 * n), rel=1e-4)
