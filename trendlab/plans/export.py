@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trendlab.functions.documents import KEEP_NULLS, timestamp_text, to_document
 from trendlab.plans.breakdowns import distinct_cases_by_substance
 from trendlab.sources.tables import SCHEMAS, read_table
-from trendlab.storage import new_run_dir
+from trendlab.storage import new_run_dir, shared_dir
 
 CATEGORY_FIELD = "Drug or Alcohol "  # the field name of the exported documents, trailing space included
 
@@ -30,7 +30,10 @@ def write_documents(df: DataFrame, target: str, *, fmt: str = "json", options: d
 def substance_case_counts_export(spark: SparkSession, source: str, *, target: str | None = None, fmt: str = "json", options: dict | None = None) -> DataFrame:
     """Distinct crash cases per category as stored, appended as documents {category, amount}."""
     rows = read_table(spark, source, "crash_reports", ["drug_or_alcohol", "case_number"], as_text=True)
-    counts = distinct_cases_by_substance(rows)
+    # One row per category: stored once, so writing the documents and
+    # returning the counts do not run the distinct count twice.
+    shared_dir(spark)
+    counts = distinct_cases_by_substance(rows).checkpoint(eager=True)
     docs = counts.select(F.col("drug_or_alcohol").alias(CATEGORY_FIELD), F.col("amount"))
     write_documents(docs, target or new_run_dir(spark, "substance_case_counts_export"), fmt=fmt, options=options)
     return counts.select("drug_or_alcohol", "amount")
