@@ -4,9 +4,12 @@ import pytest
 
 from trendlab.catalog import JOBS
 
-# Physical operators that pair every row with every row, or run rows
-# through Python one batch at a time.
-UNSCALABLE = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"]
+# Physical operators that pair every row with every row, or hand rows to
+# Python workers (row-wise and Arrow UDFs, grouped and mapped pandas functions).
+UNSCALABLE = [
+    "CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
+    "FlatMapGroupsInPandas", "FlatMapCoGroupsInPandas", "MapInPandas", "MapInArrow",
+]
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
