@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from trendlab.functions.dates import timestamp_literal
 from trendlab.functions.text import python_strip
-from trendlab.operators.aggregate import distinct_rows
 from trendlab.operators.keyed import apply_changelog, as_of_lookup, keyed_delete, keyed_lookup, keyed_upsert
 from trendlab.operators.quality import first_problem
 from trendlab.sources.tables import read_table
@@ -50,11 +49,15 @@ def normalize_stream(raw: DataFrame) -> DataFrame:
 def normalize_commands(raw: DataFrame) -> DataFrame:
     """One row per seq: stripped key (kept even when empty) and value, decoded ``op``.
 
-    Rows repeating a seq are exact copies of one command, so removing equal
-    rows leaves one row per seq. Every job reading the log de-duplicates the
-    same full rows, so Spark can reuse one shuffle for all branches of a plan.
+    Rows repeating a seq are copies of one command, so the log is grouped on
+    ``seq`` alone: a one-number key instead of every text column, aggregated
+    partially before the shuffle. Should two rows of a seq ever differ, the
+    greatest by (op_code, key, value, issue time) is kept, so the choice is
+    repeatable.
     """
-    return normalize_stream(distinct_rows(raw))
+    others = [c for c in raw.columns if c != "seq"]
+    one = raw.groupBy("seq").agg(F.max(F.struct(*others)).alias("_c"))
+    return normalize_stream(one.select("seq", *[F.col(f"_c.{c}").alias(c) for c in others]))
 
 
 def commands(spark: SparkSession, source: str) -> DataFrame:
