@@ -34,6 +34,18 @@ def as_dict(df):
     return {r[0]: r[1] for r in df.collect()}
 
 
+def test_one_command_per_seq(spark):
+    # Made-up raw rows: seq 1 is an exact copy, seq 2 breaks the promise that
+    # rows sharing a seq are copies; the greatest row is kept, every time.
+    raw = spark.createDataFrame(
+        [(1, "1", "a", "x", ts("2024-01-01")), (1, "1", "a", "x", ts("2024-01-01")),
+         (2, "1", "b", "y", ts("2024-01-02")), (2, "3", "b", None, ts("2024-01-02"))],
+        "seq long, op_code string, config_key string, config_value string, issued_at timestamp_ntz",
+    )
+    got = sorted((r["seq"], r["op"], r["config_key"], r["config_value"]) for r in config.normalize_commands(raw).collect())
+    assert got == [(1, "set", "a", "x"), (2, "delete", "b", None)]
+
+
 def test_log_replay(spark, source):
     assert as_dict(config.config_command_log_apply(spark, source)) == {"keep": "k", "a": "3", "c": ""}
 
