@@ -37,13 +37,9 @@ def test_salted_pairs_split_a_hot_group_of_copies(spark):
     got = Counter(tuple(r) for r in pairs.select("lid", "rid", "m").collect())
     want = Counter((l, r, m) for l, m in left for r, n in right if m is not None and m == n)
     assert got == want
-    # The copies of the hot row are spread over several tasks of the join
-    # (partition coalescing off, or the tiny shuffle would be one task).
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        tasks = pairs.where(F.col("lid") == "HOT").select(F.spark_partition_id().alias("p")).distinct().count()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    # The copies of the hot row are spread over several tasks of the join,
+    # with adaptive partition coalescing left on.
+    tasks = pairs.where(F.col("lid") == "HOT").select(F.spark_partition_id().alias("p")).distinct().count()
     assert tasks > 1
 
 
@@ -58,11 +54,7 @@ def test_grid_pairs_split_hot_copies_on_the_right(spark):
     got = Counter(tuple(r) for r in pairs.select("lid", "rid", "m").collect())
     want = Counter((l, r, m) for l, m in left for r, n in right if m == n)
     assert got == want
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        tasks = pairs.where(F.col("rid") == "HOT").select(F.spark_partition_id().alias("p")).distinct().count()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    tasks = pairs.where(F.col("rid") == "HOT").select(F.spark_partition_id().alias("p")).distinct().count()
     assert tasks > 1
 
 

@@ -58,7 +58,7 @@ def round_half_away(c: Column) -> Column:
 
 
 def _grid_side(
-    df: DataFrame, cells: DataFrame, month: str, group_size: str, groups: str, replicas: str, own: str, other: str
+    df: DataFrame, cells: DataFrame, month: str, group_size: str, groups: str, replicas: str, own: str, other: str, tasks: int
 ) -> DataFrame:
     """One side of the pair grid: rows placed in their own group, copied across the other side's groups.
 
@@ -79,9 +79,12 @@ def _grid_side(
         .withColumn(own, F.pmod(F.xxhash64(*cols, "_piece"), F.col(groups)))
         .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(replicas) - 1)))
         .select(*cols, own, other, "_copies")
-        # Spread cells over tasks even when the other side is broadcast; a
-        # shuffle join on the cell reuses this partitioning.
-        .repartition(month, "_gl", "_gr")
+        # An explicit task count: adaptive execution merges partitions by
+        # their input size, which here says nothing about the pairs a cell
+        # produces, and it leaves explicitly numbered shuffles alone. Cells
+        # stay spread even when the other side is broadcast, and a shuffle
+        # join on the cell reuses this partitioning.
+        .repartition(tasks, month, "_gl", "_gr")
         .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
         .drop("_copy", "_copies")
     )
@@ -93,6 +96,7 @@ def month_pairs(
     *,
     month: str = "monthOfYear",
     pairs_per_task: int = 20_000_000,
+    max_tasks: int = 100_000,
 ) -> DataFrame:
     """Every pair of a left row and a right row with the same month.
 
@@ -110,8 +114,10 @@ def month_pairs(
     many times never lands in one task. Placement hashes row contents, so a
     re-run task rebuilds the same cells. The per-month grid table holds one
     row per month present on both sides and is stored once as a reliable
-    checkpoint. Returns the left columns followed by the right columns other
-    than ``month``.
+    checkpoint. The join runs with one task per cell, up to ``max_tasks``
+    (beyond that several cells share a task; every pair is still produced).
+    Returns the left columns followed by the right columns other than
+    ``month``.
     """
     left_cols = list(left.columns)
     right_cols = [c for c in right.columns if c != month]
@@ -132,7 +138,9 @@ def month_pairs(
         )
         .checkpoint(eager=True)
     )
-    lefts = _grid_side(left, cells, month, "_ql", "_L", "_R", own="_gl", other="_gr")
-    rights = _grid_side(right, cells, month, "_qr", "_R", "_L", own="_gr", other="_gl")
+    total_cells = cells.agg(F.sum(F.col("_L") * F.col("_R"))).first()[0] or 1
+    tasks = int(max(1, min(total_cells, max_tasks)))
+    lefts = _grid_side(left, cells, month, "_ql", "_L", "_R", own="_gl", other="_gr", tasks=tasks)
+    rights = _grid_side(right, cells, month, "_qr", "_R", "_L", own="_gr", other="_gl", tasks=tasks)
     joined = lefts.join(rights, on=[month, "_gl", "_gr"], how="inner")
     return joined.select(*left_cols, *right_cols)
