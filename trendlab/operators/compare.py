@@ -72,8 +72,10 @@ def _grid_side(
     cols = list(df.columns)
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_m"))
     last_piece = F.ceil(F.col("_m") / F.col(group_size)) - F.lit(1)
+    # The grid table holds one row per month present on both sides, so it is
+    # broadcast: rows keep their place instead of being shuffled by month.
     return (
-        counted.join(cells, month)
+        counted.join(F.broadcast(cells), month)
         .withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("long"), last_piece)))
         .withColumn("_copies", F.least(F.col(group_size), F.col("_m") - F.col("_piece") * F.col(group_size)))
         .withColumn(own, F.pmod(F.xxhash64(*cols, "_piece"), F.col(groups)))
