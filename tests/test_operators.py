@@ -58,6 +58,27 @@ def test_grid_pairs_split_hot_copies_on_the_right(spark):
     assert tasks > 1
 
 
+def test_grid_pairs_need_no_adaptive_execution(spark):
+    # With adaptive execution and automatic broadcasts off, the grid must still
+    # be exact and keep a hot group of copies spread over several tasks.
+    left = [("HOT", "m1")] * 200 + [(f"L{i}", "m1") for i in range(10)] + [("X", "m2")]
+    right = [(f"R{i}", "m1") for i in range(4)] + [("Y", "m2")]
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        ldf = spark.createDataFrame(left, "lid string, m string")
+        rdf = spark.createDataFrame(right, "rid string, m string")
+        pairs = month_pairs(ldf, rdf, month="m", pairs_per_task=50)
+        got = Counter(tuple(r) for r in pairs.select("lid", "rid", "m").collect())
+        tasks = pairs.where(F.col("lid") == "HOT").select(F.spark_partition_id()).distinct().count()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)
+    assert got == Counter((l, r, m) for l, m in left for r, n in right if m == n)
+    assert tasks > 1
+
+
 def test_latest_per_key_breaks_ties_with_nulls_lowest(spark):
     df = spark.createDataFrame(
         [("k", 2, None), ("k", 2, 5), ("k", 1, 9), ("j", 1, None)], "key string, t int, v int"
