@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlab.llm import language, lines, mixing, warc
+from trendlab.llm import language, lines, mixing, passages, warc
 from trendlab.storage import new_run_dir
 
 
@@ -38,3 +38,9 @@ def page_archive_round_trip(spark: SparkSession, source: str) -> DataFrame:
         page("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest",
         "record_type", page("refers_to").alias("refers_to"), "target_uri",
     )
+
+
+def documents_without_repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+    """How many words of each document repeat an earlier passage of 20 words, and a digest of what remains."""
+    kept = passages.remove_repeated_passages(spark.read.parquet(f"{source}/documents.parquet"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
