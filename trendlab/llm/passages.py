@@ -52,8 +52,8 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             chosen = np.flatnonzero(fits & np.isin(place % period, cover))
             rows = part.select(["id", "version"]).take(pa.array(owner[chosen]))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[chosen].view(np.int64)), *rows.columns, pa.array(place[chosen], pa.int32())],
-                ["h", "id", "version", "place"],
+                [pa.array(hashes[chosen].view(np.int64)), pa.array(place[chosen], pa.int32()), *rows.columns],
+                ["h", "place", "id", "version"],
             )
 
 
@@ -94,14 +94,14 @@ def _runs_near_anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterat
     """Hashes of all full windows that contain a repeated anchor."""
     period, _ = cover_for(window)
     for batch in batches:
-        for part in _unpacked(batch):
+        for part in _unpacked(batch.filter(batch["places"].is_valid())):
             data, starts, ends, first, owner = _words(part["text"])
             hashes = rolling(hash_spans(data, starts, ends, seed=1), window)
             near = _covered(part["places"], first, before=period - 1, after=0)[: len(hashes)]
             at = np.flatnonzero(near & (np.arange(len(hashes)) + window <= first[1:][owner[: len(hashes)]]))
             rows = part.select(["id", "version"]).take(pa.array(owner[at]))
             place = pa.array(at - first[owner[at]], pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), *rows.columns, place], ["h", "id", "version", "place"])
+            yield pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), place, *rows.columns], ["h", "place", "id", "version"])
 
 
 def _remaining(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -135,14 +135,15 @@ def remove_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: s
     texts = docs.select(
         F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("id"), F.hash(text).alias("version"), F.col(text).alias("text")
     )
-    run = "h long, id long, version int, place int"
+    # In this order, what a row shares with the one before lies together and compresses well.
+    run = "h long, place int, id long, version int"
     places = F.collect_list("place").alias("places")
     anchors = texts.mapInArrow(partial(_anchors, window=window), run)
     repeated = anchors.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("h"))).where("times > 1")
     repeated = repeated.groupBy("id", "version").agg(places)
-    # Both joins below read one shuffle of the compressed texts.
+    # Both joins below are outer joins on the same keys, so they read one shuffle of the compressed texts.
     packed = texts.mapInArrow(_pack, "id long, version int, size int, packed binary")
-    runs = packed.join(repeated, ["id", "version"]).mapInArrow(partial(_runs_near_anchors, window=window), run)
+    runs = packed.join(repeated, ["id", "version"], "left").mapInArrow(partial(_runs_near_anchors, window=window), run)
     order = Window.partitionBy("h").orderBy("id", "version", "place")
     later = runs.withColumn("rank", F.rank().over(order)).where("rank > 1").groupBy("id", "version").agg(places)
     return (

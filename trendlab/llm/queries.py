@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlab.llm import language, lines, mixing, passages, warc
+from trendlab.llm import language, lines, mixing, neighbours, passages, personal_data, warc
 from trendlab.storage import new_run_dir
 
 
@@ -44,3 +44,20 @@ def documents_without_repeated_passages(spark: SparkSession, source: str) -> Dat
     """How many words of each document repeat an earlier passage of 20 words, and a digest of what remains."""
     kept = passages.remove_repeated_passages(spark.read.parquet(f"{source}/documents.parquet"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_personal_data(spark: SparkSession, source: str) -> DataFrame:
+    """Personal data in every document: counts per kind, a digest of the fixed-pattern spans, and all spans."""
+    found = personal_data.find_personal_data(spark.read.parquet(f"{source}/documents.parquet"))
+    fixed = F.filter("spans", lambda s: s["fixed"])
+    count = lambda kind: F.size(F.filter(fixed, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id", count("email"), count("ip"), count("card"), count("phone"),
+        F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, source: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    return neighbours.nearest_neighbours(spark.read.parquet(f"{source}/embeddings.parquet"))
