@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlab.llm import language, lines, mixing, neighbours, passages, personal_data, warc
+from trendlab.llm import language, lines, mixing, near_duplicates, neighbours, passages, personal_data, warc
 from trendlab.storage import new_run_dir
 
 
@@ -61,3 +61,9 @@ def document_personal_data(spark: SparkSession, source: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, source: str) -> DataFrame:
     """The five nearest other embeddings of every fiftieth one."""
     return neighbours.nearest_neighbours(spark.read.parquet(f"{source}/embeddings.parquet"))
+
+
+def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    return near_duplicates.near_duplicate_groups(docs, words=3, similarity=(90, 100))
