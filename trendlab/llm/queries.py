@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlab.llm import language, lines, mixing, near_duplicates, neighbours, passages, personal_data, warc
+from trendlab.llm import decontamination, language, lines, mixing, near_duplicates, neighbours, passages, personal_data, warc
 from trendlab.storage import new_run_dir
 
 
@@ -67,3 +67,11 @@ def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     docs = spark.read.parquet(f"{source}/documents.parquet")
     return near_duplicates.near_duplicate_groups(docs, words=3, similarity=(90, 100))
+
+
+def documents_with_benchmark_items(spark: SparkSession, source: str) -> DataFrame:
+    """Every benchmark item that stands in a document, word for word or slightly changed."""
+    docs = spark.read.parquet(f"{source}/documents.parquet")
+    items = decontamination.index_items(spark.read.parquet(f"{source}/benchmark.parquet"))
+    found = docs.select("doc_id", decontamination.benchmark_matches("text", items).alias("matches"))
+    return found.select("doc_id", F.explode_outer("matches").alias("match")).where("match is not null").select("doc_id", "match.*")
