@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlab.llm import decontamination, language, lines, mixing, near_duplicates, neighbours, passages, personal_data, warc
+from trendlab.llm import decontamination, language, lines, mixing, near_duplicates, neighbours, passages, personal_data, suffixes, warc
 from trendlab.storage import new_run_dir
 
 
@@ -75,3 +75,9 @@ def documents_with_benchmark_items(spark: SparkSession, source: str) -> DataFram
     items = decontamination.index_items(spark.read.parquet(f"{source}/benchmark.parquet"))
     found = docs.select("doc_id", decontamination.benchmark_matches("text", items).alias("matches"))
     return found.select("doc_id", F.explode_outer("matches").alias("match")).where("match is not null").select("doc_id", "match.*")
+
+
+def documents_without_repeated_strings(spark: SparkSession, source: str) -> DataFrame:
+    """How many bytes of each document lie in strings of 400 bytes that occur elsewhere, and a digest of the rest."""
+    kept = suffixes.remove_repeated_strings(spark.read.parquet(f"{source}/documents.parquet"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
