@@ -16,10 +16,11 @@ from trendlab.storage import new_run_dir, write_parquet
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the predicted language; texts without a letter, empty or null have none and go."""
+    """Drop texts without a language (null, empty or without a letter), and fill in missing labels."""
     model = language.fit(docs.where(~language.held_out()))
-    found = docs.withColumn("lang", language.language_of("text", model)["lang"])
-    return found.where(F.col("lang") != language.UNDETERMINED).select(docs.columns)
+    found = docs.withColumn("_predicted", language.language_of("text", model)["lang"])
+    found = found.where(F.col("_predicted") != language.UNDETERMINED)
+    return found.withColumn("lang", F.coalesce("lang", "_predicted")).select(docs.columns)
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
