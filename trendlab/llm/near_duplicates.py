@@ -1,12 +1,13 @@
 """Near-duplicate documents by the Jaccard similarity of their word shingles.
 
 Shingles are ordered by hash. In two sets of similarity ``t`` at most
-``size * (1 - t) / t`` shingles differ, so when the order is cut into one more
-range than that, at least one range holds the same shingles in both. Each set
+``size * (1 - t) / t`` shingles differ, so when the order is cut into more
+ranges than that, at least one range holds the same shingles in both. Each set
 is indexed by these ranges: a key stands for a combination of several
 shingles, so a shingle that very many documents share brings none of them
-together by itself. Only where a range is empty is the set also indexed by the
-single shingles of its prefix. Sets that meet under a key are then compared in full.
+together by itself. A few ranges to spare make up for empty ones; a set with
+more empty ranges than that is also indexed by the single shingles of its
+prefix. Sets that meet under a key are then compared in full.
 """
 
 from __future__ import annotations
@@ -16,15 +17,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlab.llm.components import connected_components
-from trendlab.llm.hashing import hash_spans, mix, rolling, slices, text_bytes, word_spans
+from trendlab.llm.hashing import SLICE_BYTES, hash_spans, mix, rolling, slices, text_bytes, word_spans
+from trendlab.llm.passages import NO_ID, _pack
 from trendlab.storage import new_run_dir, write_parquet
 
 # Sizes in one class share the number of ranges.
-CLASS_GROWTH = 1.5
+CLASS_GROWTH = 1.3
+# Ranges to spare for empty ones, as a share of the ranges needed.
+SPARE_RANGES = 0.15
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,7 +79,11 @@ def size_classes(largest: int) -> np.ndarray:
 
 
 def _index_keys(batches: Iterator[pa.RecordBatch], words: int, same: int, of: int) -> Iterator[pa.RecordBatch]:
-    """Keys of every set, as the smaller and as the larger one of a pair."""
+    """Keys of every set, for its own size class and for those in which a smaller partner may lie.
+
+    Sets that the task has met before are left out.
+    """
+    met: set[int] = set()
     for batch in batches:
         for part in slices(batch):
             values, first = shingle_sets(part["text"], words)
@@ -83,15 +91,17 @@ def _index_keys(batches: Iterator[pa.RecordBatch], words: int, same: int, of: in
             filled = np.flatnonzero(size)
             ids = np.zeros(len(part), dtype=np.uint64)
             ids[filled] = _segment_hashes(values, first[filled])
+            filled = np.array([i for i in filled if not (int(ids[i]) in met or met.add(int(ids[i])))], dtype=np.int64)
             bounds = size_classes(int(size.max(initial=1)))
             own = np.searchsorted(bounds, size, side="right") - 1
-            # The smallest partner of a set may lie in the class below.
             least = np.searchsorted(bounds, -(-size * same // of), side="right") - 1
             found = []
-            for shift in (0, 1):
-                texts = filled if shift == 0 else np.flatnonzero((size > 0) & (least < own))
+            for shift in range(int((own - least).max(initial=0)) + 1):
+                texts = filled[own[filled] - least[filled] >= shift]
                 kind = own[texts] - shift
-                ranges = (bounds[kind + 1] - 1) * (of - same) // same + 1
+                differ = (bounds[kind + 1] - 1) * (of - same) // same
+                spare = np.where(differ > 0, 1 + (differ * SPARE_RANGES).astype(np.int64), 0)
+                ranges = differ + 1 + spare
                 at = np.repeat(first[texts] - np.cumsum(size[texts]) + size[texts], size[texts]) + np.arange(size[texts].sum())
                 row = np.repeat(np.arange(len(texts)), size[texts])
                 place = (values[at] >> np.uint64(32)) * ranges[row].astype(np.uint64) >> np.uint64(32)
@@ -100,37 +110,35 @@ def _index_keys(batches: Iterator[pa.RecordBatch], words: int, same: int, of: in
                 starts = np.flatnonzero(new)
                 salt = kind[row[starts]].astype(np.uint64) << np.uint64(40) | place[starts]
                 found.append((mix(_segment_hashes(values[at], starts) + salt), texts[row[starts]]))
-                # Two sets may have nothing but empty ranges in common: these also meet under a shingle of the prefix.
-                gaps = np.bincount(row[starts], minlength=len(texts)) < ranges
-                rank = at - first[texts][row]
-                prefix = np.flatnonzero(gaps[row] & (rank < ranges[row]))
+                gaps = ranges - np.bincount(row[starts], minlength=len(texts))
+                prefix = np.flatnonzero((gaps > spare)[row] & (at - first[texts][row] <= differ[row]))
                 found.append((mix(values[at][prefix] ^ (kind[row[prefix]].astype(np.uint64) + np.uint64(1))), texts[row[prefix]]))
             keys, text = (np.concatenate(x) for x in zip(*found, strict=True))
             columns = [pa.array(x.view(np.int64)) for x in (keys, ids[text])]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(size[text], pa.int32())], ["key", "set_id", "size"])
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        size = pa.array(np.diff(text_bytes(batch["text"])[1]), pa.int32())
-        packed = [pa.compress(x.as_buffer(), "zstd", asbytes=True) for x in batch["text"].cast(pa.binary())]
-        yield pa.RecordBatch.from_arrays([batch["set_id"], size, pa.array(packed, pa.binary())], ["set_id", "bytes", "packed"])
-
-
 def _similar(batches: Iterator[pa.RecordBatch], words: int, same: int, of: int) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose sets are similar enough."""
     for batch in batches:
-        kept, last = [], (None, None)
-        rows = zip(*(batch[c] for c in ("a", "text_a", "bytes_a", "text_b", "bytes_b")), strict=True)
-        for i, (a, text_a, bytes_a, text_b, bytes_b) in enumerate(rows):
-            unpack = lambda text, size: pa.array([pa.decompress(text.as_buffer(), size.as_py(), "zstd", asbytes=True)])
-            if last[0] != a.as_py():
-                last = a.as_py(), shingle_sets(unpack(text_a, bytes_a), words)[0]
-            other = shingle_sets(unpack(text_b, bytes_b), words)[0]
-            shared = len(np.intersect1d(last[1], other, assume_unique=True))
-            if of * shared >= same * (len(last[1]) + len(other) - shared):
-                kept.append(i)
-        yield batch.select(["a", "b"]).take(pa.array(kept, pa.int64()))
+        size = np.cumsum(batch["size_a"].to_numpy().astype(np.int64) + batch["size_b"].to_numpy())
+        start = 0
+        while start < len(batch):
+            stop = max(start + 1, int(np.searchsorted(size, (size[start - 1] if start else 0) + SLICE_BYTES)))
+            part, start = batch.slice(start, stop - start), stop
+            values, pair, total = [], [], 0
+            for x in "ab":
+                texts = [pa.decompress(t.as_buffer(), n, "zstd", asbytes=True) for t, n in zip(part[f"text_{x}"], part[f"size_{x}"].to_pylist(), strict=True)]
+                found, first = shingle_sets(pa.array(texts, pa.binary()), words)
+                values.append(found)
+                pair.append(np.repeat(np.arange(len(part)), np.diff(first)))
+                total = total + np.diff(first)
+            values, pair = np.concatenate(values), np.concatenate(pair)
+            order = np.lexsort((values, pair))
+            values, pair = values[order], pair[order]
+            twice = (values[1:] == values[:-1]) & (pair[1:] == pair[:-1])
+            shared = np.bincount(pair[1:][twice], minlength=len(part))
+            yield part.select(["a", "b"]).filter(pa.array(of * shared >= same * (total - shared)))
 
 
 def near_duplicate_groups(
@@ -152,24 +160,26 @@ def near_duplicate_groups(
     """
     same, of = similarity
     run = new_run_dir(docs.sparkSession, "near-duplicates")
-    texts = docs.select(F.col(doc_id).cast("long").alias("id"), F.hash(text).alias("version"), F.col(text).alias("text"))
+    texts = docs.select(
+        F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("id"), F.hash(text).alias("version"), F.col(text).alias("text")
+    )
     sets = texts.mapInArrow(partial(_sets, words=words), "id long, version int, set_id long, size long")
     sets = write_parquet(sets, f"{run}/sets")
     keys = texts.mapInArrow(partial(_index_keys, words=words, same=same, of=of), "key long, set_id long, size int")
-    keys = keys.groupBy("key", "set_id", "size").agg(F.lit(1).alias("one")).drop("one")
-    firsts = keys.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last")).where("first <> last")
-    shared = write_parquet(keys.join(firsts.select("key", "first"), "key"), f"{run}/keys")
+    under_key = Window.partitionBy("key")
+    shared = keys.withColumn("first", F.min("set_id").over(under_key)).withColumn("last", F.max("set_id").over(under_key))
+    shared = write_parquet(shared.where("first <> last").drop("last"), f"{run}/keys").distinct()
 
-    # One text for every set that shares a key; copies are dropped before their texts move.
+    # One text for every set that shares a key.
     chosen = sets.groupBy("set_id").agg(F.min(F.struct("id", "version")).alias("pick"))
     chosen = shared.select("set_id").distinct().join(chosen, "set_id").select("set_id", "pick.id", "pick.version")
-    held = texts.join(chosen, texts["version"].eqNullSafe(chosen["version"]) & texts["id"].eqNullSafe(chosen["id"]))
-    held = held.select("set_id", "text").mapInArrow(_pack, "set_id long, bytes int, packed binary")
-    held = write_parquet(held.dropDuplicates(["set_id"]), f"{run}/texts")
+    packed = texts.where("text is not null").mapInArrow(_pack, "id long, version int, size int, packed binary")
+    held = packed.join(chosen, ["id", "version"]).select("set_id", "size", "packed")
+    held = write_parquet(held, f"{run}/texts").dropDuplicates(["set_id"])
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
-        a, b = (held.toDF(x, f"bytes_{x}", f"text_{x}") for x in "ab")
-        rows = pairs.join(a, "a").join(b, "b").select("a", "b", "bytes_a", "text_a", "bytes_b", "text_b")
+        a, b = (held.toDF(x, f"size_{x}", f"text_{x}") for x in "ab")
+        rows = pairs.join(a, "a").join(b, "b").select("a", "b", "size_a", "text_a", "size_b", "text_b")
         return write_parquet(rows.mapInArrow(partial(_similar, words=words, same=same, of=of), "a long, b long"), f"{run}/{name}")
 
     close = lambda x, y: (F.col(x) * of >= F.col(y) * same) & (F.col(y) * of >= F.col(x) * same)
@@ -192,6 +202,7 @@ def near_duplicate_groups(
     placed = sets.join(roots, sets["set_id"] == roots["node"], "left").select(
         "id", "size", F.when(F.col("size") > 0, F.coalesce("root", "set_id")).alias("root")
     )
+    placed = placed.withColumn("id", F.nullif("id", F.lit(NO_ID)))
     names = placed.where("root is not null").groupBy("root").agg(F.min("id").alias("name"))
     return placed.join(names, "root", "left").select(
         F.col("id").alias(doc_id), F.col("size").alias("n_shingles"),
