@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 
 from trendlab.llm.components import connected_components
 from trendlab.llm.hashing import SLICE_BYTES, hash_spans, mix, rolling, slices, text_bytes, word_spans
-from trendlab.llm.passages import NO_ID, _pack
+from trendlab.llm.passages import NO_ID, _pack, _unpacked
 from trendlab.storage import new_run_dir, write_parquet
 
 # Sizes in one class share the number of ranges.
 CLASS_GROWTH = 1.3
 # Ranges to spare for empty ones, as a share of the ranges needed.
 SPARE_RANGES = 0.15
+# Words of 64 bits in a set's parity sketch.
+SKETCH_WORDS = 32
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -141,6 +143,52 @@ def _similar(batches: Iterator[pa.RecordBatch], words: int, same: int, of: int)
             yield part.select(["a", "b"]).filter(pa.array(of * shared >= same * (total - shared)))
 
 
+def _sketches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.RecordBatch]:
+    """For each set a row of bits, each telling whether an odd number of its shingles falls there.
+
+    The bits that differ between two sketches are never more than the shingles that differ between the sets.
+    """
+    for batch in batches:
+        for part in _unpacked(batch):
+            values, first = shingle_sets(part["text"], words)
+            bits = np.bincount(
+                np.repeat(np.arange(len(part)), np.diff(first)) * 64 * SKETCH_WORDS + (values % np.uint64(64 * SKETCH_WORDS)).astype(np.int64),
+                minlength=len(part) * 64 * SKETCH_WORDS,
+            )
+            packed = np.packbits((bits & 1).astype(bool)).reshape(len(part), -1)
+            yield pa.RecordBatch.from_arrays([part["set_id"], pa.array([x.tobytes() for x in packed], pa.binary())], ["set_id", "sketch"])
+
+
+def _possible_pairs(batches: Iterator[pa.RecordBatch], same: int, of: int) -> Iterator[pa.RecordBatch]:
+    """Pairs under one key, in different groups so far, that their sketches do not rule out. Rows come sorted by key."""
+    found: set[tuple[int, int]] = set()
+
+    def compare(group: pa.Table) -> None:
+        ids, roots, size = (group[c].to_numpy() for c in ("set_id", "root", "size"))
+        if (roots == roots[0]).all():
+            return
+        bits = np.frombuffer(b"".join(group["sketch"].to_pylist()), dtype=np.uint64).reshape(-1, SKETCH_WORDS)
+        for i in range(len(ids) - 1):
+            others = i + 1 + np.flatnonzero(roots[i + 1 :] != roots[i])
+            differ = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
+            near = others[differ * (of + same) <= (size[others].astype(np.int64) + size[i]) * (of - same)]
+            found.update(zip(np.minimum(ids[near], ids[i]).tolist(), np.maximum(ids[near], ids[i]).tolist(), strict=True))
+
+    held = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
+        keys = table["key"].to_numpy()
+        borders = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else []
+        for start, stop in zip(borders[:-1], borders[1:], strict=True):
+            compare(table.slice(start, stop - start))
+        # The last key may go on in the next batch.
+        held = table.slice(borders[-1]) if len(keys) else None
+    if held is not None:
+        compare(held)
+    a, b = zip(*found, strict=True) if found else ((), ())
+    yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+
 def near_duplicate_groups(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", words: int = 5, similarity: tuple[int, int] = (80, 100)
 ) -> DataFrame:
@@ -154,9 +202,10 @@ def near_duplicate_groups(
     no name, so a group of such rows alone has a null ``component_id``.
 
     Documents with equal sets are one node. Under each key all sets are first
-    compared with one of them; only those that no chain of links has joined
-    yet are compared with each other, so a large group costs a comparison per
-    member, not one per pair.
+    compared with one of them, so a large group costs a comparison per member,
+    not one per pair. Those that no chain of links has joined yet are held
+    against each other by short sketches inside their task, and only pairs that
+    the sketches cannot rule out are compared in full.
     """
     same, of = similarity
     run = new_run_dir(docs.sparkSession, "near-duplicates")
@@ -175,14 +224,13 @@ def near_duplicate_groups(
     chosen = shared.select("set_id").distinct().join(chosen, "set_id").select("set_id", "pick.id", "pick.version")
     packed = texts.where("text is not null").mapInArrow(_pack, "id long, version int, size int, packed binary")
     held = packed.join(chosen, ["id", "version"]).select("set_id", "size", "packed")
-    held = write_parquet(held, f"{run}/texts").dropDuplicates(["set_id"])
+    held = write_parquet(held.dropDuplicates(["set_id"]), f"{run}/texts")
 
     def linked(pairs: DataFrame, name: str) -> DataFrame:
         a, b = (held.toDF(x, f"size_{x}", f"text_{x}") for x in "ab")
         rows = pairs.join(a, "a").join(b, "b").select("a", "b", "size_a", "text_a", "size_b", "text_b")
         return write_parquet(rows.mapInArrow(partial(_similar, words=words, same=same, of=of), "a long, b long"), f"{run}/{name}")
 
-    close = lambda x, y: (F.col(x) * of >= F.col(y) * same) & (F.col(y) * of >= F.col(x) * same)
     pairs = write_parquet(shared.where("set_id <> first").select(F.col("first").alias("a"), F.col("set_id").alias("b")).distinct(), f"{run}/pairs")
     links = linked(pairs, "links")
     roots = connected_components(links)
@@ -191,12 +239,12 @@ def near_duplicate_groups(
     placed = shared.join(roots, shared["set_id"] == roots["node"], "left").select(
         "key", "first", "set_id", "size", F.coalesce("root", "set_id").alias("root")
     )
-    main = placed.where("set_id = first").select("key", F.col("root").alias("main"))
-    placed = write_parquet(placed.join(main, "key"), f"{run}/placed")
-    apart = placed.where("root <> main and set_id <> first").select("key", F.col("set_id").alias("a"), F.col("root").alias("root_a"), F.col("size").alias("size_a"))
-    others = placed.where("set_id <> first").select("key", F.col("set_id").alias("b"), F.col("root").alias("root_b"), F.col("size").alias("size_b"), "main")
-    left = apart.join(others, "key").where((F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("main")) | (F.col("a") < F.col("b"))) & close("size_a", "size_b"))
-    left = left.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
+    groups = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("key")
+    placed = write_parquet(placed.join(groups, "key", "left_semi").select("key", "set_id", "size", "root"), f"{run}/placed")
+    sketches = held.join(placed.select("set_id").distinct(), "set_id").mapInArrow(partial(_sketches, words=words), "set_id long, sketch binary")
+    left = placed.join(sketches, "set_id").repartition("key").sortWithinPartitions("key")
+    left = left.select("key", "set_id", "size", "root", "sketch").mapInArrow(partial(_possible_pairs, same=same, of=of), "a long, b long")
+    left = left.distinct().join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     roots = connected_components(links.union(linked(left, "more-links")))
 
     placed = sets.join(roots, sets["set_id"] == roots["node"], "left").select(
