@@ -159,9 +159,19 @@ def _sketches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
             yield pa.RecordBatch.from_arrays([part["set_id"], pa.array([x.tobytes() for x in packed], pa.binary())], ["set_id", "sketch"])
 
 
-def _possible_pairs(batches: Iterator[pa.RecordBatch], same: int, of: int) -> Iterator[pa.RecordBatch]:
-    """Pairs under one key, in different groups so far, that their sketches do not rule out. Rows come sorted by key."""
+def _possible_pairs(batches: Iterator[pa.RecordBatch], same: int, of: int, spanning: bool) -> Iterator[pa.RecordBatch]:
+    """Pairs under one key, in different groups so far, that their sketches do not rule out. Rows come sorted by key.
+
+    With ``spanning``, only as many pairs as it takes to join the groups.
+    """
     found: set[tuple[int, int]] = set()
+    joined: dict[int, int] = {}
+
+    def group_of(root: int) -> int:
+        while (above := joined.get(root, root)) != root:
+            joined[root] = joined.get(above, above)
+            root = above
+        return root
 
     def compare(group: pa.Table) -> None:
         ids, roots, size = (group[c].to_numpy() for c in ("set_id", "root", "size"))
@@ -172,7 +182,13 @@ def _possible_pairs(batches: Iterator[pa.RecordBatch], same: int, of: int) -> It
             others = i + 1 + np.flatnonzero(roots[i + 1 :] != roots[i])
             differ = np.bitwise_count(bits[others] ^ bits[i]).sum(axis=1, dtype=np.int64)
             near = others[differ * (of + same) <= (size[others].astype(np.int64) + size[i]) * (of - same)]
-            found.update(zip(np.minimum(ids[near], ids[i]).tolist(), np.maximum(ids[near], ids[i]).tolist(), strict=True))
+            for other, root in zip(ids[near].tolist(), roots[near].tolist(), strict=True):
+                if spanning:
+                    a, b = group_of(int(roots[i])), group_of(root)
+                    if a == b:
+                        continue
+                    joined[a] = b
+                found.add((min(other, int(ids[i])), max(other, int(ids[i]))))
 
     held = None
     for batch in batches:
@@ -204,8 +220,9 @@ def near_duplicate_groups(
     Documents with equal sets are one node. Under each key all sets are first
     compared with one of them, so a large group costs a comparison per member,
     not one per pair. Those that no chain of links has joined yet are held
-    against each other by short sketches inside their task, and only pairs that
-    the sketches cannot rule out are compared in full.
+    against each other by short sketches inside their task. Of the pairs
+    that the sketches cannot rule out, first only those are compared in full
+    that could join two groups, then all that are still apart.
     """
     same, of = similarity
     run = new_run_dir(docs.sparkSession, "near-duplicates")
@@ -236,16 +253,19 @@ def near_duplicate_groups(
     roots = connected_components(links)
 
     # What is left: sets under one key that are in different groups so far.
-    placed = shared.join(roots, shared["set_id"] == roots["node"], "left").select(
-        "key", "first", "set_id", "size", F.coalesce("root", "set_id").alias("root")
-    )
-    groups = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("key")
-    placed = write_parquet(placed.join(groups, "key", "left_semi").select("key", "set_id", "size", "root"), f"{run}/placed")
-    sketches = held.join(placed.select("set_id").distinct(), "set_id").mapInArrow(partial(_sketches, words=words), "set_id long, sketch binary")
-    left = placed.join(sketches, "set_id").repartition("key").sortWithinPartitions("key")
-    left = left.select("key", "set_id", "size", "root", "sketch").mapInArrow(partial(_possible_pairs, same=same, of=of), "a long, b long")
-    left = left.distinct().join(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
-    roots = connected_components(links.union(linked(left, "more-links")))
+    tested = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    for name, spanning in (("joining", True), ("apart", False)):
+        placed = shared.join(roots, shared["set_id"] == roots["node"], "left").select(
+            "key", "set_id", "size", F.coalesce("root", "set_id").alias("root")
+        )
+        groups = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("key")
+        placed = write_parquet(placed.join(groups, "key", "left_semi"), f"{run}/{name}")
+        sketches = held.join(placed.select("set_id").distinct(), "set_id").mapInArrow(partial(_sketches, words=words), "set_id long, sketch binary")
+        left = placed.join(sketches, "set_id").repartition("key").sortWithinPartitions("key").select("key", "set_id", "size", "root", "sketch")
+        left = left.mapInArrow(partial(_possible_pairs, same=same, of=of, spanning=spanning), "a long, b long")
+        left = write_parquet(left.distinct().join(tested, ["a", "b"], "left_anti"), f"{run}/{name}-pairs")
+        tested, links = tested.union(left), links.union(linked(left, f"{name}-links"))
+        roots = connected_components(links)
 
     placed = sets.join(roots, sets["set_id"] == roots["node"], "left").select(
         "id", "size", F.when(F.col("size") > 0, F.coalesce("root", "set_id")).alias("root")
