@@ -287,7 +287,7 @@ def remove_repeated_strings(docs: DataFrame, *, doc_id: str = "doc_id", text: st
     # All joins with the texts are outer joins on the same keys, so they read one shuffle of the compressed texts.
     packed = texts.mapInArrow(_pack, "id long, version int, size int, packed binary")
     near = packed.join(repeated, ["id", "version"], "left")
-    runs = near.mapInArrow(partial(_sorted_runs, length=length, groups=groups), "group int, size int, run binary")
+    runs = near.dropDuplicates(["id", "version"]).mapInArrow(partial(_sorted_runs, length=length, groups=groups), "group int, size int, run binary")
     merged = runs.groupBy("group").applyInArrow(lambda table: _merged(table, length), "suffix long, farthest int, nearest int")
     owners = near.mapInArrow(partial(_owners, length=length), "suffix long, place int, id long, version int")
     span = F.struct((F.col("place") - F.col("farthest")).alias("start"), (F.col("place") - F.col("nearest") + length).alias("stop"))
