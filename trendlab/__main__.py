@@ -12,6 +12,7 @@ folder shared by all executors.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -35,7 +36,12 @@ def main(argv=None) -> int:
             print(f"{name}: {doc[0] if doc else ''}")
         return 0
     spark = SparkSession.builder.appName(f"trendlab {args.job}").getOrCreate()
-    result = JOBS[args.job](spark, args.source)
+    job = JOBS[args.job]
+    if args.output and "output" in inspect.signature(job).parameters:
+        # The job stores its own tables, all of them below the given folder.
+        job(spark, args.source, output=args.output)
+        return 0
+    result = job(spark, args.source)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

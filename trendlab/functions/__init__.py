@@ -3,35 +3,3 @@
 All are built from Spark's own functions, so they run inside whole-stage
 code generation on the executors.
 """
-
-from trendlab.functions.dates import date_in_years, day_key, month_key, month_spine, parse_us_date, us_text_month, year_key
-from trendlab.functions.documents import parse_user_payload, to_document
-from trendlab.functions.hashing import hash_bucket, split_label
-from trendlab.functions.text import (
-    PYTHON_STRIP_CHARS,
-    UNICODE_WHITESPACE_CHARS,
-    namespaced_key,
-    python_strip,
-    unicode_strip,
-    whole_number,
-)
-
-__all__ = [
-    "PYTHON_STRIP_CHARS",
-    "UNICODE_WHITESPACE_CHARS",
-    "date_in_years",
-    "day_key",
-    "hash_bucket",
-    "month_key",
-    "month_spine",
-    "namespaced_key",
-    "parse_us_date",
-    "parse_user_payload",
-    "python_strip",
-    "split_label",
-    "to_document",
-    "unicode_strip",
-    "us_text_month",
-    "whole_number",
-    "year_key",
-]

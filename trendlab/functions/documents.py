@@ -32,12 +32,15 @@ def _field_type(variant: Column, field: str) -> Column:
 def parse_user_payload(payload) -> dict[str, Column]:
     """Decode a cached JSON payload into ``valid``, ``id``, ``name`` and ``email``.
 
-    ``valid`` is true only for a JSON object. ``id`` is kept when it is a JSON
+    ``valid`` is true only for a JSON object with nothing after it. ``id`` is kept when it is a JSON
     integer that fits 64 bits; ``name`` and ``email`` when they are JSON strings.
     Malformed text yields ``valid = false`` and nulls instead of an error.
     """
     c = F.col(payload) if isinstance(payload, str) else payload
-    v = F.try_parse_json(c)
+    # The parser stops after the first value, so the text is read as an element
+    # of an array: only if it is one whole value does its hash follow as the next.
+    pair = F.try_parse_json(F.concat(F.lit("["), c, F.lit(',"'), F.md5(c), F.lit('"]')))
+    v = F.when(F.try_variant_get(pair, "$[1]", "string") == F.md5(c), F.try_variant_get(pair, "$[0]", "variant"))
     is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
     id_type = _field_type(v, "id")
     return {

@@ -19,14 +19,9 @@ UNICODE_WHITESPACE_CHARS = (
 PYTHON_STRIP_CHARS = UNICODE_WHITESPACE_CHARS + "\x1c\x1d\x1e\x1f"
 
 
-def _class(chars: str) -> str:
-    return "[" + "".join(f"\\x{{{ord(c):04x}}}" for c in chars) + "]"
-
-
 def _strip(col, chars: str) -> Column:
     c = F.col(col) if isinstance(col, str) else col
-    cls = _class(chars)
-    return F.regexp_replace(c, f"^{cls}+|{cls}+$", "")
+    return F.btrim(c, F.lit(chars))
 
 
 def python_strip(col) -> Column:

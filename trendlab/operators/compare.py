@@ -98,7 +98,6 @@ def month_pairs(
     *,
     month: str = "monthOfYear",
     pairs_per_task: int = 20_000_000,
-    max_tasks: int = 100_000,
 ) -> DataFrame:
     """Every pair of a left row and a right row with the same month.
 
@@ -116,8 +115,8 @@ def month_pairs(
     many times never lands in one task. Placement hashes row contents, so a
     re-run task rebuilds the same cells. The per-month grid table holds one
     row per month present on both sides and is stored once as a reliable
-    checkpoint. The join runs with one task per cell, up to ``max_tasks``
-    (beyond that several cells share a task; every pair is still produced).
+    checkpoint. The join runs with
+    ``spark.sql.shuffle.partitions`` tasks, each joining its cells in turn.
     Returns the left columns followed by the right columns other than
     ``month``.
     """
@@ -140,8 +139,7 @@ def month_pairs(
         )
         .checkpoint(eager=True)
     )
-    total_cells = cells.agg(F.sum(F.col("_L") * F.col("_R"))).first()[0] or 1
-    tasks = int(max(1, min(total_cells, max_tasks)))
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lefts = _grid_side(left, cells, month, "_ql", "_L", "_R", own="_gl", other="_gr", tasks=tasks)
     rights = _grid_side(right, cells, month, "_qr", "_R", "_L", own="_gr", other="_gl", tasks=tasks)
     joined = lefts.join(rights, on=[month, "_gl", "_gr"], how="inner")

@@ -103,6 +103,18 @@ def fit_line(
     return LineFit(model=model, labelled=labelled, x=x, y=y)
 
 
+class NotConverged(RuntimeError):
+    """The iterative solver stopped at its limit before the line was found."""
+
+
+def converged_after(fit: LineFit, max_iter: int) -> int:
+    """Iterations the solver took; an error if it used all it was allowed."""
+    total = int(fit.regression.summary.totalIterations)
+    if total >= max_iter:
+        raise NotConverged(f"the solver stopped after {total} iterations without converging; raise max_iter")
+    return total
+
+
 def fit_report(fit: LineFit) -> DataFrame:
     """One row: slope, intercept, training RMSE and R², test RMSE, split sizes."""
     s = fit.scored()

@@ -138,7 +138,7 @@ def crash_cases(spark: SparkSession, source: str) -> DataFrame:
     agg = c.groupBy("case_number").agg(
         F.min("day").alias("lo"),
         F.max("day").alias("hi"),
-        F.min(severity_value()).cast("int").alias("severity"),
+        F.min(severity_value()).try_cast("int").alias("severity"),
         F.count_distinct("unit_number").alias("units"),
         F.count(F.lit(1)).alias("rows"),
     )

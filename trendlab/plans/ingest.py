@@ -55,7 +55,7 @@ def liquor_invoices_ingest(spark: SparkSession, source: str, *, output: str | No
 def crash_shape():
     return [
         "case_number", "unit_number", F.col("_parsed").alias("crash_date"),
-        whole_number("crash_severity").cast("int").alias("severity"),
+        whole_number("crash_severity").try_cast("int").alias("severity"),
         "drug_or_alcohol", "county_number", "reported_at",
     ]
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from trendlab.operators.regression import (
+    converged_after,
     LineFit,
     assemble_features,
     features_as_array,
@@ -124,7 +125,7 @@ DIAGNOSTICS_SCHEMA = T.StructType(
 def regression_solver_diagnostics(spark: SparkSession, source: str, *, seed: int = SEED, max_iter: int = 100) -> DataFrame:
     """Iteration count and objective value per iteration of the iterative (L-BFGS) solver."""
     fit = _count_fit(spark, source, seed, solver="l-bfgs", max_iter=max_iter, tol=1e-9)
-    total = int(fit.regression.summary.totalIterations)
+    total = converged_after(fit, max_iter)
     history = spark.createDataFrame(solver_history(fit), DIAGNOSTICS_SCHEMA)
     return history.select(
         "iteration", "objective", F.lit(total).alias("total_iterations"), F.lit("l-bfgs").alias("solver")
@@ -134,7 +135,7 @@ def regression_solver_diagnostics(spark: SparkSession, source: str, *, seed: int
 def monthly_regression_iterative(spark: SparkSession, source: str, *, seed: int = SEED, max_iter: int = 1000, tol: float = 1e-12) -> DataFrame:
     """The monthly crash line found by iterative minimisation (L-BFGS) of the squared error."""
     fit = _count_fit(spark, source, seed, solver="l-bfgs", max_iter=max_iter, tol=tol)
-    iterations = int(fit.regression.summary.totalIterations)
+    iterations = converged_after(fit, max_iter)
     return fit.labelled.where(F.col("split") == "train").agg(F.count(F.lit(1)).alias("_n")).select(
         F.lit(fit.slope).alias("slope"), F.lit(fit.intercept).alias("intercept"), F.lit(max(iterations, 1)).alias("iterations")
     )

@@ -38,9 +38,10 @@ def monthly_lagged_correlation(spark: SparkSession, source: str, *, first_year=F
     lagged = s.where(F.col("volume").isNotNull()).withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
     lagged = lagged.withColumn("crash_month", shift_month(F.col(MONTH), F.col("lag")))
     pairs = lagged.join(c.withColumnRenamed(MONTH, "crash_month"), "crash_month")
+    cases = F.col("cases").cast("double")
     return pairs.groupBy("lag").agg(
         F.count(F.lit(1)).alias("months"),
-        F.corr("volume", F.col("cases").cast("double")).alias("correlation"),
+        F.try_divide(F.covar_pop("volume", cases), F.stddev_pop("volume") * F.stddev_pop(cases)).alias("correlation"),
     ).select(F.col("lag").cast("int"), "months", "correlation").orderBy("lag")
 
 

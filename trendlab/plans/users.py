@@ -171,18 +171,18 @@ def user_lookup_with_cache(spark: SparkSession, source: str, *, as_of: datetime
 
 def user_cache_refresh(spark: SparkSession, source: str, *, as_of: datetime = AS_OF, lifetime_seconds: int = LIFETIME_SECONDS) -> DataFrame:
     """The cache snapshot after serving all lookups."""
-    lookups = read_table(spark, source, "user_lookups", ["lookup_id", "user_id"])
+    # Each user is served once, however often it was looked up.
+    lookups = read_table(spark, source, "user_lookups", ["user_id"]).distinct().withColumn("lookup_id", F.lit(None))
     served = serve_lookups(lookups, cache(spark, source), users(spark, source), as_of, lifetime_seconds)
     return refreshed_cache(served, cache(spark, source), as_of, lifetime_seconds)
 
 
 def user_lookup_outcome_summary(spark: SparkSession, source: str, *, as_of: datetime = AS_OF, lifetime_seconds: int = LIFETIME_SECONDS) -> DataFrame:
     """How lookups were served: per source, the number of lookups and of distinct users."""
-    lookups = read_table(spark, source, "user_lookups", ["lookup_id", "user_id"])
-    served = serve_lookups(lookups, cache(spark, source), users(spark, source), as_of, lifetime_seconds)
-    return served.groupBy("source").agg(
-        F.count(F.lit(1)).alias("lookups"), F.count_distinct("user_id").alias("users")
-    )
+    # Lookups are counted per user first, so a user looked up very often is one row in the joins.
+    counted = read_table(spark, source, "user_lookups", ["user_id"]).groupBy("user_id").agg(F.count(F.lit(1)).alias("lookup_id"))
+    served = serve_lookups(counted, cache(spark, source), users(spark, source), as_of, lifetime_seconds)
+    return served.groupBy("source").agg(F.sum("lookup_id").alias("lookups"), F.count("user_id").alias("users"))
 
 
 def users_by_requested_id(spark: SparkSession, source: str) -> DataFrame:

@@ -1,20 +1 @@
 """Reading the input tables: declared schemas, Parquet and CSV scans, views, JDBC."""
-
-from trendlab.sources.tables import (
-    SCHEMAS,
-    TABLES,
-    read_csv,
-    read_table,
-    table_path,
-)
-from trendlab.sources.views import register_views, run_sql
-
-__all__ = [
-    "SCHEMAS",
-    "TABLES",
-    "read_csv",
-    "read_table",
-    "register_views",
-    "run_sql",
-    "table_path",
-]

@@ -95,6 +95,7 @@ def read_csv(
     *,
     escape: str = '"',
     infer: bool = False,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a headered CSV export.
 
@@ -103,11 +104,12 @@ def read_csv(
     without it every column stays text, unless ``infer`` asks Spark to guess
     types from the content. Header names are kept exactly, trailing spaces
     included. A doubled quote inside a quoted field is a literal quote.
+    ``multi_line`` allows line breaks inside quoted fields; each file is then read by one task.
     """
     reader = (
         spark.read.option("header", True)
         .option("escape", escape)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )

@@ -67,11 +67,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, p = _fs(spark, path)
     return bool(fs.exists(p)) and bool(fs.getFileStatus(p).isDirectory())
@@ -113,6 +108,11 @@ class VersionedTable:
             return None
         return self.spark.read.parquet(self.version_path(candidates[-1]))
 
+    def read_or_empty(self, schema: str) -> DataFrame:
+        """The latest complete snapshot, or an empty table while nothing has been written."""
+        found = self.read()
+        return self.spark.createDataFrame([], schema) if found is None else found
+
     def commit(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Write ``df`` as ``version`` (next free one by default) and return it read back."""
         if version is None:

@@ -35,7 +35,7 @@ def sales_stream_monthly_totals(spark: SparkSession, source: str, *, target: str
     )
     table = VersionedTable(spark, target)
     run_available(totals, upsert_batch(table, [MONTH]), checkpoint)
-    return table.read().orderBy(MONTH)
+    return table.read_or_empty(f"{MONTH} string, line_rows bigint, volume_liters double, sale_dollars double").orderBy(MONTH)
 
 
 def crash_stream_monthly_cases(spark: SparkSession, source: str, *, target: str | None = None, checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -49,7 +49,7 @@ def crash_stream_monthly_cases(spark: SparkSession, source: str, *, target: str
     )
     table = VersionedTable(spark, target)
     run_available(counts, upsert_batch(table, [MONTH]), checkpoint)
-    return table.read().select(MONTH, "cases", "crash_rows").orderBy(MONTH)
+    return table.read_or_empty(f"{MONTH} string, cases bigint, crash_rows bigint").select(MONTH, "cases", "crash_rows").orderBy(MONTH)
 
 
 def monthly_comparison_stream(spark: SparkSession, source: str, *, first_year=FIRST_YEAR, last_year=LAST_YEAR, target: str | None = None, checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -73,5 +73,6 @@ def monthly_comparison_stream(spark: SparkSession, source: str, *, first_year=FI
     )
     table = VersionedTable(spark, target)
     run_available(sides, upsert_batch(table, [MONTH]), checkpoint)
-    final = table.read().where((F.col("sales_rows") > 0) & (F.col("crash_rows") > 0))
+    sums = f"{MONTH} string, volume double, sales_rows bigint, crashes bigint, crash_rows bigint"
+    final = table.read_or_empty(sums).where((F.col("sales_rows") > 0) & (F.col("crash_rows") > 0))
     return final.select(MONTH, round_half_away(F.col("volume")).alias("liquor_sold"), F.col("crashes").cast("bigint")).orderBy(MONTH)
