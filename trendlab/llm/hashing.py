@@ -16,7 +16,7 @@ import pyarrow as pa
 WHITE_SPACE = np.zeros(256, dtype=bool)
 WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 BASES = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
 # Words beyond this many bytes are hashed one by one instead of in rounds of eight bytes.
 LONG_WORD = 256

@@ -18,11 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trendlab.llm.hashing import text_bytes
+from trendlab.llm.hashing import slices, text_bytes
 
 UNDETERMINED = "und"
 PIECE_BYTES = 4096
-PIECES_AT_ONCE = 256
+PIECES_AT_ONCE = 64
 # Hashed n-gram positions per n: single bytes need no hashing.
 DIMENSIONS = {1: 256, 2: 8192, 3: 8192, 4: 8192}
 STARTS = dict(zip(DIMENSIONS, np.cumsum([0, *DIMENSIONS.values()])[:-1].tolist(), strict=True))
@@ -177,7 +177,8 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
     kind = pa.struct([("lang", pa.string()), ("score", pa.float64())])
 
     def identify(column: pa.Array) -> pa.Array:
-        best, score = _score(column, model)
+        parts = [_score(part["text"], model) for part in slices(pa.RecordBatch.from_arrays([column], ["text"]))]
+        best, score = (np.concatenate(x) for x in zip(*parts, strict=True)) if parts else (np.zeros(0, np.int64), np.zeros(0))
         names = pa.array(model.languages).take(pa.array(best))
         return pa.StructArray.from_arrays([names, pa.array(score)], fields=list(kind))
 

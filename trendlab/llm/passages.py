@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlab.llm.hashing import hash_spans, rolling, slices, text_bytes, word_spans
+from trendlab.llm.hashing import SLICE_BYTES, hash_spans, rolling, slices, text_bytes, word_spans
 
 # Difference covers by period: any two residues differ by the difference of two members.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
@@ -70,7 +70,7 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     sizes = np.cumsum(batch["size"].to_numpy())
     start = 0
     while start < len(batch):
-        stop = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + (4 << 20))))
+        stop = max(start + 1, int(np.searchsorted(sizes, (sizes[start - 1] if start else 0) + SLICE_BYTES)))
         part = batch.slice(start, stop - start)
         texts = [
             pa.decompress(x.as_buffer(), n, "zstd", asbytes=True) if x.is_valid else None
