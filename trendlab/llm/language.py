@@ -182,7 +182,9 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
         names = pa.array(model.languages).take(pa.array(best))
         return pa.StructArray.from_arrays([names, pa.array(score)], fields=list(kind))
 
-    return F.when(text.rlike(r"\p{L}"), F.arrow_udf(identify, "lang string, score double")(text)).otherwise(nothing)
+    # Marked so that a filter on the result does not make Spark score every text a second time.
+    found = F.arrow_udf(identify, "lang string, score double").asNondeterministic()(text)
+    return F.when(text.rlike(r"\p{L}"), found).otherwise(nothing)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -135,7 +135,8 @@ def remove_repeated_lines(
         .agg(F.collect_set("n").alias("removed"))
     )
     rows = docs.select(key, F.col(text).alias("text"), F.struct(*[c for c in columns if c != text]).alias("row"))
-    shortened = F.arrow_udf(_without, "string")("text", "removed")
+    # Marked so that a filter on the result does not make Spark cut every text a second time.
+    shortened = F.arrow_udf(_without, "string").asNondeterministic()("text", "removed")
     return rows.join(confirmed, "key", "left").select(
         *[shortened.alias(c) if c == text else F.col("row")[c].alias(c) for c in columns],
         F.greatest(F.size("removed"), F.lit(0)).alias(removed),
