@@ -70,15 +70,6 @@ def us_month_key(text, date) -> Column:
     return F.when(_col(date).isNotNull(), us_text_month(text))
 
 
-def year_key(date) -> Column:
-    """Four-character ``yyyy`` text."""
-    return F.date_format(_col(date), "yyyy")
-
-
-def day_key(date) -> Column:
-    return _col(date)
-
-
 def month_spine(first_year: int, last_year: int) -> Column:
     """Array of every ``yyyyMM`` key from January of ``first_year`` to December of ``last_year``."""
     months = F.sequence(

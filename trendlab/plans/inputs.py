@@ -1,4 +1,4 @@
-"""Cleaned views of the raw input tables shared by the jobs.
+"""Dated views of the input tables, raw or typed by the ingest jobs, shared by the analyses.
 
 Each helper reads only the columns it needs (column pruning reaches the
 Parquet scan) and adds parsed calendar keys. Range filters on months are
@@ -9,78 +9,82 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from trendlab.functions.dates import parse_us_date, us_text_month, year_key
-from trendlab.operators.aggregate import distinct_rows
+from trendlab.functions.dates import date_in_years, month_key, parse_us_date, us_text_month
 from trendlab.functions.text import whole_number
+from trendlab.operators.aggregate import distinct_rows
 from trendlab.operators.compare import in_years
-from trendlab.sources.tables import SCHEMAS, read_table
+from trendlab.sources.tables import read_table
 
 MONTH = "monthOfYear"
 
 
-def _with_calendar(df: DataFrame, text_col: str, day_col: str = "day") -> DataFrame:
-    """Adds the parsed ``day`` and its ``monthOfYear``.
+def _is_typed(df: DataFrame, date_col: str) -> bool:
+    """Whether the date column holds dates, as the ingest jobs write them, and not raw text."""
+    kind = df.schema[date_col].dataType
+    if not isinstance(kind, (T.StringType, T.DateType)):
+        raise TypeError(f"{date_col} must be MM/dd/yyyy text or a date, not {kind.simpleString()}")
+    return isinstance(kind, T.DateType)
 
-    The month is cut from the text without looking at the parse, so it is
-    meaningful only where ``day`` is set; ``_in_span`` keeps only those rows.
-    Jobs that need just the month then parse each date once, in the filter.
-    """
-    return df.withColumn(day_col, parse_us_date(text_col)).withColumn(MONTH, us_text_month(text_col))
 
+def _dated(df: DataFrame, date_col: str, first_year: int | None, last_year: int | None, every_copy: bool = False) -> DataFrame:
+    """Dated rows with their ``day`` and ``monthOfYear``, within the years when given.
 
-def _in_span(df: DataFrame, text_col: str, first_year: int | None, last_year: int | None) -> DataFrame:
-    """Dated rows, within the years when given.
-
-    The month range is tested on the text first, so rows of other years are
-    dropped before any date is parsed; the parse then drops unreal days.
+    Of text dates, the month range is tested on the text first, so rows of
+    other years are dropped before any date is parsed; the parse then drops
+    unreal days. Typed dates are compared as they are, so the range reaches the
+    scan. ``every_copy`` tells that the caller counts repeated rows, which typed
+    tables no longer hold.
     """
+    if _is_typed(df, date_col):
+        if every_copy:
+            raise ValueError(f"this job counts repeated rows and needs the raw table: {date_col} is already a date")
+        kept = F.col(date_col).isNotNull() if first_year is None else date_in_years(date_col, first_year, last_year)
+        return df.where(kept).withColumn("day", F.col(date_col)).withColumn(MONTH, month_key(date_col))
+    df = df.withColumn("day", parse_us_date(date_col)).withColumn(MONTH, us_text_month(date_col))
     if first_year is None:
         return df.where(F.col("day").isNotNull())
-    return df.where(in_years(us_text_month(text_col), first_year, last_year) & F.col("day").isNotNull())
+    return df.where(in_years(us_text_month(date_col), first_year, last_year) & F.col("day").isNotNull())
+
 
+def _frame(spark, source, table, cols, frame) -> DataFrame:
+    return read_table(spark, source, table, cols) if frame is None else frame.select(*cols)
 
-def _frame(spark, source, table, cols, frame):
-    cols = [c for c in cols]
-    if frame is not None:
-        return frame.select(*cols)
-    return read_table(spark, source, table, cols)
 
+def sales(spark: SparkSession, source, columns=("volume_sold_liters",), first_year=None, last_year=None, frame=None) -> DataFrame:
+    """All raw invoice lines, copies included, with a parsed ``day`` and ``monthOfYear``; undated lines dropped."""
+    df = _frame(spark, source, "liquor_invoices", ["sale_date", *columns], frame)
+    return _dated(df, "sale_date", first_year, last_year, every_copy=True)
 
-def sales(spark: SparkSession, source: str, columns=("volume_sold_liters",), first_year=None, last_year=None, frame=None) -> DataFrame:
-    """Invoice lines with a parsed ``day`` and ``monthOfYear``; undated lines dropped."""
-    df = _frame(spark, source, "liquor_invoices", ["sale_date", *[c for c in columns if c != "sale_date"]], frame)
-    return _in_span(_with_calendar(df, "sale_date"), "sale_date", first_year, last_year)
 
+def distinct_sales(spark: SparkSession, source, first_year=None, last_year=None) -> DataFrame:
+    """Dated invoice lines with exact copies (equal in every column) kept once.
 
-def distinct_sales(spark: SparkSession, source: str, first_year=None, last_year=None) -> DataFrame:
-    """Dated invoice lines with exact copies (equal in every column) kept once."""
+    A typed table of the ingest job holds each line once already. It is not
+    de-duplicated again: it has fewer columns, so different lines may look equal.
+    """
     df = read_table(spark, source, "liquor_invoices")
-    dated = _in_span(_with_calendar(df, "sale_date"), "sale_date", first_year, last_year)
+    dated = _dated(df, "sale_date", first_year, last_year)
     # The calendar columns derive from sale_date, so keeping them in the key
     # changes nothing and lets Spark de-duplicate with a plain hash aggregate.
-    return distinct_rows(dated)
+    return dated if _is_typed(df, "sale_date") else distinct_rows(dated)
 
 
-def crashes(spark: SparkSession, source: str, columns=(), first_year=None, last_year=None, frame=None) -> DataFrame:
+def crashes(spark: SparkSession, source, columns=(), first_year=None, last_year=None, frame=None, every_copy=False) -> DataFrame:
     """Crash unit rows with a parsed ``day`` and ``monthOfYear``; undated rows dropped."""
-    df = _frame(spark, source, "crash_reports", ["crash_date", *[c for c in columns if c != "crash_date"]], frame)
-    return _in_span(_with_calendar(df, "crash_date"), "crash_date", first_year, last_year)
+    df = read_table(spark, source, "crash_reports") if frame is None else frame
+    if "crash_severity" not in df.columns and "severity" in df.columns:
+        df = df.withColumn("crash_severity", F.col("severity").cast("string"))
+    return _dated(df.select("crash_date", *columns), "crash_date", first_year, last_year, every_copy)
 
 
-def daily_counts(spark: SparkSession, source: str, columns=("crashes",), first_year=None, last_year=None, frame=None) -> DataFrame:
+def daily_counts(spark: SparkSession, source, columns=("crashes",), first_year=None, last_year=None, frame=None, every_copy=False) -> DataFrame:
     """Daily crash totals with a parsed ``day`` and ``monthOfYear``; undated rows dropped."""
-    df = _frame(spark, source, "daily_crash_counts", ["report_date", *[c for c in columns if c != "report_date"]], frame)
-    return _in_span(_with_calendar(df, "report_date"), "report_date", first_year, last_year)
+    df = _frame(spark, source, "daily_crash_counts", ["report_date", *columns], frame)
+    return _dated(df, "report_date", first_year, last_year, every_copy)
 
 
 def severity_value(col: str = "crash_severity"):
     """Severity code as a number when its trimmed text is a whole number, else null."""
     return whole_number(col)
-
-
-def year_of(day: str = "day"):
-    return F.year(F.col(day))
-
-
-__all__ = ["MONTH", "crashes", "daily_counts", "distinct_sales", "sales", "severity_value", "year_key", "year_of"]

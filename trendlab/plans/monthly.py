@@ -52,7 +52,7 @@ def volume_vs_crash_count_plan(spark: SparkSession, source: str, first_year=FIRS
     views = register_tables(spark, source, ["liquor_invoices", "crash_reports"])
     s = _sales_by_month(spark, source, first_year, last_year, views["liquor_invoices"])
     c = (
-        crashes(spark, source, first_year=first_year, last_year=last_year, frame=views["crash_reports"])
+        crashes(spark, source, first_year=first_year, last_year=last_year, frame=views["crash_reports"], every_copy=True)
         .groupBy(MONTH)
         .agg(F.count(F.lit(1)).alias("k"), F.count(F.lit(1)).alias("C"))
     )
@@ -63,7 +63,7 @@ def volume_vs_severity_plan(spark: SparkSession, source: str, first_year=FIRST_Y
     views = register_tables(spark, source, ["liquor_invoices", "crash_reports"])
     s = _sales_by_month(spark, source, first_year, last_year, views["liquor_invoices"])
     c = (
-        crashes(spark, source, ["crash_severity"], first_year, last_year, frame=views["crash_reports"])
+        crashes(spark, source, ["crash_severity"], first_year, last_year, frame=views["crash_reports"], every_copy=True)
         .groupBy(MONTH)
         .agg(F.count(F.lit(1)).alias("k"), F.sum(severity_value()).alias("S"))
     )
@@ -74,7 +74,7 @@ def volume_vs_daily_totals_plan(spark: SparkSession, source: str, first_year=FIR
     views = register_tables(spark, source, ["liquor_invoices", "daily_crash_counts"])
     s = _sales_by_month(spark, source, first_year, last_year, views["liquor_invoices"])
     c = (
-        daily_counts(spark, source, ["crashes"], first_year, last_year, frame=views["daily_crash_counts"])
+        daily_counts(spark, source, ["crashes"], first_year, last_year, frame=views["daily_crash_counts"], every_copy=True)
         .groupBy(MONTH)
         .agg(F.count(F.lit(1)).alias("k"), F.sum("crashes").alias("C"))
     )
@@ -112,7 +112,7 @@ def sales_crash_month_pairs(spark: SparkSession, source: str, *, first_year=FIRS
     pairs, so no month, and no group of copied rows, is one task.
     """
     s = sales(spark, source, ["invoice_line_id"], first_year, last_year).select("invoice_line_id", MONTH)
-    c = crashes(spark, source, ["case_number", "unit_number"], first_year, last_year).select("case_number", "unit_number", MONTH)
+    c = crashes(spark, source, ["case_number", "unit_number"], first_year, last_year, every_copy=True).select("case_number", "unit_number", MONTH)
     pairs = month_pairs(s, c, month=MONTH, pairs_per_task=pairs_per_task)
     return pairs.select("invoice_line_id", "case_number", "unit_number", MONTH)
 
@@ -173,7 +173,7 @@ def monthly_sales_totals(spark: SparkSession, source: str) -> DataFrame:
 
 def monthly_crash_totals(spark: SparkSession, source: str) -> DataFrame:
     """Per month over all dates: raw crash rows, distinct cases and summed severity codes."""
-    c = crashes(spark, source, ["case_number", "crash_severity"])
+    c = crashes(spark, source, ["case_number", "crash_severity"], every_copy=True)
     return c.groupBy(MONTH).agg(
         F.count(F.lit(1)).alias("crash_rows"),
         F.count_distinct("case_number").alias("cases"),
@@ -183,7 +183,7 @@ def monthly_crash_totals(spark: SparkSession, source: str) -> DataFrame:
 
 def monthly_daily_count_totals(spark: SparkSession, source: str) -> DataFrame:
     """Raw daily crash totals rolled up to months over all dates."""
-    d = daily_counts(spark, source, ["crashes"])
+    d = daily_counts(spark, source, ["crashes"], every_copy=True)
     return d.groupBy(MONTH).agg(
         F.count(F.lit(1)).alias("daily_rows"), F.sum("crashes").cast("bigint").alias("crashes")
     ).orderBy(MONTH)
@@ -192,7 +192,7 @@ def monthly_daily_count_totals(spark: SparkSession, source: str) -> DataFrame:
 def month_coverage(spark: SparkSession, source: str, *, first_year=FIRST_YEAR, last_year=LAST_YEAR) -> DataFrame:
     """Every month of the study years with its sales and crash row counts and which sides have data."""
     s = sales(spark, source, (), first_year, last_year).groupBy(MONTH).agg(F.count(F.lit(1)).alias("sales_rows"))
-    c = crashes(spark, source, (), first_year, last_year).groupBy(MONTH).agg(F.count(F.lit(1)).alias("crash_rows"))
+    c = crashes(spark, source, (), first_year, last_year, every_copy=True).groupBy(MONTH).agg(F.count(F.lit(1)).alias("crash_rows"))
     spine = spark.range(1).select(F.explode(month_spine(first_year, last_year)).alias(MONTH))
     # At most one row per month of the span on each side: small by construction.
     t = spine.join(F.broadcast(s), MONTH, "left").join(F.broadcast(c), MONTH, "left")

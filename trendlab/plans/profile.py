@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,22 +23,24 @@ REPORT_SCHEMA = T.StructType(
 )
 
 
-def schema_report(spark: SparkSession, paths: dict[str, str]) -> DataFrame:
-    """One row per column of each stored table: position, name, type and nullability as read.
+def schema_report(spark: SparkSession, tables: Mapping[str, str | DataFrame]) -> DataFrame:
+    """One row per column of each table: position, name, type and nullability as read.
 
-    Types come from the files' own metadata (no inference from text), so a
+    A table is a Parquet path or a DataFrame, such as a CSV scan. Types of
+    Parquet files come from their own metadata (no inference from text), so a
     text column holding dates stays ``string``.
     """
     rows = []
-    for name, path in paths.items():
-        for i, field in enumerate(spark.read.parquet(path).schema.fields, start=1):
+    for name, table in tables.items():
+        df = spark.read.parquet(table) if isinstance(table, str) else table
+        for i, field in enumerate(df.schema.fields, start=1):
             rows.append((name, i, field.name, field.dataType.simpleString(), field.nullable))
     return spark.createDataFrame(rows, REPORT_SCHEMA)
 
 
 def table_schema_report(spark: SparkSession, source: str, *, tables=TABLES) -> DataFrame:
     """Schema report of the project's input tables in ``source``."""
-    return schema_report(spark, {t: table_path(source, t) for t in tables})
+    return schema_report(spark, {t: source[t] if isinstance(source, Mapping) else table_path(source, t) for t in tables})
 
 
 def table_row_counts(spark: SparkSession, source: str, *, tables=TABLES) -> DataFrame:

@@ -72,8 +72,7 @@ def read_table(
     """Scan a table with its declared schema.
 
     ``source`` is a folder holding ``<table>.parquet``, or a mapping from table
-    names to DataFrames already loaded by the caller (for example CSV exports
-    read with ``read_csv``). Only ``columns`` are selected, so a Parquet scan
+    names to DataFrames (such as a ``TableFolder`` of CSV exports). Only ``columns`` are selected, so a Parquet scan
     reads just those column chunks. ``as_text`` casts every selected column to
     string, for jobs that must treat all values as text.
     """
@@ -127,6 +126,31 @@ def read_csv(
     )
 
 
+class TableFolder(Mapping):
+    """The input tables of a folder, each opened when a job asks for it; jobs take it in place of the folder.
+
+    ``fmt`` is ``parquet`` or ``csv`` (headered exports named ``<table>.csv``).
+    ``replaced`` names other Parquet folders for single tables, such as the
+    typed tables that the ingest jobs write.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet", replaced: Mapping[str, str] | None = None):
+        self.spark, self.folder, self.fmt, self.replaced = spark, folder, fmt, dict(replaced or {})
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table in self.replaced:
+            return self.spark.read.parquet(self.replaced[table])
+        if self.fmt == "csv":
+            return read_csv(self.spark, table_path(self.folder, table, "csv"), SCHEMAS[table])
+        return read_table(self.spark, self.folder, table)
+
+    def __iter__(self):
+        return iter(TABLES)
+
+    def __len__(self) -> int:
+        return len(TABLES)
+
+
 def read_jdbc(
     spark: SparkSession,
     url: str,
