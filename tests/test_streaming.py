@@ -6,9 +6,10 @@ import shutil
 import pytest
 
 from compare import diff_rows
+from tables import ts, write_tables
 from trendlab.catalog import JOBS, SAME_RESULT_AS
 from trendlab.plans import monthly
-from trendlab.sources.tables import TABLES, table_path
+from trendlab.sources.tables import SCHEMAS, TABLES, table_path
 
 STREAMS = {
     "sales_stream_monthly_totals": "liquor_invoices",
@@ -67,3 +68,28 @@ def test_stream_resumes_and_matches_batch(spark, data_dir, scratch, name):
     want_rows = want.collect()
     assert diff_rows(got, want_rows) == []
     assert diff_rows(again, want_rows) == []
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS))
+def test_stream_over_a_folder_without_files(spark, data_dir, scratch, name):
+    source = f"{data_dir}/sf0.001"
+    folder = staged_source(spark, source, {STREAMS[name], "crash_reports"}, scratch)
+    got = JOBS[name](spark, folder, target=f"{scratch}/result", checkpoint=f"{scratch}/checkpoint")
+    assert got.columns == JOBS[name](spark, source).columns
+    stored = {"config_changelog_stream_apply": "config_entries", "user_updates_stream_invalidate": "app_users"}.get(name)
+    assert (got.count() > 0) == (stored is not None)
+
+
+def test_a_batch_stores_only_the_keys_it_changed(spark, scratch):
+    at = ts("2020-01-01")
+    keys = [{"config_key": f"k{i}", "config_value": "old", "updated_at": at} for i in range(50)]
+    source = write_tables(spark, f"{scratch}/src", config_entries=keys, config_commands=[])
+    commands = [(1, "k3", "new"), (2, "k4", "new"), (3, "k3", "newer")]
+    for n, (seq, key, value) in enumerate(commands):
+        row = [(seq, "1", key, value, at)]
+        spark.createDataFrame(row, SCHEMAS["config_commands"]).coalesce(1).write.mode("append").parquet(f"{source}/config_commands.parquet")
+        got = JOBS["config_changelog_stream_apply"](spark, source, target=f"{scratch}/t", checkpoint=f"{scratch}/c")
+        values = {r["config_key"]: r["config_value"] for r in got.collect()}
+        assert len(values) == 50 and values[key] == value
+    changes = spark.read.parquet(f"{scratch}/t/changes")
+    assert sorted(r["config_key"] for r in changes.collect()) == ["k3", "k3", "k4"]

@@ -65,11 +65,15 @@ def table_preview(spark: SparkSession, source: str, *, table: str = "liquor_invo
 
 
 DEFAULT_SQL = """
-SELECT substr(sale_date, 7, 4) AS sale_year_text,
-       count(*) AS line_rows,
-       sum(volume_sold_liters) AS volume_liters
-FROM liquor_invoices
-GROUP BY substr(sale_date, 7, 4)
+SELECT year_text, sum(litres) AS volume_liters, sum(crash_row) AS crash_rows, sum(reported) AS reported_crashes
+FROM (
+    SELECT substr(sale_date, 7, 4) AS year_text, volume_sold_liters AS litres, 0 AS crash_row, 0 AS reported FROM liquor_invoices
+    UNION ALL
+    SELECT substr(crash_date, 7, 4), 0, 1, 0 FROM crash_reports
+    UNION ALL
+    SELECT substr(report_date, 7, 4), 0, 0, crashes FROM daily_crash_counts
+)
+GROUP BY year_text
 """
 
 

@@ -3,8 +3,8 @@
 The winner per key (highest seq, latest request, latest submission) is held
 in the state store by a streaming aggregation, so arrival order does not
 matter: a command arriving after a higher one for its key never overwrites
-it. Each micro-batch emits only the keys it changed, and ``foreachBatch``
-writes the next version of the stored table from the previous one.
+it. Each micro-batch stores only the keys it changed; the end of a run folds
+them into the next version of the stored table.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trendlab.functions.dates import parse_us_date
 from trendlab.functions.text import namespaced_key
 from trendlab.plans import config as cfg
 from trendlab.plans.daily import COLUMNS as DAILY_COLUMNS
@@ -19,21 +20,16 @@ from trendlab.plans.daily import KEY as DAILY_KEY
 from trendlab.plans.ingest import crash_shape, split_on_date
 from trendlab.plans.users import PREFIX, valid_updates
 from trendlab.sources.tables import SCHEMAS, read_table
-from trendlab.storage import VersionedTable, write_parquet
-from trendlab.streaming.common import job_folders, run_available, stream_table, upsert_batch
-from trendlab.functions.dates import parse_us_date
+from trendlab.storage import VersionedTable, is_directory, write_parquet
+from trendlab.streaming.common import fold_changes, job_folders, newest_rows, run_available, save_changes, stream_table
+
+DAILY_SCHEMA = "agency_id bigint, report_date date, crash_severity string, crashes int, submitted_at timestamp_ntz"
 
 
 def _or(df: DataFrame | None, fallback) -> DataFrame:
     return fallback() if df is None else df
 
 
-def _materialized(batch: DataFrame) -> DataFrame:
-    """The micro-batch saved as a reliable checkpoint, so the steps that read it
-    twice neither recompute the stateful plan nor depend on executor memory."""
-    return batch.checkpoint(eager=True)
-
-
 def config_changelog_stream_apply(spark: SparkSession, source: str, *, target: str | None = None, checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """The configuration store kept current from the streamed command log; returns the final store."""
     target, checkpoint = job_folders(spark, "config_changelog_stream_apply", target, checkpoint)
@@ -41,14 +37,12 @@ def config_changelog_stream_apply(spark: SparkSession, source: str, *, target: s
     winners = cmds.groupBy(cfg.KEY).agg(F.max(F.struct("seq", "op", cfg.VALUE)).alias("_w"))
     table = VersionedTable(spark, target)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = _materialized(batch)
-        previous = _or(table.read(before=batch_id + 1), lambda: cfg.store(spark, source))
-        kept = previous.join(batch.select(cfg.KEY), cfg.KEY, "left_anti")
-        sets = batch.where(F.col("_w.op") == "set").select(cfg.KEY, F.col(f"_w.{cfg.VALUE}").alias(cfg.VALUE))
-        table.commit(kept.unionByName(sets), version=batch_id + 1)
+    def merge(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
+        stored = _or(previous, lambda: cfg.store(spark, source)).select(cfg.KEY, F.lit("set").alias("op"), cfg.VALUE, F.lit(-1).alias("batch"))
+        return newest_rows(stored.unionByName(changes), [cfg.KEY]).where("op = 'set'").select(cfg.KEY, cfg.VALUE)
 
-    run_available(winners, apply, checkpoint)
+    run_available(winners.select(cfg.KEY, "_w.op", f"_w.{cfg.VALUE}"), save_changes(target), checkpoint)
+    fold_changes(table, target, [cfg.KEY], merge)
     return _or(table.read(), lambda: cfg.store(spark, source)).select(cfg.KEY, cfg.VALUE)
 
 
@@ -59,24 +53,25 @@ def user_updates_stream_invalidate(spark: SparkSession, source: str, *, target:
     winners = updates.groupBy("user_id").agg(F.max(F.struct("requested_at", "update_id", "name", "email")).alias("_w"))
     users_t, cache_t = VersionedTable(spark, f"{target}/users"), VersionedTable(spark, f"{target}/cache")
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = _materialized(batch)
-        users = _or(users_t.read(before=batch_id + 1), lambda: read_table(spark, source, "app_users"))
-        cache = _or(cache_t.read(before=batch_id + 1), lambda: read_table(spark, source, "user_cache"))
-        joined = users.join(batch, "user_id", "left")
+    def merge_users(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
+        users = _or(previous, lambda: read_table(spark, source, "app_users"))
         hit = F.col("_w").isNotNull()
-        updated = joined.select(
+        return users.join(changes, "user_id", "left").select(
             "user_id",
             F.when(hit, F.col("_w.name")).otherwise(F.col("name")).alias("name"),
             F.when(hit, F.col("_w.email")).otherwise(F.col("email")).alias("email"),
             "created_at",
         )
-        touched = batch.join(users.select("user_id"), "user_id", "left_semi")
-        stale = touched.select(namespaced_key(PREFIX, "user_id").alias("cache_key"))
-        users_t.commit(updated, version=batch_id + 1)
-        cache_t.commit(cache.join(stale, "cache_key", "left_anti"), version=batch_id + 1)
 
-    run_available(winners, apply, checkpoint)
+    def merge_cache(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
+        cache = _or(previous, lambda: read_table(spark, source, "user_cache"))
+        # Updates never add users, so the table's first version names them all.
+        touched = changes.join(read_table(spark, source, "app_users", ["user_id"]), "user_id", "left_semi")
+        return cache.join(touched.select(namespaced_key(PREFIX, "user_id").alias("cache_key")), "cache_key", "left_anti")
+
+    run_available(winners, save_changes(target), checkpoint)
+    fold_changes(users_t, target, ["user_id"], merge_users)
+    fold_changes(cache_t, target, ["user_id"], merge_cache)
     return _or(users_t.read(), lambda: read_table(spark, source, "app_users"))
 
 
@@ -89,8 +84,14 @@ def daily_counts_stream_merge(spark: SparkSession, source: str, *, target: str |
         *DAILY_KEY, F.col("_w.crashes").alias("crashes"), F.col("_w.submitted_at").alias("submitted_at")
     )
     table = VersionedTable(spark, target)
-    run_available(winners, upsert_batch(table, DAILY_KEY), checkpoint)
-    return table.read().select(*DAILY_COLUMNS)
+
+    def merge(previous: DataFrame | None, changes: DataFrame) -> DataFrame:
+        rows = changes if previous is None else previous.withColumn("batch", F.lit(-1)).unionByName(changes)
+        return newest_rows(rows, DAILY_KEY).drop("batch")
+
+    run_available(winners, save_changes(target), checkpoint)
+    fold_changes(table, target, DAILY_KEY, merge)
+    return table.read_or_empty(DAILY_SCHEMA).select(*DAILY_COLUMNS)
 
 
 def crash_reports_incremental_ingest(spark: SparkSession, source: str, *, target: str | None = None, checkpoint: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -104,9 +105,12 @@ def crash_reports_incremental_ingest(spark: SparkSession, source: str, *, target
     distinct = raw.dropDuplicates(list(SCHEMAS["crash_reports"].names))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        clean, quarantine = split_on_date(_materialized(batch), "crash_date")
+        clean, quarantine = split_on_date(batch.checkpoint(), "crash_date")
         write_parquet(clean.select(*crash_shape()).sortWithinPartitions("crash_date"), f"{target}/clean/batch={batch_id}")
         write_parquet(quarantine, f"{target}/quarantine/batch={batch_id}")
 
     run_available(distinct, apply, checkpoint, output_mode="append")
+    if not is_directory(spark, f"{target}/clean"):
+        nothing, _ = split_on_date(spark.createDataFrame([], SCHEMAS["crash_reports"]), "crash_date")
+        return nothing.select(*crash_shape())
     return spark.read.parquet(f"{target}/clean").drop("batch")
