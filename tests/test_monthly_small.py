@@ -172,3 +172,36 @@ def test_weekday_breakdown_counts_cases_once(spark, tmp_path):
     )
     got = rows(relations.weekday_volume_vs_alcohol_crashes(spark, folder))
     assert got == [(1, "Monday", 2.0, 1, 1, 1.0), (7, "Sunday", 1.5, 1, 0, 0.0)]
+
+
+def test_true_monthly_severity_takes_each_case_once(spark, source):
+    assert rows(monthly.monthly_aligned_severity(spark, source)) == [("201401", 5.0, 3), ("201506", None, None), ("201612", 3.0, 4)]
+
+
+def test_true_monthly_daily_totals(spark, source):
+    assert rows(monthly.monthly_aligned_daily_totals(spark, source)) == [("201401", 5.0, 15), ("201506", None, None), ("201612", 3.0, 7)]
+
+
+def test_daily_totals_rolled_up(spark, source):
+    assert rows(monthly.monthly_daily_count_totals(spark, source)) == [("201401", 2, 15), ("201506", 1, None), ("201612", 1, 7)]
+
+
+def test_lines_of_the_study_years(spark, source):
+    got = {(r[0], str(r[1]), r[2]) for r in monthly.sales_in_study_years(spark, source).collect()}
+    assert got == {
+        ("INV-1", "2014-01-01", 1.5), ("INV-2", "2014-01-20", 3.0), ("INV-3", "2014-02-10", 7.0),
+        ("INV-4", "2015-06-15", None), ("INV-5", "2016-12-31", 2.5),
+    }
+
+
+def test_yearly_volume_and_cases(spark, source):
+    assert rows(breakdowns.yearly_volume_vs_crashes(spark, source)) == [
+        (2013, 100.0, 1), (2014, 11.5, 3), (2015, None, 1), (2016, 2.5, 1), (2017, 50.0, 1),
+    ]
+
+
+def test_store_and_category_volume(spark, source):
+    volume = {"201312": 100.0, "201401": 4.5, "201402": 7.0, "201506": None, "201612": 2.5, "201701": 50.0}
+    lines = {month: 2 if month == "201401" else 1 for month in volume}
+    assert set(rows(breakdowns.store_monthly_volume(spark, source))) == {(1, m, lines[m], v, lines[m], float(lines[m])) for m, v in volume.items()}
+    assert set(rows(breakdowns.category_monthly_volume(spark, source))) == {(None, m, v, float(lines[m])) for m, v in volume.items()}

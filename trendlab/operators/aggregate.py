@@ -31,11 +31,6 @@ def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return df.dropDuplicates(cols)
 
 
-def group_totals(df: DataFrame, keys: Sequence[str], measures: dict[str, Column]) -> DataFrame:
-    """Several aggregates per group in one pass."""
-    return df.groupBy(*keys).agg(*[expr.alias(name) for name, expr in measures.items()])
-
-
 def count_distinct_by(
     df: DataFrame,
     keys: Sequence[str],

@@ -8,18 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def problem_counts(df: DataFrame, keys: Sequence[str], problems: dict[str, Column]) -> DataFrame:
-    """Per key, how many rows have each problem; problems that never occur are left out.
-
-    Flags are summed in one aggregation (partial on the map side) and then
-    turned into long form, so no per-problem pass over the data is needed.
-    """
-    sums = df.groupBy(*keys).agg(
-        *[F.sum(F.coalesce(flag, F.lit(False)).cast("long")).alias(name) for name, flag in problems.items()]
-    )
-    return long_problems(sums, keys, list(problems))
-
-
 def long_problems(sums: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     long = sums.unpivot(list(keys), list(names), "problem", "rows")
     return long.where(F.col("rows") > 0).select(*keys, "problem", F.col("rows").cast("bigint").alias("rows"))

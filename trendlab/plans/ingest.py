@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlab.functions.dates import parse_us_date
-from trendlab.functions.text import PYTHON_STRIP_CHARS, python_strip, whole_number
+from trendlab.functions.text import whole_number
 from trendlab.operators.aggregate import distinct_rows
-from trendlab.operators.quality import first_problem, long_problems, problem_counts
+from trendlab.operators.quality import long_problems
 from trendlab.sources.tables import SCHEMAS, read_table
 from trendlab.storage import new_run_dir, write_parquet
 
@@ -138,18 +138,3 @@ def daily_crash_counts_validate(spark: SparkSession, source: str) -> DataFrame:
         "resubmitted", F.when(F.col("_parsed") & (F.col("_distinct") > 1), F.col("_rows")).otherwise(F.lit(0))
     ).drop("_distinct", "_rows", "_parsed")
     return long_problems(sums, key, ["bad_date", "null_crashes", "negative_crashes", "resubmitted"])
-
-
-__all__ = [
-    "PYTHON_STRIP_CHARS",
-    "crash_reports_ingest",
-    "crash_reports_validate",
-    "daily_crash_counts_ingest",
-    "daily_crash_counts_validate",
-    "first_problem",
-    "liquor_invoices_ingest",
-    "liquor_invoices_validate",
-    "problem_counts",
-    "python_strip",
-    "split_on_date",
-]
