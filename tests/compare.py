@@ -34,8 +34,14 @@ def _close(a, b, rel: float, abs_tol: float) -> bool:
     return a == b
 
 
-def diff_rows(spark_rows, duck_rows, rel: float = 1e-6, abs_tol: float = 1e-6, rounding_slack: bool = True) -> list:
+# Litres rounded to whole numbers: a sum next to a half may round either way, as engines add in another order.
+ROUNDED_LITRES = ("liquorSold", "liquor_sold")
+
+
+def diff_rows(spark_rows, duck_rows, rel: float = 1e-6, abs_tol: float = 1e-6) -> list:
     """Mismatches between two row multisets (empty when equal within tolerance)."""
+    fields = getattr(spark_rows[0], "__fields__", []) if spark_rows else []
+    rounded = {i for i, name in enumerate(fields) if name in ROUNDED_LITRES}
     a = sorted((tuple(r) for r in spark_rows), key=_key)
     b = sorted((tuple(r) for r in duck_rows), key=_key)
     if len(a) != len(b):
@@ -45,11 +51,8 @@ def diff_rows(spark_rows, duck_rows, rel: float = 1e-6, abs_tol: float = 1e-6, r
         if len(x) != len(y):
             bad.append((x, y))
             continue
-        for u, v in zip(x, y):
-            ok = _close(u, v, rel, abs_tol)
-            if not ok and rounding_slack and isinstance(u, float) and isinstance(v, float) and u == round(u) and v == round(v):
-                ok = abs(u - v) <= 1.0
-            if not ok:
+        for i, (u, v) in enumerate(zip(x, y)):
+            if not _close(u, v, rel, 1.0 if i in rounded else abs_tol):
                 bad.append((x, y))
                 break
     return bad

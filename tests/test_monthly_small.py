@@ -205,3 +205,31 @@ def test_store_and_category_volume(spark, source):
     lines = {month: 2 if month == "201401" else 1 for month in volume}
     assert set(rows(breakdowns.store_monthly_volume(spark, source))) == {(1, m, lines[m], v, lines[m], float(lines[m])) for m, v in volume.items()}
     assert set(rows(breakdowns.category_monthly_volume(spark, source))) == {(None, m, v, float(lines[m])) for m, v in volume.items()}
+
+
+def test_cases_by_month_and_substance(spark, source):
+    assert set(rows(breakdowns.substance_monthly_case_counts(spark, source))) == {
+        ("201312", "Alcohol", 1), ("201401", "Alcohol", 1), ("201401", "Neither", 1), ("201403", "Drug", 1),
+        ("201506", None, 1), ("201612", "Alcohol", 1), ("201701", "Neither", 1),
+    }
+
+
+def test_cases_by_substance_and_severity(spark, source):
+    assert set(rows(breakdowns.severity_by_substance_cases(spark, source))) == {
+        ("Alcohol", "1", 2), ("Alcohol", "4", 1), ("Neither", "1", 1), ("Neither", "2", 1), ("Neither", "3", 1),
+        ("Drug", "1", 1), ("Drug", "2", 0), (None, None, 1),
+    }
+
+
+def test_estimated_cases_are_exact_for_few(spark, source):
+    assert set(rows(breakdowns.approx_distinct_cases_by_month(spark, source))) == {
+        ("201312", 1), ("201401", 2), ("201403", 1), ("201506", 1), ("201612", 1), ("201701", 1),
+    }
+
+
+def test_one_row_per_case(spark, source):
+    got = {(r[0], r[1] and str(r[1]), *r[2:]) for r in breakdowns.crash_cases(spark, source).collect()}
+    assert got == {
+        ("001", "2013-12-31", 1, 1, 1), ("1", "2014-01-05", 1, 1, 1), ("2", None, 2, 1, 2), ("3", "2014-03-01", 1, 1, 1),
+        ("4", "2015-06-01", None, 1, 1), ("5", "2016-12-01", 4, 1, 1), ("6", "2017-01-02", 1, 1, 1),
+    }

@@ -39,7 +39,7 @@ def typed(spark, raw, tmp_path_factory):
 def test_typed_tables_give_the_same_result(spark, raw, typed, job):
     expected = JOBS[job](spark, raw).collect()
     assert expected
-    assert diff_rows(JOBS[job](spark, typed).collect(), expected, rounding_slack=False) == []
+    assert diff_rows(JOBS[job](spark, typed).collect(), expected) == []
 
 
 @pytest.mark.parametrize("job", ["monthly_volume_vs_crash_count", "monthly_crash_totals", "monthly_daily_count_totals"])

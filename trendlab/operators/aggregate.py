@@ -2,16 +2,14 @@
 
 Sums and counts aggregate partially on the map side before the shuffle, so a
 hot group (one store or one month holding a large share of rows) sends one
-partial row per task instead of its rows. Distinct counts aggregate in two
-levels, first by (group, id) and then by group, so a hot group's ids are
-spread over many tasks before they are counted.
+partial row per task instead of its rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
@@ -31,37 +29,6 @@ def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     return df.dropDuplicates(cols)
 
 
-def count_distinct_by(
-    df: DataFrame,
-    keys: Sequence[str],
-    id_col: str,
-    *,
-    name: str = "amount",
-    flags: dict[str, Column] | None = None,
-) -> DataFrame:
-    """Exact number of distinct non-null ``id_col`` values per group.
-
-    A null group value is a group of its own. ``flags`` adds, per group, the
-    number of distinct ids having at least one row where the flag is true.
-    """
-    flags = flags or {}
-    per_id = (
-        df.where(F.col(id_col).isNotNull())
-        .groupBy(*keys, id_col)
-        .agg(*[F.max(F.coalesce(c, F.lit(False)).cast("int")).alias(n) for n, c in flags.items()] or [F.lit(1).alias("_one")])
-    )
-    return per_id.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias(name), *[F.sum(n).cast("bigint").alias(n) for n in flags]
-    )
-
-
-def count_distinct_including_empty_groups(
-    df: DataFrame, keys: Sequence[str], id_col: str, *, name: str = "amount"
-) -> DataFrame:
-    """As ``count_distinct_by``, but groups whose ids are all null still appear with 0."""
-    return df.groupBy(*keys).agg(F.count_distinct(id_col).alias(name))
-
-
 def approx_distinct_by(
     df: DataFrame, keys: Sequence[str], id_col: str, *, name: str = "amount", rsd: float = 0.01
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trendlab.functions.text import unicode_strip
-from trendlab.operators.aggregate import approx_distinct_by, count_distinct_by
+from trendlab.operators.aggregate import approx_distinct_by
 from trendlab.plans.inputs import MONTH, crashes, distinct_sales, severity_value
 from trendlab.plans.monthly import FIRST_YEAR, LAST_YEAR
 from trendlab.sources.tables import read_table
@@ -149,21 +149,3 @@ def crash_cases(spark: SparkSession, source: str) -> DataFrame:
         F.col("units").cast("bigint"),
         F.col("rows").cast("bigint"),
     )
-
-
-__all__ = [
-    "alcohol_crashes_vs_volume_monthly",
-    "approx_distinct_cases_by_month",
-    "approx_distinct_cases_by_substance",
-    "category_monthly_volume",
-    "count_distinct_by",
-    "crash_cases",
-    "daily_volume_vs_crashes",
-    "distinct_cases_by_substance",
-    "distinct_cases_by_substance_normalized",
-    "monthly_comparison_by_county",
-    "severity_by_substance_cases",
-    "store_monthly_volume",
-    "substance_monthly_case_counts",
-    "yearly_volume_vs_crashes",
-]
