@@ -97,10 +97,21 @@ def test_repeated_lines_keep_their_first_occurrence(spark):
     got = {r.doc_id: r for r in lines.remove_repeated_lines(docs).collect()}
     assert got[1].text == block and got[1].removed_chunks == 0
     assert got[2].text == ""
-    assert got[3].text.startswith("new start") and got[3].text.endswith("new end") and len(got[3].text) < len(block) / 2
+    assert got[3].text == "new start\nnew end" and got[3].removed_chunks == 1
     assert (got[4].text, got[5].text, got[6].text, got[7].text, got[None].text) == ("one line", "one line", None, "", "a\nb")
 
 
+def test_short_passages_are_cut_whole_in_any_surroundings(spark):
+    passage = lambda n: "\n".join(f"passage {n} line {i}" + "\n" * (i % 3 == 1) for i in range(n))
+    own = lambda doc, part: f"document {doc} own line {part}"
+    rows = [(n, f"{own(n, 0)}\n{passage(n)}\n{own(n, 1)}") for n in range(2, 9)]
+    later = [(100 * k + n, [own(100 * k + n, i) for i in range(3)]) for k in range(1, 6) for n in range(2, 9)]
+    rows += [(i, f"{a}\n{passage(i % 100)}\n{b}\n{passage(10 - i % 100)}\n{c}") for i, (a, b, c) in later]
+    got = {r.doc_id: r for r in lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(got[i].text == text and got[i].removed_chunks == 0 for i, text in rows[:7])
+    assert all(got[i].text.split() == " ".join(kept).split() and got[i].removed_chunks == 2 for i, kept in later)
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for found in (

@@ -1,10 +1,9 @@
 """Removal of line passages that repeat across a corpus.
 
-Each text is cut into chunks of whole lines. A chunk ends where a rolling hash
-over the last line hashes falls on a chosen value, so the cuts depend on the
-lines themselves: a passage pasted into another document, at any place, is cut
-the same way there. Chunks of two or more lines that occur more than once keep
-their first occurrence and lose the others, after the bytes were compared.
+Any repeated passage of several lines consists of repeated pairs of successive
+lines, whatever stands around it. So every pair is hashed, those that occur more
+than once are compared byte by byte, and all but the first of equal ones are
+removed; together they cover a passage from its first line to its last.
 """
 
 from __future__ import annotations
@@ -16,12 +15,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trendlab.llm.hashing import hash_spans, mix, slices, text_bytes
+from trendlab.llm.hashing import WHITE_SPACE, hash_spans, slices, text_bytes
 from trendlab.storage import new_run_dir, write_parquet
 
-# One line in so many may end a chunk; it does if the line before may not.
-LINES_PER_CUT = 2
-
 
 def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every line with its line break, and each text's first line (with a closing entry)."""
@@ -31,80 +27,74 @@ def _lines(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, ends, np.searchsorted(starts, offsets)
 
 
-def chunk_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start byte, end byte and number of lines of every chunk, and the text it belongs to."""
+def pair_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every two successive lines, and the text they belong to.
+
+    Blank lines do not count as lines; those between the two belong to the pair.
+    """
     starts, ends, first = _lines(data, offsets)
-    # The last line of a text may lack its line break: leave the break out of the hash.
-    bare = ends - (data[ends - 1] == 10) if len(ends) else ends
-    hashes = hash_spans(data, starts, bare)
-    before = np.concatenate([[0], hashes[:-1]]).astype(np.uint64)[: len(hashes)]
-    opens = np.zeros(len(starts) + 1, dtype=bool)
-    opens[first] = True
-    may = mix(hashes * np.uint64(3) + before) % np.uint64(LINES_PER_CUT) == 0
-    # The hash never reaches over a text's start, and no line stands alone: not the first, not the last.
-    may &= ~opens[:-1]
-    cut = may & ~np.concatenate([[False], may[:-1]])[: len(may)]
-    cut[:-1] &= ~opens[2:]
-    begin = np.flatnonzero(opens[:-1] | np.concatenate([[False], cut[:-1]])[: len(cut)])
-    end = np.append(begin[1:], len(starts))[: len(begin)]
-    owner = np.searchsorted(first[1:], begin, side="right")
-    return starts[begin], ends[end - 1], end - begin, owner
-
-
-def _chunk_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Number and hash of every chunk of two or more lines."""
+    ink = np.concatenate([[0], np.cumsum(~WHITE_SPACE[data])])
+    filled = np.flatnonzero(ink[ends] > ink[starts])
+    owner = np.searchsorted(first[1:], filled, side="right")
+    pair = np.flatnonzero(owner[1:] == owner[:-1])
+    return starts[filled[pair]], ends[filled[pair + 1]], owner[pair]
+
+
+def _pair_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number and hash of every pair of lines."""
     for batch in batches:
         for part in slices(batch):
             data, offsets = text_bytes(part["text"])
-            starts, ends, lines, owner = chunk_spans(data, offsets)
+            starts, ends, owner = pair_spans(data, offsets)
             number = np.arange(len(owner)) - np.searchsorted(owner, owner)
-            many = lines > 1
-            # The closing line break is no part of a chunk's content.
+            # The last line of a text may lack its line break: leave the closing break out of the hash.
             bare = ends - (data[ends - 1] == 10) if len(ends) else ends
-            hashes = hash_spans(data, starts[many], bare[many]).view(np.int64)
-            keys = part["key"].take(pa.array(owner[many]))
-            yield pa.RecordBatch.from_arrays([keys, pa.array(number[many], pa.int32()), pa.array(hashes)], ["key", "n", "h"])
+            hashes = hash_spans(data, starts, bare).view(np.int64)
+            keys = part["key"].take(pa.array(owner))
+            yield pa.RecordBatch.from_arrays([keys, pa.array(number, pa.int32()), pa.array(hashes)], ["key", "n", "h"])
 
 
-def _chunk_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes of the chunks that ``hits`` names by number."""
+def _pair_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The bytes of the pairs that ``hits`` names by number."""
     for batch in batches:
         for part in slices(batch):
             data, offsets = text_bytes(part["text"])
-            starts, ends, _, owner = chunk_spans(data, offsets)
+            starts, ends, owner = pair_spans(data, offsets)
             hits = part["hits"].flatten()
             text = np.repeat(np.arange(len(part)), part["hits"].value_lengths().to_numpy())
-            chunk = np.searchsorted(owner, text) + hits.field("n").to_numpy()
-            found = [data[s:e].tobytes().removesuffix(b"\n") for s, e in zip(starts[chunk], ends[chunk], strict=True)]
+            pair = np.searchsorted(owner, text) + hits.field("n").to_numpy()
+            found = [data[s:e].tobytes().removesuffix(b"\n") for s, e in zip(starts[pair], ends[pair], strict=True)]
             columns = [part["key"].take(pa.array(text)), *hits.flatten(), pa.array(found, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["key", "n", "h", "is_first", "bytes"])
 
 
 def _without(column: pa.Array, removed: pa.Array) -> pa.Array:
-    """Each text without the chunks whose numbers are given; a text that loses none stays as it is."""
+    """Each text without the pairs whose numbers are given; a text that loses none stays as it is."""
     data, offsets = text_bytes(column)
-    starts, ends, _, owner = chunk_spans(data, offsets)
-    first = np.searchsorted(owner, np.arange(len(column) + 1))
+    starts, ends, owner = pair_spans(data, offsets)
+    first = np.searchsorted(owner, np.arange(len(column)))
     found = []
     for i, numbers in enumerate(removed.to_pylist()):
         if not numbers:
             found.append(column[i].as_py())
             continue
-        drop = set(numbers)
-        kept = [data[starts[c] : ends[c]] for c in range(first[i], first[i + 1]) if c - first[i] not in drop]
-        found.append(b"".join(x.tobytes() for x in kept).decode("utf-8", "replace"))
+        kept = np.ones(offsets[i + 1] - offsets[i], dtype=bool)
+        for pair in first[i] + np.array(numbers):
+            kept[starts[pair] - offsets[i] : ends[pair] - offsets[i]] = False
+        found.append(data[offsets[i] : offsets[i + 1]][kept].tobytes().decode("utf-8", "replace"))
     return pa.array(found, pa.string())
 
 
 def remove_repeated_lines(
     docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", removed: str = "removed_chunks"
 ) -> DataFrame:
-    """Remove every repeated multi-line chunk except its first occurrence.
+    """Remove every passage of two or more lines that also stands earlier.
 
-    Returns the input's rows and columns with the shortened ``text``, and
-    ``removed``, the number of chunks taken out (a column of that name in the
-    input is replaced). First means the smallest id (null before all), then
-    the place in the text. A null text stays null, a text that was all
+    Earlier means in a document of smaller id (null before all), or further up
+    in the same one; passages are judged on the input. Blank lines do not count
+    as lines. Returns the input's rows and columns with the shortened ``text``,
+    and ``removed``, the number of passages taken out (a column of that name in
+    the input is replaced). A null text stays null, a text that was all
     repeated becomes empty. Rows equal in id and text count as one document
     and are all shortened alike.
     """
@@ -113,17 +103,17 @@ def remove_repeated_lines(
     key = F.struct(F.col(doc_id).alias("id"), F.xxhash64(text).alias("version")).alias("key")
     kind = f"struct<id:{docs.schema[doc_id].dataType.simpleString()},version:bigint>"
     texts = docs.select(key, F.col(text).alias("text"))
-    chunks = write_parquet(texts.mapInArrow(_chunk_rows, f"key {kind}, n int, h bigint").distinct(), f"{run}/chunks")
+    pairs = write_parquet(texts.mapInArrow(_pair_rows, f"key {kind}, n int, h bigint").distinct(), f"{run}/pairs")
     firsts = (
-        chunks.groupBy("h")
+        pairs.groupBy("h")
         .agg(F.count(F.lit(1)).alias("times"), F.min(F.struct("key", "n")).alias("first"))
         .where("times > 1")
         .select("h", "first")
     )
     hit = F.struct("n", "h", (F.struct("key", "n") == F.col("first")).alias("is_first"))
-    repeated = chunks.join(firsts, "h").groupBy("key").agg(F.collect_list(hit).alias("hits"))
+    repeated = pairs.join(firsts, "h").groupBy("key").agg(F.collect_list(hit).alias("hits"))
     found = write_parquet(
-        texts.join(repeated, "key").mapInArrow(_chunk_bytes, f"key {kind}, n int, h bigint, is_first boolean, bytes binary"),
+        texts.join(repeated, "key").mapInArrow(_pair_bytes, f"key {kind}, n int, h bigint, is_first boolean, bytes binary"),
         f"{run}/bytes",
     )
     originals = found.where("is_first").select("h", F.col("bytes").alias("original")).dropDuplicates(["h"])
@@ -137,7 +127,10 @@ def remove_repeated_lines(
     rows = docs.select(key, F.col(text).alias("text"), F.struct(*[c for c in columns if c != text]).alias("row"))
     # Marked so that a filter on the result does not make Spark cut every text a second time.
     shortened = F.arrow_udf(_without, "string").asNondeterministic()("text", "removed")
+    # A pair that touches one before it continues the same passage.
+    touching = F.flatten(F.array(F.transform("removed", lambda n: n + 1), F.transform("removed", lambda n: n + 2)))
+    passages = F.size(F.array_except("removed", touching))
     return rows.join(confirmed, "key", "left").select(
         *[shortened.alias(c) if c == text else F.col("row")[c].alias(c) for c in columns],
-        F.greatest(F.size("removed"), F.lit(0)).alias(removed),
+        F.greatest(passages, F.lit(0)).alias(removed),
     )
