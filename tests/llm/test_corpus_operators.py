@@ -72,6 +72,15 @@ def test_neighbours_match_brute_force(spark):
         assert [found[q, k + 1][1] for k in range(5)] == pytest.approx(scores[order])
 
 
+def test_repeated_rows_push_out_no_neighbours(spark):
+    vectors = np.random.default_rng(5).standard_normal((300, 8))
+    rows = [(i, (v * scale).tolist()) for i, v in enumerate(vectors) for scale in (1, 1, 2, 4)]
+    got = neighbours.nearest_neighbours(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = {(q, n): i for q in range(0, 300, 50) for n, i in enumerate(np.argsort(-(unit @ unit[q]))[1:6], 1)}
+    assert {(r.query_id, r.rank): r.vec_id for r in got} == expected
+
+
 def test_personal_data_spans(spark):
     # Addresses, numbers and credentials are made up.
     text = "é mail jo.x@a.example.com, ip 10.0.0.256 or 10.0.0.1; card 4111 1111 1111 1111 call +1 (437) 555-5424."

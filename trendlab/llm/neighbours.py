@@ -75,17 +75,20 @@ def _keys(batches: Iterator[pa.RecordBatch], orders: int, seed: int) -> Iterator
 
 
 def _best(queries: np.ndarray, query_ids: np.ndarray, rows: np.ndarray, ids: np.ndarray, k: int, least: np.ndarray) -> Iterator[tuple]:
-    """The ``k`` nearest rows of each query with a score of at least ``least``, equal scores by smaller id."""
+    """The ``k`` nearest ids of each query with a score of at least ``least``, equal scores by smaller id."""
+    by_id = np.argsort(ids, kind="stable")
+    opens = np.flatnonzero(np.append(True, np.diff(ids[by_id]) != 0)) if len(ids) else by_id
     for at in range(0, len(queries), 256):
         scores = queries[at : at + 256] @ rows.T
         scores[query_ids[at : at + 256, None] == ids[None, :]] = -np.inf
-        cut = -np.partition(-scores, k - 1, axis=1)[:, k - 1] if scores.shape[1] > k else np.full(len(scores), -np.inf)
+        # An id with several vectors counts once, by the nearest.
+        each = scores if len(opens) == len(ids) else np.maximum.reduceat(scores[:, by_id], opens, axis=1)
+        cut = -np.partition(-each, k - 1, axis=1)[:, k - 1] if each.shape[1] > k else np.full(len(scores), -np.inf)
         cut = np.maximum(np.maximum(cut, least[at : at + 256]) - SLACK, -2)
         for i, found in enumerate(scores >= cut[:, None]):
             near = np.flatnonzero(found)
             exact = (rows[near] * queries[at + i]).sum(axis=1)
             first = np.lexsort((ids[near], -exact))
-            # Rows that share an id count once.
             _, once = np.unique(ids[near][first], return_index=True)
             first = first[np.sort(once)[:k]]
             yield from zip([query_ids[at + i]] * len(first), ids[near][first], exact[first], strict=True)
@@ -147,8 +150,8 @@ def nearest_neighbours(
     scores are ranked by smaller id, and a query has fewer rows if there are
     fewer candidates. Vectors that are null, empty, zero or hold a null or
     non-finite component take no part, nor do rows without id and vectors of
-    another length than the most frequent one. Rows with equal ids count once
-    among the neighbours, and are no neighbours of their own id.
+    another length than the most frequent one. Rows with equal ids count once,
+    by their nearest vectors, and are no neighbours of their own id.
     """
     spark, run = vectors.sparkSession, new_run_dir(vectors.sparkSession, "neighbours")
     rows = vectors.select(F.col(vec_id).cast("long").alias("vec_id"), F.col(vector).alias("vector"))
@@ -156,18 +159,20 @@ def nearest_neighbours(
     size = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
     if size is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    rows = rows.where(F.size("vector") == size["size"])
+    rows = rows.where(F.size("vector") == size["size"]).distinct()
     kind = rows.schema["vector"].dataType.simpleString()
     laid = rows.mapInArrow(partial(_keys, orders=orders, seed=seed), f"order int, key long, vec_id long, vector {kind}")
     laid = write_parquet(laid, f"{run}/orders")
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     first = laid.repartitionByRange("order", "key").sortWithinPartitions("order", "key")
-    first = write_parquet(first.mapInArrow(partial(_search_windows, k=k, every=query_every, window=window), FOUND).distinct(), f"{run}/first")
+    first = first.mapInArrow(partial(_search_windows, k=k, every=query_every, window=window), FOUND)
+    nearest = lambda found: found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    first = write_parquet(nearest(first), f"{run}/first")
     # The k-th score so far; a query with fewer candidates yet takes any.
     ranked = first.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") == k)
     least = ranked.select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
     line = laid.where("order = 0")
-    queries = line.where(F.col("vec_id") % query_every == 0).join(least, "vec_id", "left").dropDuplicates(["vec_id"])
+    queries = line.where(F.col("vec_id") % query_every == 0).join(least, "vec_id", "left")
     blocks, chunks = -(-line.count() // block_rows), max(1, -(-queries.count() // block_rows))
     # Block borders among the keys: a sketch is enough, as they only set the blocks' sizes.
     borders = line.approxQuantile("key", [i / blocks for i in range(1, blocks)], 0.1 / blocks) if blocks > 1 else []
@@ -180,8 +185,7 @@ def nearest_neighbours(
     held = line.select(block.alias("block"), spread(chunks).alias("chunk"), "vec_id", "vector", F.lit(None).cast("double").alias("least"))
     further = asked.union(held).groupBy("block", "chunk").applyInArrow(lambda block: _search_block(block, k), FOUND)
     return (
-        first.union(further)
-        .dropDuplicates(["query_id", "vec_id"])
+        nearest(first.union(further))
         .withColumn("rank", F.row_number().over(by_score))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")
