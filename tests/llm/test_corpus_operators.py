@@ -81,6 +81,14 @@ def test_repeated_rows_push_out_no_neighbours(spark):
     assert {(r.query_id, r.rank): r.vec_id for r in got} == expected
 
 
+def test_blocks_stay_small_if_many_vectors_are_equal(spark):
+    line = spark.range(6000).selectExpr("id as vec_id", "if(id % 3 = 0, 3000L, id) as key", "array(double(if(id % 3 = 0, 1, id))) as vector")
+    cut, blocks = neighbours.cut_blocks(line, 200)
+    sizes = {r.block: r["count"] for r in cut.groupBy("block").count().collect()}
+    assert sum(sizes.values()) == 6000 and set(sizes) <= set(range(blocks))
+    assert max(sizes.values()) <= 400 and blocks <= 60
+
+
 def test_personal_data_spans(spark):
     # Addresses, numbers and credentials are made up.
     text = "é mail jo.x@a.example.com, ip 10.0.0.256 or 10.0.0.1; card 4111 1111 1111 1111 call +1 (437) 555-5424."

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -134,6 +135,25 @@ def _search_block(block: pa.Table, k: int) -> pa.Table:
     return pa.Table.from_batches([_found(list(_best(queries[open_], ids[asks][open_], rows, ids[~asks], k, least[asks][open_])))])
 
 
+def cut_blocks(line: DataFrame, block_rows: int) -> tuple[DataFrame, int]:
+    """Number blocks of about ``block_rows`` rows with near keys in a column ``block``, and return how many there are.
+
+    Rows that no border between keys can part, such as equal vectors, are dealt out by hash.
+    """
+    wanted = -(-line.count() // block_rows)
+    # Block borders among the keys: a sketch is enough, as they only set the blocks' sizes.
+    borders = line.approxQuantile("key", [i / wanted for i in range(1, wanted)], 0.1 / wanted) if wanted > 1 else []
+    borders = sorted({int(b) for b in borders})
+    span = F.size(F.filter(F.array(*map(F.lit, borders)), lambda b: b <= F.col("key"))) if borders else F.lit(0)
+    line = line.withColumn("block", span)
+    counts = {r["block"]: r["count"] for r in line.groupBy("block").count().collect()}
+    # A block may be half as large again before it is dealt out: borders are not exact.
+    parts = [-(-counts[b] // block_rows) if counts.get(b, 0) > 1.5 * block_rows else 1 for b in range(len(borders) + 1)]
+    starts = [end - n for end, n in zip(accumulate(parts), parts, strict=True)]
+    of_block = lambda values: F.element_at(F.array(*map(F.lit, values)), F.col("block") + 1)
+    return line.withColumn("block", of_block(starts) + F.pmod(F.hash("vec_id", "vector"), of_block(parts))), sum(parts)
+
+
 def usable(vector: Column) -> Column:
     """Whether a vector has a direction: not null or empty, all components finite, not all zero."""
     finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -164,7 +184,7 @@ def nearest_neighbours(
     laid = rows.mapInArrow(partial(_keys, orders=orders, seed=seed), f"order int, key long, vec_id long, vector {kind}")
     laid = write_parquet(laid, f"{run}/orders")
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    first = laid.repartitionByRange("order", "key").sortWithinPartitions("order", "key")
+    first = laid.repartitionByRange("order", "key", "vec_id").sortWithinPartitions("order", "key", "vec_id")
     first = first.mapInArrow(partial(_search_windows, k=k, every=query_every, window=window), FOUND)
     nearest = lambda found: found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     first = write_parquet(nearest(first), f"{run}/first")
@@ -173,16 +193,13 @@ def nearest_neighbours(
     least = ranked.select(F.col("query_id").alias("vec_id"), F.col("score").alias("least"))
     line = laid.where("order = 0")
     queries = line.where(F.col("vec_id") % query_every == 0).join(least, "vec_id", "left")
-    blocks, chunks = -(-line.count() // block_rows), max(1, -(-queries.count() // block_rows))
-    # Block borders among the keys: a sketch is enough, as they only set the blocks' sizes.
-    borders = line.approxQuantile("key", [i / blocks for i in range(1, blocks)], 0.1 / blocks) if blocks > 1 else []
-    block = F.size(F.filter(F.array(*map(F.lit, map(int, borders))), lambda b: b <= F.col("key"))) if borders else F.lit(0)
+    (held, blocks), chunks = cut_blocks(line, block_rows), max(1, -(-queries.count() // block_rows))
     spread = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     asked = queries.select(
         spread(blocks).alias("block"), F.pmod(F.hash("vec_id"), F.lit(chunks)).alias("chunk"), "vec_id", "vector",
         F.coalesce("least", F.lit(-1.0)).alias("least"),
     )
-    held = line.select(block.alias("block"), spread(chunks).alias("chunk"), "vec_id", "vector", F.lit(None).cast("double").alias("least"))
+    held = held.select("block", spread(chunks).alias("chunk"), "vec_id", "vector", F.lit(None).cast("double").alias("least"))
     further = asked.union(held).groupBy("block", "chunk").applyInArrow(lambda block: _search_block(block, k), FOUND)
     return (
         nearest(first.union(further))
