@@ -41,6 +41,23 @@ def test_edited_benchmark_items_are_found(spark):
     assert not any(r.m for r in got if r.item < 0)
 
 
+def test_short_benchmark_items_are_always_found(spark):
+    pick = random.Random(6)
+    words = ["".join(pick.choices("abcdefg", k=6)) for _ in range(2000)]
+    items = [(n, pick.sample(words, n)) for n in range(1, 24)]
+    rows = []
+    for n, item in items * 20:
+        passage = list(item)
+        for _ in range(n // 5):
+            at = pick.randrange(len(passage))
+            passage[at : at + pick.randint(0, 1)] = pick.choice([[], ["new"]])
+        rows.append((n, " ".join([*pick.choices(words, k=30), *passage, *pick.choices(words, k=30)])))
+    index = decontamination.index_items(spark.createDataFrame([(n, " ".join(item)) for n, item in items], "item_id long, text string"))
+    docs = spark.createDataFrame(rows, "item long, text string")
+    got = docs.select("item", decontamination.benchmark_matches("text", index).alias("m")).collect()
+    assert [r.item for r in got if all(m.item_id != r.item for m in r.m)] == []
+
+
 def test_mixing_reaches_the_target_shares(spark):
     rows = [(i, "word " * 5, "big" if i % 10 else "small", "r", i) for i in range(20_000)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string, row string, copy long")

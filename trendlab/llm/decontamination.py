@@ -8,10 +8,15 @@ Two walks with the same random bits agree at most positions if the words are
 nearly the same, so a few sampled positions serve as a key. This is repeated
 with other random bits and samples until similar passages meet with the wanted
 recall; whatever meets is then compared by exact edit distance over the words.
+
+Short items have too few places for such walks. They are cut into one part more
+than they may have edits, so that one part at least stands unchanged in any
+similar passage, and are found by the words of that part without exception.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from math import ceil, log
 
@@ -26,17 +31,20 @@ MATCHES = "array<struct<item_id:bigint,start_word:int,edits:int>>"
 MATCH = pa.struct([("item_id", pa.int64()), ("start_word", pa.int32()), ("edits", pa.int32())])
 # Steps of a walk, and how many of them are sampled, one from each equal part.
 STEPS, SAMPLED = 12, 4
+# Items with fewer words than two walks are searched by parts.
+SHORT = 2 * STEPS
 FILTER_BITS = 20
 
 
 @dataclass(frozen=True)
 class Benchmark:
-    """Items as word hashes, and per repetition the keys of their windows."""
+    """Items as word hashes, the keys of long items' windows per repetition, and of short items' parts per length."""
 
     ids: np.ndarray
     words: list[np.ndarray]
     allowed: np.ndarray
     tables: list[tuple]
+    parts: list[tuple]
 
 
 def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -81,6 +89,44 @@ def _walk(words: np.ndarray, at: np.ndarray, repetition: int, filters: list[np.n
     return stages if filters is None else [key, starts]
 
 
+def _run_keys(words: np.ndarray, width: int) -> np.ndarray:
+    """Key of every ``width`` successive words."""
+    count = max(len(words) - width + 1, 0)
+    keys = np.zeros(count, dtype=np.uint64)
+    for i in range(width):
+        keys = mix(keys * np.uint64(3) + words[i : i + count])
+    return keys
+
+
+def _part_tables(words: np.ndarray, first: np.ndarray, lengths: np.ndarray, allowed: np.ndarray) -> list[tuple]:
+    """For each length of part: which keys may occur, the sorted keys, and the item and offset of each."""
+    by_width: dict[int, list[tuple[int, int]]] = {}
+    for item in np.flatnonzero(lengths < SHORT).tolist():
+        cuts = np.linspace(0, lengths[item], min(allowed[item] + 1, lengths[item]) + 1).astype(int).tolist()
+        for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
+            by_width.setdefault(end - begin, []).append((item, begin))
+    tables = []
+    for width, found in sorted(by_width.items()):
+        number, offset = np.array(found).T
+        keys = _run_keys(words, width)[first[number] + offset]
+        seen = np.zeros(1 << FILTER_BITS, dtype=bool)
+        seen[_slot(keys)] = True
+        order = np.argsort(keys, kind="stable")
+        tables.append((width, np.packbits(seen), keys[order], number[order], offset[order]))
+    return tables
+
+
+def _meetings(words: np.ndarray, benchmark: Benchmark) -> Iterator[tuple]:
+    """Keys, items and offsets of a table, with the keys of the texts that may occur in it and their places."""
+    for width, seen, keys, number, offset in benchmark.parts:
+        key = _run_keys(words, width)
+        starts = np.flatnonzero(np.unpackbits(seen).view(bool)[_slot(key)])
+        yield keys, number, offset, key[starts], starts
+    for repetition, (filters, keys, number, offset) in enumerate(benchmark.tables):
+        seen = [np.unpackbits(f).view(bool) for f in filters]
+        yield keys, number, offset, *_walk(words, np.flatnonzero(words), repetition, seen)
+
+
 def repetitions(recall: float, similarity: float, windows: int = 3) -> int:
     """Repetitions after which an item with that share of its words intact is met with probability ``recall``.
 
@@ -99,7 +145,8 @@ def index_items(
 
     Each block is sent to all tasks, so its size is bounded whatever the number
     of items; every text is compared with every block. Items without id, text
-    or at least four words are passed over.
+    or words are passed over. ``recall`` holds for items of ``SHORT`` words or
+    more; shorter ones are always found.
     """
     rows = items.select(F.col(item_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
     blocks = max(1, -(-rows.count() // items_at_once))
@@ -110,16 +157,16 @@ def index_items(
             continue
         words, first = _word_hashes(part["text"].combine_chunks())
         own = [words[a : b - 1] for a, b in zip(first[:-1], first[1:], strict=True)]
-        usable = [i for i, w in enumerate(own) if len(w) >= SAMPLED]
+        usable = [i for i, w in enumerate(own) if len(w)]
         if not usable:
             continue
-        # Windows over the whole item, one every half walk; a short item has one.
-        offsets = [range(0, max(1, len(own[i]) - STEPS + 1), STEPS // 2) for i in usable]
-        number = np.repeat(np.arange(len(usable)), [len(o) for o in offsets])
-        offset = np.concatenate([np.array(o) for o in offsets])
-        at = first[np.array(usable)][number] + offset
-        tables = []
-        for repetition in range(repetitions(recall, similarity)):
+        begins, lengths = first[np.array(usable)], np.array([len(own[i]) for i in usable])
+        allowed = (lengths * (1 - similarity) + 1e-9).astype(int)
+        # Windows over the whole of each long item, one every half walk.
+        windows = [(n, o) for n in np.flatnonzero(lengths >= SHORT) for o in range(0, lengths[n] - STEPS + 1, STEPS // 2)]
+        number, offset = np.array(windows, dtype=np.int64).reshape(-1, 2).T
+        at, tables = begins[number] + offset, []
+        for repetition in range(repetitions(recall, similarity) if windows else 0):
             stages, filters = _walk(words, at, repetition, None), []
             for keys in stages:
                 seen = np.zeros(1 << FILTER_BITS, dtype=bool)
@@ -128,8 +175,7 @@ def index_items(
             order = np.argsort(stages[-1], kind="stable")
             tables.append((filters, stages[-1][order], number[order], offset[order]))
         ids = part["id"].to_numpy()[usable]
-        lengths = np.array([len(own[i]) for i in usable])
-        found.append(Benchmark(ids, [own[i] for i in usable], (lengths * (1 - similarity) + 1e-9).astype(int), tables))
+        found.append(Benchmark(ids, [own[i] for i in usable], allowed, tables, _part_tables(words, begins, lengths, allowed)))
     return found
 
 
@@ -150,9 +196,7 @@ def _matches(column: pa.Array, benchmarks: list[Benchmark]) -> pa.Array:
         best: list[dict[int, tuple[int, int]]] = [{} for _ in range(len(part))]
         for benchmark in benchmarks:
             tried = set()
-            for repetition, (filters, keys, number, offset) in enumerate(benchmark.tables):
-                seen = [np.unpackbits(f).view(bool) for f in filters]
-                key, starts = _walk(words, np.flatnonzero(words), repetition, seen)
+            for keys, number, offset, key, starts in _meetings(words, benchmark):
                 low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, side="right")
                 for i in np.flatnonzero(high > low):
                     text = int(np.searchsorted(first, starts[i], side="right")) - 1
