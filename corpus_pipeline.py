@@ -16,7 +16,10 @@ from trendlab.storage import new_run_dir, write_parquet
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a language (null, empty or without a letter), and fill in missing labels."""
+    """Drop texts without a language (null, empty or without a letter), and fill in missing labels.
+
+    A given label always wins over the predicted language, even where they differ.
+    """
     model = language.fit(docs.where(~language.held_out()))
     found = docs.withColumn("_predicted", language.language_of("text", model)["lang"])
     found = found.where(F.col("_predicted") != language.UNDETERMINED)
