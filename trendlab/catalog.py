@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from trendlab.plans import breakdowns, config, daily, export, ingest, monthly, profile, regression, relations, users
+from trendlab.plans import (
+    breakdowns, completeness, config, csv_exports, daily, evidence, export, ingest, monthly, profile, regression, relations, replay, users,
+)
 from trendlab.streaming import keyed as keyed_streams
 from trendlab.streaming import monthly as monthly_streams
 
-_MODULES = (monthly, breakdowns, relations, ingest, daily, profile, config, users, regression, export, monthly_streams, keyed_streams)
+_MODULES = (
+    monthly, breakdowns, relations, evidence, completeness, ingest, csv_exports, daily, profile, config, users, replay, regression, export,
+    monthly_streams, keyed_streams,
+)
 
 JOB_NAMES = (
     "monthly_volume_vs_crash_count", "monthly_volume_vs_severity", "monthly_volume_vs_daily_totals",
@@ -34,7 +39,10 @@ JOB_NAMES = (
     "monthly_comparison_stream", "config_changelog_stream_apply", "user_updates_stream_invalidate",
     "daily_counts_stream_merge", "crash_reports_incremental_ingest",
     "monthly_lagged_correlation", "county_alcohol_share_trend", "monthly_year_over_year_change",
-    "weekday_volume_vs_alcohol_crashes",
+    "weekday_volume_vs_alcohol_crashes", "csv_monthly_volume_vs_crash_count", "csv_schema_report",
+    "user_requests_replay", "county_month_panel_regression", "monthly_regression_confidence",
+    "county_sales_spike_crashes", "monthly_comparison_revisions", "crash_totals_reconciliation",
+    "county_number_repair", "distinct_counts_by_period", "config_store_version_diff",
 )
 
 
@@ -48,8 +56,9 @@ def _find(name: str):
 
 JOBS = {name: _find(name) for name in JOB_NAMES}
 
-# Streaming jobs whose final table equals a batch job's result.
+# Jobs that reach another job's result in another way: from a stream or from CSV exports.
 SAME_RESULT_AS = {
+    "csv_monthly_volume_vs_crash_count": "monthly_volume_vs_crash_count",
     "sales_stream_monthly_totals": "monthly_sales_totals",
     "monthly_comparison_stream": "monthly_aligned_comparison",
     "config_changelog_stream_apply": "config_command_log_apply",

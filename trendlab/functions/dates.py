@@ -103,3 +103,11 @@ def timestamp_literal(value) -> Column:
 def month_bounds(first_year: int, last_year: int) -> tuple[str, str]:
     """Inclusive ``yyyyMM`` bounds of a span of whole years."""
     return f"{first_year:04d}01", f"{last_year:04d}12"
+
+
+def wall_clock_micros(timestamp) -> Column:
+    """Microseconds of a zone-free timestamp since 1970-01-01 00:00, whatever the session time zone."""
+    t = _col(timestamp)
+    days = F.unix_date(t.cast("date")).cast("bigint")
+    minutes = days * 1440 + F.hour(t) * 60 + F.minute(t)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("bigint")

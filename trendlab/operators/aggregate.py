@@ -53,3 +53,18 @@ def latest_per_key(
     winner = F.max(F.struct(*[F.col(c) for c in order], *[F.col(v) for v in values if v not in order]))
     out = df.groupBy(*keys).agg(winner.alias("_w"))
     return out.select(*keys, *[F.col(f"_w.{v}").alias(v) for v in values])
+
+
+# Registers per sketch as a power of two: a standard error of 0.8 % at no more than 16 KB.
+SKETCH_SIZE = 14
+
+
+def distinct_sketches(df: DataFrame, keys: Sequence[str], id_col: str, *, name: str) -> DataFrame:
+    """A HyperLogLog sketch of the non-null ids per group, to be stored and united with others later."""
+    return df.groupBy(*keys).agg(F.hll_sketch_agg(id_col, SKETCH_SIZE).alias(name))
+
+
+def united_counts(sketches: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Estimated distinct ids per group over all its sketches; 0 for a column without any."""
+    united = sketches.groupBy(*keys).agg(*[F.hll_union_agg(c).alias(c) for c in columns])
+    return united.select(*keys, *[F.coalesce(F.hll_sketch_estimate(c), F.lit(0)).alias(c) for c in columns])

@@ -152,3 +152,17 @@ def invalidate_keys(snapshot: DataFrame, snapshot_key: str, keys: DataFrame, key
     """Snapshot rows whose key is not among ``keys`` (anti join on distinct keys)."""
     drop = keys.select(F.col(key).alias(snapshot_key)).where(F.col(snapshot_key).isNotNull()).distinct()
     return snapshot.join(drop, on=snapshot_key, how="left_anti")
+
+
+def version_diff(old: DataFrame, new: DataFrame, key: str, value: str) -> DataFrame:
+    """Keys in which two versions of a keyed table differ: ``change`` (added, removed or changed) and both values.
+
+    Text is compared exactly. Removing the removed keys from ``old`` and
+    storing ``new_value`` for the others gives ``new``.
+    """
+    side = lambda df, name: df.select(key, F.struct(F.col(value).alias("value")).alias(name))
+    both = side(old, "_old").join(side(new, "_new"), key, "full_outer")
+    change = F.when(F.col("_old").isNull(), "added").when(F.col("_new").isNull(), "removed").when(~F.col("_old").eqNullSafe(F.col("_new")), "changed")
+    return both.select(
+        key, change.alias("change"), F.col("_old.value").alias("old_value"), F.col("_new.value").alias("new_value")
+    ).where("change is not null")

@@ -17,10 +17,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trendlab.functions.hashing import split_label
+from trendlab.storage import shared_dir
 
 
 class TooLittleData(ValueError):
@@ -177,3 +178,71 @@ def grouped_lines(df: DataFrame, group: Sequence[str], x: str, y: str, min_rows:
         F.when(~constant_x, F.col("intercept")).alias("intercept"),
         F.when(~constant_x & (F.col("_var_y") != 0), F.col("_r2")).alias("r2"),
     )
+
+
+def two_way_regression(df: DataFrame, effects: Sequence[str], x: str, y: str) -> DataFrame:
+    """Least squares of ``y`` on ``x`` with one effect per value of each of two columns.
+
+    ``df`` holds exactly one row for every pair of their values. Subtracting
+    both means and adding the overall one then leaves what the effects do not
+    explain, so no column per effect is needed. Returns one row: ``slope``, its
+    classical ``std_error``, ``r2_within`` (the share of what the effects leave
+    of ``y`` that ``x`` explains, null if they leave nothing) and
+    ``<effect>_count``. Fails if either column has a single value or the
+    effects explain ``x`` entirely.
+    """
+    first, second = effects
+    # The overall mean is the same for all rows, so the variances leave it out.
+    left = lambda c: F.col(c) - F.avg(c).over(Window.partitionBy(first)) - F.avg(c).over(Window.partitionBy(second))
+    rest = df.select(first, second, x, left(x).alias("_dx"), left(y).alias("_dy"))
+    rows = F.count(F.lit(1))
+    sums = rest.agg(
+        (F.var_pop("_dx") * rows).alias("xx"), (F.covar_pop("_dx", "_dy") * rows).alias("xy"), (F.var_pop("_dy") * rows).alias("yy"),
+        F.sum(F.pow(x, F.lit(2))).alias("size"),
+        F.count_distinct(first).alias(f"{first}_count"), F.count_distinct(second).alias(f"{second}_count"),
+    )
+    n, m = F.col(f"{first}_count"), F.col(f"{second}_count")
+    slope = F.try_divide("xy", "xx")
+    unexplained = F.greatest(F.col("yy") - slope * F.col("xy"), F.lit(0.0))
+    freedom = (n - 1) * (m - 1) - 1
+    # Rounding leaves a trace of variation even where the effects explain everything.
+    problem = F.when((n < 2) | (m < 2), F.lit(f"need at least two values of '{first}' and of '{second}'")).when(
+        ~F.coalesce(F.col("xx") > F.col("size") * 1e-24, F.lit(False)), F.lit(f"'{x}' does not vary beyond the effects; the slope is undefined")
+    )
+    checked = F.when(problem.isNotNull(), F.raise_error(problem)).otherwise(slope)
+    return sums.select(
+        checked.alias("slope"),
+        F.sqrt(F.try_divide(unexplained, freedom * F.col("xx"))).alias("std_error"),
+        F.try_divide(slope * F.col("xy"), F.col("yy")).alias("r2_within"),
+        f"{first}_count", f"{second}_count",
+    )
+
+
+def bootstrap_slopes(df: DataFrame, order: str, x: str, y: str, *, draws: int = 1000, block: int = 3, seed: int = 42, coverage: float = 0.95) -> DataFrame:
+    """Slope of ``y`` on ``x`` over a short series, and the range in which the slopes of resampled series lie.
+
+    Each draw joins blocks of ``block`` successive rows into a series of the
+    same length, so that what neighbouring months share is kept; the last row
+    is followed by the first. Where a block starts comes from an md5 hash of
+    seed, draw and block number, so every run and partitioning gives the same
+    range. One row: ``slope``, ``lower``, ``upper``, and ``draws``, the number
+    of draws that have a slope. The series is numbered in one task: it has a
+    row per period, whatever the size of the tables behind it.
+    """
+    series = df.select(F.row_number().over(Window.orderBy(order)).alias("at"), F.col(x).alias("x"), F.col(y).cast("double").alias("y"))
+    shared_dir(df.sparkSession)
+    series = series.withColumn("at", F.col("at") - 1).checkpoint()
+    n, least, most, slope = series.agg(F.count(F.lit(1)), F.min("x"), F.max("x"), F.regr_slope("y", "x")).first()
+    if n < 2:
+        raise TooLittleData(f"need at least two rows to fit a line, got {n}")
+    if least == most:
+        raise TooLittleData(f"'{x}' is constant; the slope is undefined")
+    drawn = df.sparkSession.range(draws).select(F.col("id").alias("draw"), F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("i"))
+    number = F.floor(F.col("i") / block)
+    text = F.concat_ws(":", F.lit(str(seed)), F.col("draw").cast("string"), number.cast("string"))
+    start = F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
+    drawn = drawn.select("draw", ((start % n + F.col("i") % block) % n).cast("int").alias("at"))
+    slopes = drawn.join(series, "at").groupBy("draw").agg(F.when(F.min("x") < F.max("x"), F.regr_slope("y", "x")).alias("slope"))
+    tail = (1 - coverage) / 2
+    spread = slopes.agg(F.percentile("slope", F.array(F.lit(tail), F.lit(1 - tail))).alias("range"), F.count("slope").alias("draws"))
+    return spread.select(F.lit(slope).alias("slope"), F.col("range")[0].alias("lower"), F.col("range")[1].alias("upper"), "draws")

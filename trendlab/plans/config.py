@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from trendlab.functions.dates import timestamp_literal
 from trendlab.functions.text import python_strip
-from trendlab.operators.keyed import apply_changelog, as_of_lookup, keyed_delete, keyed_lookup, keyed_upsert
+from trendlab.operators.keyed import apply_changelog, as_of_lookup, keyed_delete, keyed_lookup, keyed_upsert, version_diff
 from trendlab.operators.quality import first_problem
 from trendlab.sources.tables import read_table
-from trendlab.storage import new_run_dir, write_parquet
+from trendlab.storage import VersionedTable, new_run_dir, write_parquet
 
 # Menu choices and the operation each one names.
 MENU_OPS = {"1": "set", "2": "get", "3": "delete", "4": "exit"}
@@ -161,3 +161,11 @@ def config_key_history(spark: SparkSession, source: str) -> DataFrame:
         F.max("seq").alias("last_seq"),
         F.max(F.struct("seq", "op")).getField("op").alias("last_op"),
     )
+
+
+def config_store_version_diff(spark: SparkSession, source: str, *, output: str | None = None) -> DataFrame:
+    """Keys that the command log added, removed or changed, from the stored versions before and after it."""
+    table = VersionedTable(spark, output or new_run_dir(spark, "config_store_version_diff"))
+    before = table.commit(store(spark, source))
+    after = table.commit(apply_changelog(before, effective(commands(spark, source)), KEY, VALUE))
+    return version_diff(before, after, KEY, VALUE)

@@ -52,10 +52,10 @@ def _frame(spark, source, table, cols, frame) -> DataFrame:
     return read_table(spark, source, table, cols) if frame is None else frame.select(*cols)
 
 
-def sales(spark: SparkSession, source, columns=("volume_sold_liters",), first_year=None, last_year=None, frame=None) -> DataFrame:
+def sales(spark: SparkSession, source, columns=("volume_sold_liters",), first_year=None, last_year=None, frame=None, every_copy=True) -> DataFrame:
     """All raw invoice lines, copies included, with a parsed ``day`` and ``monthOfYear``; undated lines dropped."""
     df = _frame(spark, source, "liquor_invoices", ["sale_date", *columns], frame)
-    return _dated(df, "sale_date", first_year, last_year, every_copy=True)
+    return _dated(df, "sale_date", first_year, last_year, every_copy)
 
 
 def distinct_sales(spark: SparkSession, source, first_year=None, last_year=None) -> DataFrame:

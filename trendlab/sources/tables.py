@@ -87,6 +87,10 @@ def read_table(
     return df
 
 
+# What the CSV parser puts for an empty field without quotes; a quoted one is empty text.
+NO_FIELD = "\x00no field"
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -109,9 +113,13 @@ def read_csv(
         spark.read.option("header", True)
         .option("escape", escape)
         .option("multiLine", multi_line)
+        .option("nullValue", NO_FIELD)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
     )
+    if multi_line:
+        # Without this, Spark takes the first line break of a file for its line separator.
+        reader = reader.option("lineSep", "\n")
     if infer and schema is None:
         return reader.option("inferSchema", True).csv(path)
     df = reader.option("inferSchema", False).csv(path)
@@ -130,18 +138,21 @@ class TableFolder(Mapping):
     """The input tables of a folder, each opened when a job asks for it; jobs take it in place of the folder.
 
     ``fmt`` is ``parquet`` or ``csv`` (headered exports named ``<table>.csv``).
-    ``replaced`` names other Parquet folders for single tables, such as the
+    Quoted CSV fields may hold line breaks, so each file is read by one task:
+    export large tables as many files, or set ``multi_line=False`` if no field
+    holds one. ``replaced`` names other Parquet folders for single tables, such as the
     typed tables that the ingest jobs write.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet", replaced: Mapping[str, str] | None = None):
+    def __init__(self, spark: SparkSession, folder: str, fmt: str = "parquet", replaced: Mapping[str, str] | None = None, multi_line: bool = True):
         self.spark, self.folder, self.fmt, self.replaced = spark, folder, fmt, dict(replaced or {})
+        self.multi_line = multi_line
 
     def __getitem__(self, table: str) -> DataFrame:
         if table in self.replaced:
             return self.spark.read.parquet(self.replaced[table])
         if self.fmt == "csv":
-            return read_csv(self.spark, table_path(self.folder, table, "csv"), SCHEMAS[table])
+            return read_csv(self.spark, table_path(self.folder, table, "csv"), SCHEMAS[table], multi_line=self.multi_line)
         return read_table(self.spark, self.folder, table)
 
     def __iter__(self):
