@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlab.llm import decontamination, language, lines, mixing, near_duplicates, neighbours, passages, personal_data, suffixes, warc
+from trendlab.llm import decontamination, language, lines, mixing, near_duplicates, neighbours, passages, personal_data, suffixes, toxicity, warc
 from trendlab.storage import new_run_dir
 
 
@@ -81,3 +81,12 @@ def documents_without_repeated_strings(spark: SparkSession, source: str) -> Data
     """How many bytes of each document lie in strings of 400 bytes that occur elsewhere, and a digest of the rest."""
     kept = suffixes.remove_repeated_strings(spark.read.parquet(f"{source}/documents.parquet"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
+    """How toxic every document is, learnt from four fifths of the labelled ones; a fifth is held out to measure accuracy."""
+    docs, labels = (spark.read.parquet(f"{source}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    model = toxicity.fit(docs, labels.where(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_of("text", model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
