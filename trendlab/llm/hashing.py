@@ -51,9 +51,12 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end byte of every white-space separated word, and each row's first word (with a closing entry)."""
-    inside = np.append(~WHITE_SPACE[data], False)
+def word_spans(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = WHITE_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end byte of every word, and each row's first word (with a closing entry).
+
+    ``between`` tells for each byte whether it separates words.
+    """
+    inside = np.append(~between[data], False)
     first = np.zeros(len(data) + 1, dtype=bool)
     first[offsets] = True
     before = np.concatenate([[False], inside[:-1]]) & ~first

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trendlab.llm import decontamination, language, lines, mixing, near_duplicates, neighbours, passages, personal_data, suffixes, toxicity, warc
+from trendlab.llm import decontamination, language, lines, mixing, near_duplicates, neighbours, passages, personal_data, ranked_search, suffixes, toxicity, warc
 from trendlab.storage import new_run_dir
 
 
@@ -90,3 +90,9 @@ def document_toxicity(spark: SparkSession, source: str) -> DataFrame:
     model = toxicity.fit(docs, labels.where(~held_out))
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_of("text", model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def documents_for_benchmark_items(spark: SparkSession, source: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best by their common terms."""
+    docs, items = (spark.read.parquet(f"{source}/{name}.parquet") for name in ("documents", "benchmark"))
+    return ranked_search.best_documents(docs, items)
