@@ -1,3 +1,4 @@
+import random
 import re
 
 import numpy as np
@@ -119,3 +120,16 @@ def test_empty_tables(spark):
         near_duplicates.near_duplicate_groups(docs), lines.remove_repeated_lines(docs),
     ):
         assert found.collect() == []
+
+
+def test_a_passage_that_very_many_documents_share(spark):
+    pick = random.Random(9)
+    words = lambda n: " ".join("".join(pick.choices("abcdefgh", k=7)) for _ in range(n))
+    shared = words(40)
+    rows = [(i, f"{words(15)}\n{shared}\n{words(15)}") for i in range(300)] + [(300, shared)] * 5
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = passages.remove_repeated_passages(docs).collect()
+    assert {(r.doc_id, r.n_words, r.n_removed) for r in got} == {(i, 70, 40 if i else 0) for i in range(300)} | {(300, 40, 40)}
+    got = suffixes.remove_repeated_strings(docs, length=100).collect()
+    # The line breaks around the passage repeat as well, where there are any.
+    assert {(r.doc_id, r.n_removed, r.n_spans) for r in got} == {(i, len(shared) + 2, 1) for i in range(300)} | {(300, len(shared), 1)}

@@ -2,11 +2,12 @@
 
 E-mail addresses, IP addresses, payment cards and international phone numbers
 follow fixed patterns. Other spans that look like a national phone number or a
-credential are candidates: simple labelers (shape, cue words, context) vote on
-each, expectation maximisation estimates from the votes alone how reliable each
-labeler is, and a naive Bayes classifier trained on the resulting
-probabilities decides. Everything is a Spark SQL expression; the model is
-learnt from the counts of vote patterns over all texts.
+credential are candidates: simple labelers (shape, a gazetteer of known
+beginnings, cue words, context) vote on each, expectation maximisation
+estimates from the votes alone how reliable each labeler is, and a naive Bayes
+classifier trained on the resulting probabilities decides. Everything is a
+Spark SQL expression; the model is learnt from the shares of vote patterns over
+all texts, so a span is judged alike in small and in large corpora.
 """
 
 from __future__ import annotations
@@ -31,8 +32,15 @@ CUES = (
     r"(?i)\b(phone|tel|telephone|mobile|call|fax|telefon|handy|anruf|téléphone|portable|teléfono|móvil|"
     r"password|passwd|pwd|passwort|contraseña|secret|token|api.?key|access.?key|credential)\b"
 )
-LABELERS = ("fixed_pattern", "shape", "cue", "assigned", "varied", "few")
+# How the credentials of well-known services begin.
+CREDENTIAL_BEGINNINGS = ("AKIA", "ASIA", "AIza", "ghp_", "gho_", "ghs_", "glpat-", "sk-", "sk_live_", "pk_live_", "xoxb-", "xoxp-", "eyJ")
+LABELERS = ("shape", "gazetteer", "cue", "assigned", "varied", "few")
 EM_STEPS = 30
+# Before any data is seen, a labeler votes for four in five true spans and for one in five others.
+PRIOR_HIT, PRIOR_FALSE = 0.8, 0.2
+# All candidates together weigh as much as EVIDENCE spans and what is assumed beforehand as much as ASSUMED,
+# whatever the size of the corpus, so that a span is judged alike in small and large ones.
+EVIDENCE, ASSUMED = 100.0, 40.0
 
 
 def _spans(text: Column, pattern: str, kind: str) -> Column:
@@ -80,18 +88,14 @@ def _further_spans(text: Column) -> Column:
     return F.when(text.rlike("[0-9]"), F.concat(*found)).otherwise(F.array())
 
 
-def _votes(span: Column, fixed: Column, count: Column) -> Column:
-    """One 0 or 1 per labeler."""
-    shape = (
-        F.when(span["kind"] == "secret", span["value"].rlike(r"^(AKIA|ASIA|gh[a-z]_|sk-|xox)|^[0-9a-f]{16,}$"))
-        .when(span["kind"] == "phone", F.length(_digits(span["value"])).between(9, 15))
-        .otherwise(True)
-    )
+def _votes(span: Column, count: Column) -> Column:
+    """One 0 or 1 per labeler; null where a labeler has nothing to say of such a span."""
+    secret = span["kind"] == "secret"
     votes = (
-        fixed,
-        shape,
+        F.when(secret, span["value"].rlike("^[0-9a-fA-F]{16,}$|[0-9].*[a-z].*[A-Z]|[A-Z].*[a-z].*[0-9]")).otherwise(F.length(_digits(span["value"])).between(9, 15)),
+        F.when(secret & reduce(lambda a, b: a | b, [span["value"].startswith(x) for x in CREDENTIAL_BEGINNINGS]), True),
         span["before"].rlike(CUES),
-        span["before"].rlike(r"""[:=]\s*["']?$"""),
+        F.when(secret, span["before"].rlike(r"""[:=]\s*["']?$""")),
         F.size(F.array_distinct(F.split(span["value"], ""))) >= 6,
         count <= 20,
     )
@@ -105,21 +109,23 @@ def _logit(p: Column) -> Column:
 def _labeler_model(patterns: DataFrame) -> DataFrame:
     """One row with the labelers' reliabilities, by expectation maximisation over the counted vote patterns.
 
-    There are at most 2 ** 6 patterns, gathered into one array; ``hit`` and
+    There are at most 3 ** 6 patterns, gathered into one array; ``hit`` and
     ``false`` are each labeler's chance of a vote on true and on other spans.
     """
     n = len(LABELERS)
     start = F.struct(
-        F.lit(0.5).alias("prior"), F.array(*[F.lit(0.8)] * n).alias("hit"), F.array(*[F.lit(0.2)] * n).alias("false")
+        F.lit(0.5).alias("prior"), F.array(*[F.lit(PRIOR_HIT)] * n).alias("hit"), F.array(*[F.lit(PRIOR_FALSE)] * n).alias("false")
     )
 
     def step(model: Column, _: Column) -> Column:
         weighed = F.transform("patterns", lambda p: F.struct(p["votes"].alias("votes"), p["n"].alias("n"), (p["n"] * _chance(p["votes"], model)).alias("true")))
-        total = lambda value: F.aggregate(weighed, F.lit(0.0), lambda s, p: s + value(p))
-        true, all_ = total(lambda p: p["true"]), total(lambda p: p["n"].cast("double"))
-        hit = [(total(lambda p, i=i: p["true"] * p["votes"][i]) + 1) / (true + 2) for i in range(n)]
-        false = [(total(lambda p, i=i: (p["n"] - p["true"]) * p["votes"][i]) + 1) / (all_ - true + 2) for i in range(n)]
-        return F.struct(((true + 1) / (all_ + 2)).alias("prior"), F.array(*hit).alias("hit"), F.array(*false).alias("false"))
+        total = lambda value: F.aggregate(weighed, F.lit(0.0), lambda s, p: s + F.coalesce(value(p), F.lit(0.0)))
+        voted = lambda p, i: F.when(p["votes"][i].isNotNull(), F.lit(1.0))
+        rate = lambda weight, i, assumed: (total(lambda p: weight(p) * p["votes"][i]) + ASSUMED * assumed) / (total(lambda p: weight(p) * voted(p, i)) + ASSUMED)
+        true, other = (lambda p: p["true"]), (lambda p: p["n"] - p["true"])
+        hit, false = [rate(true, i, PRIOR_HIT) for i in range(n)], [rate(other, i, PRIOR_FALSE) for i in range(n)]
+        prior = (total(true) + ASSUMED / 2) / (total(lambda p: p["n"]) + ASSUMED)
+        return F.struct(prior.alias("prior"), F.array(*hit).alias("hit"), F.array(*false).alias("false"))
 
     gathered = patterns.agg(F.sort_array(F.collect_list(F.struct("votes", "n"))).alias("patterns"))
     return gathered.select(F.aggregate(F.sequence(F.lit(1), F.lit(EM_STEPS)), start, step).alias("model"))
@@ -130,9 +136,9 @@ def _chance(votes: Column, model: Column) -> Column:
     odds = reduce(
         lambda a, b: a + b,
         [
-            F.when(votes[i] == 1, F.log(model["hit"][i] / model["false"][i])).otherwise(
-                F.log((F.lit(1.0) - model["hit"][i]) / (F.lit(1.0) - model["false"][i]))
-            )
+            F.when(votes[i] == 1, F.log(model["hit"][i] / model["false"][i]))
+            .when(votes[i] == 0, F.log((F.lit(1.0) - model["hit"][i]) / (F.lit(1.0) - model["false"][i])))
+            .otherwise(0.0)
             for i in range(len(LABELERS))
         ],
         _logit(model["prior"]),
@@ -143,12 +149,12 @@ def _chance(votes: Column, model: Column) -> Column:
 def _features(span: Column, votes: Column) -> Column:
     """What the final classifier sees of a span: its votes, kind, length and share of digits, as a bounded set of names."""
     share = F.floor(F.length(_digits(span["value"])) * 4 / F.length(span["value"]))
-    named = [F.concat(F.lit(f"{name}="), votes[i].cast("string")) for i, name in enumerate(LABELERS) if name != "fixed_pattern"]
-    return F.array(
+    named = [F.when(votes[i].isNotNull(), F.concat(F.lit(f"{name}="), votes[i].cast("string"))) for i, name in enumerate(LABELERS)]
+    return F.array_compact(F.array(
         *named,
-        F.concat(F.lit("length="), F.least(F.lit(8), F.floor(F.log2(F.length(span["value"])))).cast("string")),
-        F.concat(F.lit("digits="), span["kind"], share.cast("string")),
-    )
+        F.concat(F.lit("length "), F.least(F.lit(8), F.floor(F.log2(F.length(span["value"])))).cast("string")),
+        F.concat(F.lit("digits "), span["kind"], share.cast("string")),
+    ))
 
 
 def find_personal_data(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", threshold: float = 0.9) -> DataFrame:
@@ -166,16 +172,14 @@ def find_personal_data(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "
     free = F.filter("further", lambda s: ~F.exists("fixed", lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
     # The texts are read once; what follows works on the spans alone.
     stored = write_parquet(found.withColumn("further", free), new_run_dir(docs.sparkSession, "personal-data"))
-    voted = lambda column, fixed: F.transform(
-        column, lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"),
-                                   _votes(s, F.lit(fixed), F.size(column)).alias("votes"), s["value"].alias("value"))
-    )
-    featured = lambda column: F.transform(column, lambda s: s.withField("features", _features(s, s["votes"])).dropFields("value"))
-    spans = stored.select("id", voted("fixed", True).alias("fixed"), voted("further", False).alias("further"))
-    spans = spans.select("id", featured("fixed").alias("fixed"), featured("further").alias("further"))
-    each = spans.select(F.explode(F.concat("fixed", "further")).alias("s")).groupBy("s.votes", "s.features").agg(F.count(F.lit(1)).alias("n"))
+    voted = F.transform("further", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), _votes(s, F.size("further")).alias("votes"), s["value"].alias("value")))
+    featured = F.transform("further", lambda s: s.withField("features", _features(s, s["votes"])).dropFields("value"))
+    spans = stored.select("id", "fixed", voted.alias("further")).select("id", "fixed", featured.alias("further"))
+    each = spans.select(F.explode("further").alias("s")).groupBy("s.votes", "s.features").agg(F.count(F.lit(1)).alias("n"))
+    # Each model below is one row, whatever the number of spans.
+    scale = each.agg((EVIDENCE / F.sum("n")).alias("scale"))
+    each = each.join(F.broadcast(scale)).select("votes", "features", (F.col("n") * F.col("scale")).alias("n"))
     model = _labeler_model(each.groupBy("votes").agg(F.sum("n").alias("n")))
-    # Both models are one row, whatever the number of spans.
     judged = each.join(F.broadcast(model)).withColumn("true", F.col("n") * _chance(F.col("votes"), F.col("model")))
     weights = (
         judged.select("n", "true", F.explode("features").alias("feature"))
@@ -183,12 +187,16 @@ def find_personal_data(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "
         .agg(F.sum("true").alias("true"), F.sum("n").alias("n"))
     )
     totals = judged.agg(F.sum("true").alias("all_true"), F.sum("n").alias("all_n"))
-    ratio = F.log((F.col("true") + 1) / (F.col("all_true") + 2)) - F.log((F.col("n") - F.col("true") + 1) / (F.col("all_n") - F.col("all_true") + 2))
+    # Of votes the labelers' assumed reliability is known beforehand; other features tell nothing until the data say so.
+    assumed = lambda yes, no: F.when(F.endswith("feature", F.lit("=1")), yes).when(F.endswith("feature", F.lit("=0")), no).otherwise(F.col("n") / F.col("all_n"))
+    among = lambda count, all_, yes: (count + ASSUMED * assumed(yes, 1 - yes)) / (all_ + ASSUMED)
+    true, other = (F.col("true"), F.col("all_true")), (F.col("n") - F.col("true"), F.col("all_n") - F.col("all_true"))
+    ratio = F.log(among(*true, PRIOR_HIT) / among(*other, PRIOR_FALSE))
     classifier = (
         weights.join(F.broadcast(totals))
         .agg(
             F.map_from_entries(F.collect_list(F.struct("feature", ratio))).alias("weight"),
-            F.first(F.log((F.col("all_true") + 1) / (F.col("all_n") - F.col("all_true") + 1))).alias("bias"),
+            F.first(F.log((F.col("all_true") + ASSUMED / 2) / (F.col("all_n") - F.col("all_true") + ASSUMED / 2))).alias("bias"),
         )
     )
     odds = lambda s: F.aggregate(s["features"], F.col("bias"), lambda total, f: total + F.coalesce(F.try_element_at("weight", f), F.lit(0.0)))
