@@ -40,9 +40,9 @@ def test_covers_hold_every_difference(period):
     assert {(a - b) % period for a in cover for b in cover} == set(range(period))
 
 
-def test_strings_match_brute_force(docs):
-    length, counts = 60, {}
-    rows = [(i, t.encode()) for i, t in distinct_texts()]
+def strings_removed_by_brute_force(rows, length):
+    """What remains of each text, its bytes, how many were removed and in how many runs."""
+    counts = {}
     for _, data in rows:
         for i in range(len(data) - length + 1):
             counts[data[i : i + length]] = counts.get(data[i : i + length], 0) + 1
@@ -55,7 +55,12 @@ def test_strings_match_brute_force(docs):
         runs = int((np.diff(np.concatenate([[0], gone.astype(int)])) == 1).sum())
         kept = bytes(b for b, g in zip(data, gone) if not g)
         expected[doc_id] = (kept, len(data), int(gone.sum()), runs)
-    got = suffixes.remove_repeated_strings(docs, length=length).collect()
+    return expected
+
+
+def test_strings_match_brute_force(docs):
+    expected = strings_removed_by_brute_force([(i, t.encode()) for i, t in distinct_texts()], 60)
+    got = suffixes.remove_repeated_strings(docs, length=60).collect()
     assert {(-1 if r.doc_id is None else r.doc_id): (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got} == expected
 
 
@@ -131,5 +136,6 @@ def test_a_passage_that_very_many_documents_share(spark):
     got = passages.remove_repeated_passages(docs).collect()
     assert {(r.doc_id, r.n_words, r.n_removed) for r in got} == {(i, 70, 40 if i else 0) for i in range(300)} | {(300, 40, 40)}
     got = suffixes.remove_repeated_strings(docs, length=100).collect()
-    # The line breaks around the passage repeat as well, where there are any.
-    assert {(r.doc_id, r.n_removed, r.n_spans) for r in got} == {(i, len(shared) + 2, 1) for i in range(300)} | {(300, len(shared), 1)}
+    expected = strings_removed_by_brute_force([(i, t.encode()) for i, t in sorted(set(rows))], 100)
+    assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got} == expected
+    assert all(n_removed >= len(shared) for _, _, n_removed, _ in expected.values())

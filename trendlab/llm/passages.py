@@ -18,11 +18,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trendlab.llm.hashing import SLICE_BYTES, hash_spans, rolling, slices, text_bytes, word_spans
+from trendlab.llm.hashing import SLICE_BYTES, hash_spans, mix, rolling, slices, text_bytes, word_spans
 
 # Difference covers by period: any two residues differ by the difference of two members.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
 NO_ID = -(2**63)
+# A hash that stands this often in one slice of text is frequent.
+FREQUENT = 4
+WITNESS = -(2**31)
 
 
 def cover_for(window: int) -> tuple[int, tuple[int, ...]]:
@@ -38,6 +41,53 @@ def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndar
     return data, starts, ends, first, np.repeat(np.arange(len(first) - 1), np.diff(first))
 
 
+def spread_repeats(h: np.ndarray, place: np.ndarray, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows to count by ``h``, of which frequent ones need no counting and get a key of their own.
+
+    What a slice holds several times is known to repeat. Its rows are spread
+    over all tasks, marked by a negative place, and one witness goes to the
+    others' key instead, so a passage that very many documents share puts a row
+    per slice in a task, not one per document.
+    """
+    values, inverse, counts = np.unique(h, return_inverse=True, return_counts=True)
+    frequent = counts >= FREQUENT
+    known, ids = frequent[inverse], rows["id"].to_numpy().view(np.uint64)
+    keys = np.where(known, mix(h ^ mix(ids + place.astype(np.uint64))), h)
+    found = pa.RecordBatch.from_arrays(
+        [pa.array(keys.view(np.int64)), pa.array(np.where(known, -1 - place, place), pa.int32()), *rows.columns], ["h", "place", "id", "version"]
+    )
+    witnesses = values[frequent].view(np.int64)
+    columns = [pa.array(witnesses), *(pa.array(np.full(len(witnesses), x), kind) for x, kind in ((WITNESS, pa.int32()), (NO_ID, pa.int64()), (0, pa.int32())))]
+    return pa.concat_batches([found, pa.RecordBatch.from_arrays(columns, ["h", "place", "id", "version"]).cast(found.schema)])
+
+
+def repeated_places(rows: DataFrame) -> DataFrame:
+    """The rows of ``spread_repeats`` whose hash occurs more than once, with their places as they were."""
+    counted = rows.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("h"))).where(f"(times > 1 or place < 0) and place > {WITNESS}")
+    return counted.withColumn("place", F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(F.col("place")))
+
+
+def _later_ones(h: np.ndarray, place: np.ndarray, rows: pa.RecordBatch) -> pa.RecordBatch:
+    """Rows of which all but the first of each ``h`` count; where a slice holds many, only its first is left to compare.
+
+    The others get keys of their own and a negative place.
+    """
+    ids, versions = rows["id"].to_numpy(), rows["version"].to_numpy()
+    order = np.lexsort((place, versions, ids, h))
+    new = np.concatenate([[True], h[order][1:] != h[order][:-1]]) if len(h) else np.zeros(0, dtype=bool)
+    group = np.cumsum(new) - 1
+    first = order[new][group]
+    known = np.zeros(len(h), dtype=bool)
+    # Rows equal to the first are the same document once more, and not later.
+    known[order] = (np.bincount(group)[group] >= FREQUENT if len(h) else new) & (
+        (ids[order] != ids[first]) | (versions[order] != versions[first]) | (place[order] != place[first])
+    )
+    keys = np.where(known, mix(h ^ mix(ids.view(np.uint64) + place.astype(np.uint64))), h)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys.view(np.int64)), pa.array(np.where(known, -1 - place, place), pa.int32()), *rows.columns], ["h", "place", "id", "version"]
+    )
+
+
 def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Hashes of the runs that start at cover positions, for texts that hold a whole window."""
     period, cover = cover_for(window)
@@ -51,10 +101,7 @@ def _anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
             fits = (at + width <= first[1:][owner[: len(at)]]) & (np.diff(first)[owner[: len(at)]] >= window)
             chosen = np.flatnonzero(fits & np.isin(place % period, cover))
             rows = part.select(["id", "version"]).take(pa.array(owner[chosen]))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes[chosen].view(np.int64)), pa.array(place[chosen], pa.int32()), *rows.columns],
-                ["h", "place", "id", "version"],
-            )
+            yield spread_repeats(hashes[chosen], place[chosen], rows)
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,8 +147,7 @@ def _runs_near_anchors(batches: Iterator[pa.RecordBatch], window: int) -> Iterat
             near = _covered(part["places"], first, before=period - 1, after=0)[: len(hashes)]
             at = np.flatnonzero(near & (np.arange(len(hashes)) + window <= first[1:][owner[: len(hashes)]]))
             rows = part.select(["id", "version"]).take(pa.array(owner[at]))
-            place = pa.array(at - first[owner[at]], pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(hashes[at].view(np.int64)), place, *rows.columns], ["h", "place", "id", "version"])
+            yield _later_ones(hashes[at], at - first[owner[at]], rows)
 
 
 def _remaining(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -139,13 +185,14 @@ def remove_repeated_passages(docs: DataFrame, *, doc_id: str = "doc_id", text: s
     run = "h long, place int, id long, version int"
     places = F.collect_list("place").alias("places")
     anchors = texts.mapInArrow(partial(_anchors, window=window), run)
-    repeated = anchors.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("h"))).where("times > 1")
-    repeated = repeated.groupBy("id", "version").agg(places)
+    repeated = repeated_places(anchors).groupBy("id", "version").agg(places)
     # Both joins below are outer joins on the same keys, so they read one shuffle of the compressed texts.
     packed = texts.mapInArrow(_pack, "id long, version int, size int, packed binary")
     runs = packed.join(repeated, ["id", "version"], "left").mapInArrow(partial(_runs_near_anchors, window=window), run)
     order = Window.partitionBy("h").orderBy("id", "version", "place")
-    later = runs.withColumn("rank", F.rank().over(order)).where("rank > 1").groupBy("id", "version").agg(places)
+    later = runs.withColumn("rank", F.rank().over(order)).where("rank > 1 or place < 0")
+    later = later.withColumn("place", F.when(F.col("place") < 0, -1 - F.col("place")).otherwise(F.col("place")))
+    later = later.groupBy("id", "version").agg(places)
     return (
         packed.join(later, ["id", "version"], "left")
         .mapInArrow(partial(_remaining, window=window), "id long, text string, n_words long, n_removed long")

@@ -19,11 +19,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trendlab.llm.hashing import hash_spans, mix, slices, text_bytes
-from trendlab.llm.passages import NO_ID, _pack, _unpacked
+from trendlab.llm.passages import NO_ID, _pack, _unpacked, repeated_places, spread_repeats
 from trendlab.storage import new_run_dir, write_parquet
 
 RUN_SUFFIXES = 100_000
@@ -60,8 +60,7 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
             at, _, _, owner = anchors(data, offsets, length)
             hashes = hash_spans(data, at, at + length - length // 2 + 1)
             rows = part.select(["id", "version"]).take(pa.array(owner))
-            place = pa.array(at - offsets[owner], pa.int32())
-            yield pa.RecordBatch.from_arrays([pa.array(hashes.view(np.int64)), place, *rows.columns], ["h", "place", "id", "version"])
+            yield spread_repeats(hashes, at - offsets[owner], rows)
 
 
 def _suffixes(part: pa.RecordBatch, length: int) -> Iterator[tuple[int, int, int, bytes, int]]:
@@ -280,7 +279,7 @@ def remove_repeated_strings(docs: DataFrame, *, doc_id: str = "doc_id", text: st
         F.coalesce(F.col(doc_id).cast("long"), F.lit(NO_ID)).alias("id"), F.hash(text).alias("version"), F.col(text).alias("text")
     )
     found = texts.mapInArrow(partial(_anchor_rows, length=length), "h long, place int, id long, version int")
-    repeated = found.withColumn("times", F.count(F.lit(1)).over(Window.partitionBy("h"))).where("times > 1")
+    repeated = repeated_places(found)
     repeated = write_parquet(repeated.groupBy("id", "version").agg(F.collect_set("place").alias("places")), f"{run}/anchors")
     suffixes = repeated.agg(F.sum(F.size("places"))).first()[0] or 0
     groups = max(spark.sparkContext.defaultParallelism, -(-suffixes // SUFFIXES_PER_GROUP))
