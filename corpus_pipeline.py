@@ -46,8 +46,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in which a benchmark item stands, unchanged or nearly so."""
-    items = decontamination.index_items(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.where(F.coalesce(F.size(decontamination.benchmark_matches("text", items)), F.lit(0)) <= 0)
+    return decontamination.drop_benchmark_documents(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

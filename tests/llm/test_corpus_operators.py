@@ -34,11 +34,30 @@ def test_edited_benchmark_items_are_found(spark):
         rows.append((n, item, " ".join([*pick.choices(words, k=40), *passage, *pick.choices(words, k=40)])))
     clean = [(1000 + n, -1, " ".join(pick.choices(words, k=200))) for n in range(50)]
     docs = spark.createDataFrame([*rows, *clean, (2000, -1, None), (2001, -1, "")], "doc_id long, item long, text string")
-    index = decontamination.index_items(spark.createDataFrame([*items, (None, "x"), (99, None), (98, "")], "item_id long, text string"))
-    got = docs.select("item", decontamination.benchmark_matches("text", index).alias("m")).collect()
-    hits = [any(m.item_id == r.item for m in r.m) for r in got if r.item >= 0]
-    assert np.mean(hits) >= 0.9
-    assert not any(r.m for r in got if r.item < 0)
+    benchmark = spark.createDataFrame([*items, items[0], (None, "x"), (99, None), (98, "")], "item_id long, text string")
+    whole = decontamination.find_benchmark_items(docs, benchmark).collect()
+    got = {(r.doc_id, r.item_id) for r in whole}
+    assert len(got) == len(whole)
+    assert np.mean([(n, item) in got for n, item, _ in rows]) >= 0.9
+    assert all(doc_id < 1000 for doc_id, _ in got)
+    # Several blocks of items find the same as one.
+    assert sorted(decontamination.find_benchmark_items(docs, benchmark, item_bytes=2000).collect()) == sorted(whole)
+    left = decontamination.drop_benchmark_documents(docs, benchmark, item_bytes=2000)
+    assert left.columns == docs.columns
+    assert {r.doc_id for r in left.collect()} == {r.doc_id for r in docs.collect()} - {doc_id for doc_id, _ in got}
+
+
+def test_benchmark_items_in_odd_tables(spark):
+    item = "what is the name of the longest river"
+    docs = spark.createDataFrame([(1, item, 7), (1, item, 7), (None, f"x {item}", 7), (2, None, 7)], "doc_id long, text string, item_id int")
+    benchmark = spark.createDataFrame([(5, item), (5, "another text")], "item_id long, text string")
+    found = decontamination.find_benchmark_items(docs, benchmark)
+    assert sorted(map(tuple, found.collect()), key=str) == [(1, 5, 0, 0), (1, 5, 0, 0), (None, 5, 1, 0)]
+    assert [r.doc_id for r in decontamination.drop_benchmark_documents(docs, benchmark).collect()] == [2]
+    for a, b in ((docs.limit(0), benchmark), (docs, benchmark.limit(0))):
+        none = decontamination.find_benchmark_items(a, b)
+        assert none.collect() == [] and none.columns == found.columns
+        assert decontamination.drop_benchmark_documents(a, b).count() == a.count()
 
 
 def test_short_benchmark_items_are_always_found(spark):
@@ -51,11 +70,11 @@ def test_short_benchmark_items_are_always_found(spark):
         for _ in range(n // 5):
             at = pick.randrange(len(passage))
             passage[at : at + pick.randint(0, 1)] = pick.choice([[], ["new"]])
-        rows.append((n, " ".join([*pick.choices(words, k=30), *passage, *pick.choices(words, k=30)])))
-    index = decontamination.index_items(spark.createDataFrame([(n, " ".join(item)) for n, item in items], "item_id long, text string"))
-    docs = spark.createDataFrame(rows, "item long, text string")
-    got = docs.select("item", decontamination.benchmark_matches("text", index).alias("m")).collect()
-    assert [r.item for r in got if all(m.item_id != r.item for m in r.m)] == []
+        rows.append((len(rows), n, " ".join([*pick.choices(words, k=30), *passage, *pick.choices(words, k=30)])))
+    benchmark = spark.createDataFrame([(n, " ".join(item)) for n, item in items], "item_id long, text string")
+    docs = spark.createDataFrame(rows, "doc_id long, item long, text string")
+    got = {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_items(docs, benchmark).collect()}
+    assert [item for doc_id, item, _ in rows if (doc_id, item) not in got] == []
 
 
 def test_mixing_reaches_the_target_shares(spark):

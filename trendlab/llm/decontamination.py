@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil, log
 
 import numpy as np
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trendlab.llm.hashing import hash_spans, mix, slices, text_bytes, word_spans
+from trendlab.storage import new_run_dir, write_parquet
 
 MATCHES = "array<struct<item_id:bigint,start_word:int,edits:int>>"
 MATCH = pa.struct([("item_id", pa.int64()), ("start_word", pa.int32()), ("edits", pa.int32())])
@@ -137,46 +139,40 @@ def repetitions(recall: float, similarity: float, windows: int = 3) -> int:
     return max(1, ceil(log(1 - recall) / log(1 - intact) / windows))
 
 
-def index_items(
-    items: DataFrame, *, item_id: str = "item_id", text: str = "text", similarity: float = 0.8, recall: float = 0.9,
-    items_at_once: int = 20_000,
-) -> list[Benchmark]:
-    """Prepare benchmark items for the search, in blocks of at most about ``items_at_once``.
-
-    Each block is sent to all tasks, so its size is bounded whatever the number
-    of items; every text is compared with every block. Items without id, text
-    or words are passed over. ``recall`` holds for items of ``SHORT`` words or
-    more; shorter ones are always found.
-    """
+def _index(part: pa.Table, similarity: float, recall: float) -> Benchmark | None:
+    """Prepare some items for the search; None if none of them has words."""
+    words, first = _word_hashes(part["text"].combine_chunks())
+    own = [words[a : b - 1] for a, b in zip(first[:-1], first[1:], strict=True)]
+    usable = [i for i, w in enumerate(own) if len(w)]
+    if not usable:
+        return None
+    begins, lengths = first[np.array(usable)], np.array([len(own[i]) for i in usable])
+    allowed = (lengths * (1 - similarity) + 1e-9).astype(int)
+    # Windows over the whole of each long item, one every half walk.
+    windows = [(n, o) for n in np.flatnonzero(lengths >= SHORT) for o in range(0, lengths[n] - STEPS + 1, STEPS // 2)]
+    number, offset = np.array(windows, dtype=np.int64).reshape(-1, 2).T
+    at, tables = begins[number] + offset, []
+    for repetition in range(repetitions(recall, similarity) if windows else 0):
+        stages, filters = _walk(words, at, repetition, None), []
+        for keys in stages:
+            seen = np.zeros(1 << FILTER_BITS, dtype=bool)
+            seen[_slot(keys)] = True
+            filters.append(np.packbits(seen))
+        order = np.argsort(stages[-1], kind="stable")
+        tables.append((filters, stages[-1][order], number[order], offset[order]))
+    ids = part["id"].to_numpy()[usable]
+    return Benchmark(ids, [own[i] for i in usable], allowed, tables, _part_tables(words, begins, lengths, allowed))
+
+
+def _blocks(items: DataFrame, item_id: str, text: str, similarity: float, recall: float, item_bytes: int) -> Iterator[Benchmark]:
+    """All items, in blocks of about ``item_bytes`` of text, each fetched when the one before has been dealt with."""
     rows = items.select(F.col(item_id).cast("long").alias("id"), F.col(text).alias("text")).where("id is not null and text is not null")
-    blocks = max(1, -(-rows.count() // items_at_once))
-    found = []
+    blocks = max(1, ceil((rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / item_bytes))
     for block in range(blocks):
         part = rows.where(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).distinct().toArrow().combine_chunks()
-        if not len(part):
-            continue
-        words, first = _word_hashes(part["text"].combine_chunks())
-        own = [words[a : b - 1] for a, b in zip(first[:-1], first[1:], strict=True)]
-        usable = [i for i, w in enumerate(own) if len(w)]
-        if not usable:
-            continue
-        begins, lengths = first[np.array(usable)], np.array([len(own[i]) for i in usable])
-        allowed = (lengths * (1 - similarity) + 1e-9).astype(int)
-        # Windows over the whole of each long item, one every half walk.
-        windows = [(n, o) for n in np.flatnonzero(lengths >= SHORT) for o in range(0, lengths[n] - STEPS + 1, STEPS // 2)]
-        number, offset = np.array(windows, dtype=np.int64).reshape(-1, 2).T
-        at, tables = begins[number] + offset, []
-        for repetition in range(repetitions(recall, similarity) if windows else 0):
-            stages, filters = _walk(words, at, repetition, None), []
-            for keys in stages:
-                seen = np.zeros(1 << FILTER_BITS, dtype=bool)
-                seen[_slot(keys)] = True
-                filters.append(np.packbits(seen))
-            order = np.argsort(stages[-1], kind="stable")
-            tables.append((filters, stages[-1][order], number[order], offset[order]))
-        ids = part["id"].to_numpy()[usable]
-        found.append(Benchmark(ids, [own[i] for i in usable], allowed, tables, _part_tables(words, begins, lengths, allowed)))
-    return found
+        found = _index(part, similarity, recall) if len(part) else None
+        if found:
+            yield found
 
 
 def edit_distance_within(item: np.ndarray, passage: np.ndarray) -> tuple[int, int]:
@@ -189,43 +185,79 @@ def edit_distance_within(item: np.ndarray, passage: np.ndarray) -> tuple[int, in
     return int(row.min()), int(row.argmin())
 
 
-def _matches(column: pa.Array, benchmarks: list[Benchmark]) -> pa.Array:
+def _matches(column: pa.Array, benchmark: Benchmark) -> pa.Array:
+    """The best place of every item in each text."""
     found: list[list[dict]] = []
     for part in slices(pa.RecordBatch.from_arrays([column], ["text"])):
         words, first = _word_hashes(part["text"])
         best: list[dict[int, tuple[int, int]]] = [{} for _ in range(len(part))]
-        for benchmark in benchmarks:
-            tried = set()
-            for keys, number, offset, key, starts in _meetings(words, benchmark):
-                low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, side="right")
-                for i in np.flatnonzero(high > low):
-                    text = int(np.searchsorted(first, starts[i], side="right")) - 1
-                    for k in range(low[i], high[i]):
-                        item, begin = int(number[k]), int(starts[i] - offset[k])
-                        # Neighbouring starts are covered by one comparison.
-                        slack = max(int(benchmark.allowed[item]), 1)
-                        known = best[text].get(int(benchmark.ids[item]))
-                        if (text, item, begin // slack) in tried or known and known[0] == 0:
-                            continue
-                        tried.add((text, item, begin // slack))
-                        begin = max(begin // slack * slack - slack, first[text])
-                        end = min(begin + len(benchmark.words[item]) + 4 * slack, first[text + 1] - 1)
-                        # Every item word that is missing from the passage costs an edit.
-                        if (~np.isin(benchmark.words[item], words[begin:end])).sum() > benchmark.allowed[item]:
-                            continue
-                        edits, stop = edit_distance_within(benchmark.words[item], words[begin:end])
-                        if edits <= benchmark.allowed[item]:
-                            start = max(int(begin - first[text]) + stop - len(benchmark.words[item]), 0)
-                            item_id = int(benchmark.ids[item])
-                            best[text][item_id] = min(best[text].get(item_id, (edits, start)), (edits, start))
-        found += [[{"item_id": k, "start_word": s, "edits": e} for k, (e, s) in sorted(b.items())] for b in best]
+        tried = set()
+        for keys, number, offset, key, starts in _meetings(words, benchmark):
+            low, high = np.searchsorted(keys, key), np.searchsorted(keys, key, side="right")
+            for i in np.flatnonzero(high > low):
+                text = int(np.searchsorted(first, starts[i], side="right")) - 1
+                for k in range(low[i], high[i]):
+                    item, begin = int(number[k]), int(starts[i] - offset[k])
+                    # Neighbouring starts are covered by one comparison.
+                    slack = max(int(benchmark.allowed[item]), 1)
+                    known = best[text].get(item)
+                    if (text, item, begin // slack) in tried or known and known[0] == 0:
+                        continue
+                    tried.add((text, item, begin // slack))
+                    begin = max(begin // slack * slack - slack, first[text])
+                    end = min(begin + len(benchmark.words[item]) + 4 * slack, first[text + 1] - 1)
+                    # Every item word that is missing from the passage costs an edit.
+                    if (~np.isin(benchmark.words[item], words[begin:end])).sum() > benchmark.allowed[item]:
+                        continue
+                    edits, stop = edit_distance_within(benchmark.words[item], words[begin:end])
+                    if edits <= benchmark.allowed[item]:
+                        start = max(int(begin - first[text]) + stop - len(benchmark.words[item]), 0)
+                        best[text][item] = min(best[text].get(item, (edits, start)), (edits, start))
+        found += [[{"item_id": int(benchmark.ids[k]), "start_word": s, "edits": e} for k, (e, s) in sorted(b.items())] for b in best]
     return pa.array(found, pa.list_(MATCH))
 
 
-def benchmark_matches(text: Column | str, benchmarks: list[Benchmark]) -> Column:
-    """Benchmark items in each whole text: ``item_id``, ``start_word`` (about) and ``edits``, the best place of each.
+def _matches_of(text: str, benchmark: Benchmark) -> Column:
+    return F.arrow_udf(lambda column: _matches(column, benchmark), MATCHES)(text)
+
+
+def find_benchmark_items(
+    docs: DataFrame, items: DataFrame, *, doc_id: str = "doc_id", item_id: str = "item_id", text: str = "text",
+    similarity: float = 0.8, recall: float = 0.9, item_bytes: int = 4_000_000,
+) -> DataFrame:
+    """Every item that stands in a document: ``doc_id``, ``item_id``, ``start_word`` (about) and ``edits``.
 
     An item is found where at most a fifth of its words (by default) are
-    changed, added or left out. A null or empty text has no matches.
+    changed, added or left out. Its best place in the document is named; of
+    equally good ones, one of them. ``recall`` holds for items of ``SHORT``
+    words or more; shorter ones are always found.
+
+    Whole texts are searched, once for every block of about ``item_bytes`` of
+    items, so what is sent to the tasks is bounded however large the benchmark
+    is. Items without id, text or words are passed over, those equal in id and
+    text count once. A null or empty text holds no items; every row of
+    ``docs`` is searched by itself, one without id as well.
+    """
+    run, found = new_run_dir(docs.sparkSession, "benchmark-items"), []
+    for number, block in enumerate(_blocks(items, item_id, text, similarity, recall, item_bytes)):
+        matches = docs.select(F.col(doc_id), _matches_of(text, block).alias("matches"))
+        matches = matches.select(doc_id, F.explode_outer("matches").alias("match")).where("match is not null")
+        found.append(write_parquet(matches.select(doc_id, "match.*"), f"{run}/{number}"))
+    if not found:
+        return docs.limit(0).select(doc_id, F.lit(0).cast("long").alias("item_id"), F.lit(0).alias("start_word"), F.lit(0).alias("edits"))
+    return reduce(DataFrame.union, found)
+
+
+def drop_benchmark_documents(
+    docs: DataFrame, items: DataFrame, *, item_id: str = "item_id", text: str = "text",
+    similarity: float = 0.8, recall: float = 0.9, item_bytes: int = 4_000_000,
+) -> DataFrame:
+    """The rows of ``docs`` in whose text no item stands, as ``find_benchmark_items`` finds them.
+
+    What one block of items has left is stored before the next one is searched.
     """
-    return F.arrow_udf(lambda column: _matches(column, benchmarks), MATCHES)(text)
+    run = new_run_dir(docs.sparkSession, "without-benchmark-items")
+    for number, block in enumerate(_blocks(items, item_id, text, similarity, recall, item_bytes)):
+        docs = write_parquet(docs, f"{run}/{number}") if number else docs
+        docs = docs.where(F.coalesce(F.size(_matches_of(text, block)), F.lit(0)) <= 0)
+    return docs

@@ -71,10 +71,8 @@ def near_duplicate_documents(spark: SparkSession, source: str) -> DataFrame:
 
 def documents_with_benchmark_items(spark: SparkSession, source: str) -> DataFrame:
     """Every benchmark item that stands in a document, word for word or slightly changed."""
-    docs = spark.read.parquet(f"{source}/documents.parquet")
-    items = decontamination.index_items(spark.read.parquet(f"{source}/benchmark.parquet"))
-    found = docs.select("doc_id", decontamination.benchmark_matches("text", items).alias("matches"))
-    return found.select("doc_id", F.explode_outer("matches").alias("match")).where("match is not null").select("doc_id", "match.*")
+    docs, items = (spark.read.parquet(f"{source}/{name}.parquet") for name in ("documents", "benchmark"))
+    return decontamination.find_benchmark_items(docs, items)
 
 
 def documents_without_repeated_strings(spark: SparkSession, source: str) -> DataFrame:
