@@ -90,12 +90,38 @@ def test_near_duplicates_match_brute_force(docs, words, similarity):
                 old, new = group[b], group[a]
                 group = {i: new if g == old else g for i, g in group.items()}
     members = lambda i: [j for j in group if group[j] == group[i] and j >= 0]
-    got = near_duplicates.near_duplicate_groups(docs, words=words, similarity=similarity).collect()
+    parts = 2 if words == 1 else near_duplicates.PART_SETS
+    got = near_duplicates.near_duplicate_groups(docs, words=words, similarity=similarity, part_sets=parts).collect()
     for r in got:
         doc_id = -1 if r.doc_id is None else r.doc_id
         assert (r.n_shingles, r.component_id) == (len(sets[doc_id]), min(members(doc_id), default=None))
 
 
+def test_any_two_sets_of_a_large_key_meet_in_a_small_cell(spark):
+    rows = [(key, i, members) for key, members in ((1, 300), (2, 20), (3, 2)) for i in range(members)]
+    cells = {}
+    for r in near_duplicates.in_cells(spark.createDataFrame(rows, "key long, set_id long, members long"), 20).collect():
+        cells.setdefault((r.key, r.cell), []).append(r.set_id)
+    met = {(key, a, b) for (key, _), ids in cells.items() for a in ids for b in ids if a < b}
+    assert met == {(key, a, b) for key, a, members in rows for b in range(a + 1, members)}
+    assert max(map(len, cells.values())) <= 80
+
+
+def test_near_duplicates_under_a_key_cut_into_parts(spark):
+    # Any two texts of a family share nine tenths; all families share a few very frequent words.
+    pick = random.Random(8)
+    rows, family = [], {}
+    for n in range(60):
+        own = [f"w{n}x{i}" for i in range(40)]
+        for m in range(3):
+            family[len(rows)] = 3 * n
+            rows.append((len(rows), " ".join([*own, "the", "of", "and", f"v{pick.random()}"])))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    for part_sets in (2, 4000):
+        got = near_duplicates.near_duplicate_groups(docs, words=1, similarity=(90, 100), part_sets=part_sets).collect()
+        assert {r.doc_id: r.component_id for r in got} == family
+
+
 def test_repeated_lines_keep_their_first_occurrence(spark):
     block = "\n".join(f"line number {i} of the block" for i in range(60))
     rows = [(3, f"new start\n{block}\nnew end"), (1, block), (2, block), (4, "one line"), (5, "one line"), (6, None), (7, ""), (None, "a\nb")]

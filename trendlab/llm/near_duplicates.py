@@ -31,6 +31,8 @@ CLASS_GROWTH = 1.3
 SPARE_RANGES = 0.15
 # Words of 64 bits in a set's parity sketch.
 SKETCH_WORDS = 32
+# Sets under one key that a task compares with as many others of it.
+PART_SETS = 4000
 
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -160,7 +162,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Reco
 
 
 def _possible_pairs(batches: Iterator[pa.RecordBatch], same: int, of: int, spanning: bool) -> Iterator[pa.RecordBatch]:
-    """Pairs under one key, in different groups so far, that their sketches do not rule out. Rows come sorted by key.
+    """Pairs in one cell, in different groups so far, that their sketches do not rule out. Rows come sorted by cell.
 
     With ``spanning``, only as many pairs as it takes to join the groups.
     """
@@ -193,20 +195,37 @@ def _possible_pairs(batches: Iterator[pa.RecordBatch], same: int, of: int, spann
     held = None
     for batch in batches:
         table = pa.Table.from_batches([batch]) if held is None else pa.concat_tables([held, pa.Table.from_batches([batch])])
-        keys = table["key"].to_numpy()
-        borders = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])) if len(keys) else []
+        cells = table["cell"].to_numpy()
+        borders = np.flatnonzero(np.concatenate([[True], cells[1:] != cells[:-1]])) if len(cells) else []
         for start, stop in zip(borders[:-1], borders[1:], strict=True):
             compare(table.slice(start, stop - start))
-        # The last key may go on in the next batch.
-        held = table.slice(borders[-1]) if len(keys) else None
+        # The last cell may go on in the next batch.
+        held = table.slice(borders[-1]) if len(cells) else None
     if held is not None:
         compare(held)
     a, b = zip(*found, strict=True) if found else ((), ())
     yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def in_cells(placed: DataFrame, part_sets: int) -> DataFrame:
+    """Lay the sets of each key out in cells of bounded size, so that any two of them meet in one.
+
+    ``placed`` has a column ``members``, the number of sets under the key. A key
+    of up to twice ``part_sets`` sets is one cell. A larger one is cut into parts
+    by hash, and every two of its parts share a cell.
+    """
+    parts = F.ceil(F.col("members") / part_sets)
+    own = F.pmod(F.xxhash64("set_id"), F.col("parts"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda p: p != F.col("part"))
+    cells = F.when(F.col("parts") <= 2, F.array(F.lit(0).cast("long"))).otherwise(others)
+    cut = placed.withColumn("parts", parts).withColumn("part", F.when(F.col("parts") > 2, own).otherwise(0))
+    cell = F.xxhash64("key", F.least("part", "other"), F.greatest("part", "other"))
+    return cut.withColumn("other", F.explode(cells)).withColumn("cell", cell).drop("members", "parts", "part", "other")
+
+
 def near_duplicate_groups(
-    docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", words: int = 5, similarity: tuple[int, int] = (80, 100)
+    docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", words: int = 5, similarity: tuple[int, int] = (80, 100),
+    part_sets: int = PART_SETS,
 ) -> DataFrame:
     """Groups of documents connected by a shingle similarity of at least ``similarity``.
 
@@ -220,9 +239,10 @@ def near_duplicate_groups(
     Documents with equal sets are one node. Under each key all sets are first
     compared with one of them, so a large group costs a comparison per member,
     not one per pair. Those that no chain of links has joined yet are held
-    against each other by short sketches inside their task. Of the pairs
-    that the sketches cannot rule out, first only those are compared in full
-    that could join two groups, then all that are still apart.
+    against each other by short sketches; a key with very many of them is cut
+    into parts of about ``part_sets``, and every two parts are a task's work. Of
+    the pairs that the sketches cannot rule out, first only those are compared
+    in full that could join two groups, then all that are still apart.
     """
     same, of = similarity
     run = new_run_dir(docs.sparkSession, "near-duplicates")
@@ -258,10 +278,11 @@ def near_duplicate_groups(
         placed = shared.join(roots, shared["set_id"] == roots["node"], "left").select(
             "key", "set_id", "size", F.coalesce("root", "set_id").alias("root")
         )
-        groups = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most")).where("least <> most").select("key")
-        placed = write_parquet(placed.join(groups, "key", "left_semi"), f"{run}/{name}")
+        groups = placed.groupBy("key").agg(F.min("root").alias("least"), F.max("root").alias("most"), F.count(F.lit(1)).alias("members"))
+        placed = write_parquet(placed.join(groups.where("least <> most").select("key", "members"), "key"), f"{run}/{name}")
         sketches = held.join(placed.select("set_id").distinct(), "set_id").mapInArrow(partial(_sketches, words=words), "set_id long, sketch binary")
-        left = placed.join(sketches, "set_id").repartition("key").sortWithinPartitions("key").select("key", "set_id", "size", "root", "sketch")
+        left = in_cells(placed.join(sketches, "set_id"), part_sets).select("cell", "set_id", "size", "root", "sketch")
+        left = left.repartition("cell").sortWithinPartitions("cell")
         left = left.mapInArrow(partial(_possible_pairs, same=same, of=of, spanning=spanning), "a long, b long")
         left = write_parquet(left.distinct().join(tested, ["a", "b"], "left_anti"), f"{run}/{name}-pairs")
         tested, links = tested.union(left), links.union(linked(left, f"{name}-links"))
