@@ -58,9 +58,11 @@ def strings_removed_by_brute_force(rows, length):
     return expected
 
 
-def test_strings_match_brute_force(docs):
+@pytest.mark.parametrize("merged_suffixes", [50_000, 2, 0])
+def test_strings_match_brute_force(docs, merged_suffixes):
+    """Whether suffixes are merged or their strings counted, the result is the same."""
     expected = strings_removed_by_brute_force([(i, t.encode()) for i, t in distinct_texts()], 60)
-    got = suffixes.remove_repeated_strings(docs, length=60).collect()
+    got = suffixes.remove_repeated_strings(docs, length=60, merged_suffixes=merged_suffixes).collect()
     assert {(-1 if r.doc_id is None else r.doc_id): (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got} == expected
 
 
@@ -161,7 +163,8 @@ def test_a_passage_that_very_many_documents_share(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     got = passages.remove_repeated_passages(docs).collect()
     assert {(r.doc_id, r.n_words, r.n_removed) for r in got} == {(i, 70, 40 if i else 0) for i in range(300)} | {(300, 40, 40)}
-    got = suffixes.remove_repeated_strings(docs, length=100).collect()
     expected = strings_removed_by_brute_force([(i, t.encode()) for i, t in sorted(set(rows))], 100)
-    assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got} == expected
+    for merged_suffixes in (50_000, 50):
+        got = suffixes.remove_repeated_strings(docs, length=100, merged_suffixes=merged_suffixes).collect()
+        assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got} == expected
     assert all(n_removed >= len(shared) for _, _, n_removed, _ in expected.values())

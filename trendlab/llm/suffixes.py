@@ -8,6 +8,10 @@ place. Anchors whose first bytes occur once are dropped. The suffixes at the
 others are sorted in each task and exchanged front-coded (the length shared
 with the one before, and the rest); a loser tree merges these runs and never
 compares a prefix again that it knows to be shared.
+
+A merge takes all suffixes behind one anchor. Where these are too many for one
+task, as with a passage that very many documents quote, each string of theirs
+becomes a row, and Spark counts the rows.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ from trendlab.storage import new_run_dir, write_parquet
 
 RUN_SUFFIXES = 100_000
 SUFFIXES_PER_GROUP = 50_000
+# Suffixes whose strings are written out together; each has up to half the length of a string.
+SPREAD_SUFFIXES = 2_000
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -63,12 +69,8 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
             yield spread_repeats(hashes, at - offsets[owner], rows)
 
 
-def _suffixes(part: pa.RecordBatch, length: int) -> Iterator[tuple[int, int, int, bytes, int]]:
-    """For each repeated anchor: text, place, hash of its first bytes, and its surroundings.
-
-    These are the bytes from the anchor to the end of its last string, then
-    the bytes before it back to its first start, with the number of the former.
-    """
+def _repeated_anchors(part: pa.RecordBatch, length: int) -> tuple[np.ndarray, ...]:
+    """Bytes and offsets of the texts, then place, first and last start, text and hash of each repeated anchor."""
     data, offsets = text_bytes(part["text"])
     at, first, last, owner = anchors(data, offsets, length)
     wanted = np.zeros(len(data) + 1, dtype=bool)
@@ -76,7 +78,16 @@ def _suffixes(part: pa.RecordBatch, length: int) -> Iterator[tuple[int, int, int
     wanted[np.repeat(offsets[:-1], lists.value_lengths().fill_null(0).to_numpy()) + lists.flatten().to_numpy()] = True
     chosen = wanted[at]
     at, first, last, owner = at[chosen], first[chosen], last[chosen], owner[chosen]
-    groups = hash_spans(data, at, at + length - length // 2 + 1)
+    return data, offsets, at, first, last, owner, hash_spans(data, at, at + length - length // 2 + 1)
+
+
+def _suffixes(part: pa.RecordBatch, length: int) -> Iterator[tuple[int, int, int, bytes, int]]:
+    """For each repeated anchor: text, place, hash of its first bytes, and its surroundings.
+
+    These are the bytes from the anchor to the end of its last string, then
+    the bytes before it back to its first start, with the number of the former.
+    """
+    data, offsets, at, first, last, owner, groups = _repeated_anchors(part, length)
     raw = data.tobytes()
     for a, f, e, o, g in zip(at.tolist(), first.tolist(), last.tolist(), owner.tolist(), groups.tolist(), strict=True):
         yield o, a - int(offsets[o]), g, raw[a : e + length] + raw[f:a][::-1], e + length - a
@@ -169,8 +180,50 @@ def merge_runs(runs: list[Iterator[tuple[bytes, int, int, int]]]) -> Iterator[tu
             node //= 2
 
 
-def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, groups: int) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of a task, group by group, and front-code them."""
+def _anchor_counts(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """How many suffixes of a slice stand behind each anchor."""
+    for batch in batches:
+        for part in _unpacked(batch.filter(batch["places"].is_valid())):
+            anchor, count = np.unique(_repeated_anchors(part, length)[-1], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(anchor.view(np.int64)), pa.array(count, pa.int64())], ["anchor", "suffixes"])
+
+
+def _strings(batches: Iterator[pa.RecordBatch], length: int, crowded: frozenset[int]) -> Iterator[pa.RecordBatch]:
+    """A row for each string behind a crowded anchor: hashes of its halves, its suffix, its start before the anchor.
+
+    Equal suffixes of a task are written once, with their number.
+    """
+    held: dict[tuple[bytes, int], int] = defaultdict(int)
+
+    def flush() -> pa.RecordBatch:
+        texts = [s[ahead:][::-1] + s[:ahead] for s, ahead in held]
+        ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
+        strings = np.array([len(t) - length + 1 for t in texts], dtype=np.int64)
+        suffix = np.repeat(np.arange(len(texts)), strings)
+        number = np.arange(len(suffix)) - np.repeat(np.cumsum(strings) - strings, strings)
+        start = np.repeat(ends - strings - length + 1, strings) + number
+        before = np.repeat([len(s) - ahead for s, ahead in held], strings) - number
+        data, half = np.frombuffer(b"".join(texts), dtype=np.uint8), length // 2
+        halves = hash_spans(data, start, start + half), hash_spans(data, start + half, start + length)
+        ids = np.array([_identity(s, ahead) for s, ahead in held], dtype=np.int64)
+        counts = np.array(list(held.values()), dtype=np.int64)
+        held.clear()
+        columns = [*(pa.array(h.view(np.int64)) for h in halves), pa.array(ids[suffix]), pa.array(before, pa.int32()), pa.array(counts[suffix])]
+        return pa.RecordBatch.from_arrays(columns, ["left", "right", "suffix", "before", "times"])
+
+    for batch in batches:
+        for part in _unpacked(batch.filter(batch["places"].is_valid())):
+            for _, _, anchor, suffix, ahead in _suffixes(part, length):
+                if anchor in crowded:
+                    held[suffix, ahead] += 1
+                    if len(held) == SPREAD_SUFFIXES:
+                        yield flush()
+    if held:
+        yield flush()
+
+
+def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, groups: int, crowded: frozenset[int]) -> Iterator[pa.RecordBatch]:
+    """Sort the suffixes of a task, group by group, and front-code them; those at crowded anchors are left out."""
     held: dict[int, dict[tuple[bytes, int], int]] = defaultdict(lambda: defaultdict(int))
     count = 0
 
@@ -183,9 +236,10 @@ def _sorted_runs(batches: Iterator[pa.RecordBatch], length: int, groups: int) ->
 
     for batch in batches:
         for part in _unpacked(batch.filter(batch["places"].is_valid())):
-            for _, _, group, suffix, ahead in _suffixes(part, length):
-                held[group % groups][suffix, ahead] += 1
-                count += 1
+            for _, _, anchor, suffix, ahead in _suffixes(part, length):
+                if anchor not in crowded:
+                    held[anchor % groups][suffix, ahead] += 1
+                    count += 1
             if count >= RUN_SUFFIXES:
                 yield flush()
                 count = 0
@@ -264,7 +318,17 @@ def _remaining(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Re
             yield pa.RecordBatch.from_arrays(columns, ["id", "kept", "n_bytes", "n_removed", "n_spans"])
 
 
-def remove_repeated_strings(docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
+def _counted_strings(texts: DataFrame, folder: str, length: int, crowded: frozenset[int]) -> DataFrame:
+    """What ``_merged`` finds, for the suffixes at crowded anchors."""
+    kind = "left long, right long, suffix long, before int, times long"
+    strings = write_parquet(texts.mapInArrow(partial(_strings, length=length, crowded=crowded), kind), folder)
+    repeated = strings.groupBy("left", "right").agg(F.sum("times").alias("times")).where("times > 1").select("left", "right")
+    return strings.join(repeated, ["left", "right"]).groupBy("suffix").agg(F.max("before").alias("farthest"), F.min("before").alias("nearest"))
+
+
+def remove_repeated_strings(
+    docs: DataFrame, *, doc_id: str = "doc_id", text: str = "text", length: int = 400, merged_suffixes: int = SUFFIXES_PER_GROUP
+) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that occurs anywhere else as well.
 
     All occurrences go, the first included; they may overlap and lie in the
@@ -273,6 +337,10 @@ def remove_repeated_strings(docs: DataFrame, *, doc_id: str = "doc_id", text: st
     ``n_bytes``, ``n_removed`` and ``n_spans``, the number of removed runs.
     Ids are whole numbers. Rows equal in id and text count as one document and
     do not repeat each other. A null or empty text has no bytes.
+
+    An anchor with more than ``merged_suffixes`` suffixes is not merged in one
+    task; its strings are counted as rows. The hashes of such anchors are sent
+    to all tasks: eight bytes for each ``merged_suffixes`` suffixes at most.
     """
     spark, run = docs.sparkSession, new_run_dir(docs.sparkSession, "repeated-strings")
     texts = docs.select(
@@ -286,8 +354,16 @@ def remove_repeated_strings(docs: DataFrame, *, doc_id: str = "doc_id", text: st
     # All joins with the texts are outer joins on the same keys, so they read one shuffle of the compressed texts.
     packed = texts.mapInArrow(_pack, "id long, version int, size int, packed binary")
     near = packed.join(repeated, ["id", "version"], "left")
-    runs = near.dropDuplicates(["id", "version"]).mapInArrow(partial(_sorted_runs, length=length, groups=groups), "group int, size int, run binary")
+    once = near.dropDuplicates(["id", "version"])
+    crowded: frozenset[int] = frozenset()
+    if suffixes > merged_suffixes:
+        counts = once.mapInArrow(partial(_anchor_counts, length=length), "anchor long, suffixes long")
+        many = counts.groupBy("anchor").agg(F.sum("suffixes").alias("suffixes")).where(F.col("suffixes") > merged_suffixes)
+        crowded = frozenset(many.select("anchor").toArrow()["anchor"].to_numpy().view(np.uint64).tolist())
+    runs = once.mapInArrow(partial(_sorted_runs, length=length, groups=groups, crowded=crowded), "group int, size int, run binary")
     merged = runs.groupBy("group").applyInArrow(lambda table: _merged(table, length), "suffix long, farthest int, nearest int")
+    if crowded:
+        merged = merged.unionByName(_counted_strings(once, f"{run}/strings", length, crowded))
     owners = near.mapInArrow(partial(_owners, length=length), "suffix long, place int, id long, version int")
     span = F.struct((F.col("place") - F.col("farthest")).alias("start"), (F.col("place") - F.col("nearest") + length).alias("stop"))
     spans = owners.join(merged, "suffix").groupBy("id", "version").agg(F.collect_list(span).alias("spans"))
