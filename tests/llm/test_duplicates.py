@@ -66,6 +66,28 @@ def test_strings_match_brute_force(docs, merged_suffixes):
     assert {(-1 if r.doc_id is None else r.doc_id): (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got} == expected
 
 
+def test_only_ends_of_repeated_strings_are_compared(spark):
+    """Copies are settled by counting, wherever they lie; one row stands for all equal surroundings."""
+    pick = random.Random(5)
+    letters = lambda n: "".join(pick.choices("abcdefgh", k=n))
+    copied, quoted = letters(900), letters(150)
+    rows = [(i, copied) for i in range(12)] + [(i, letters(80) + quoted + letters(80)) for i in range(12, 24)] + [(i, letters(400)) for i in range(24, 30)]
+    # The same row once more is no other document.
+    docs = spark.createDataFrame([*rows, rows[-1], rows[12]], "doc_id long, text string")
+    expected = strings_removed_by_brute_force([(i, t.encode()) for i, t in rows], 60)
+    for parts in (1, 7):
+        dealt = docs.repartition(parts)
+        texts = dealt.selectExpr("doc_id id", "hash(text) version", "text")
+        judged = suffixes._judged_anchors(texts, 60).collect()
+        of_copies = [r for r in judged if r.id < 12]
+        assert all(r.whole for r in of_copies)
+        assert sum(r.chosen for r in of_copies) == len({r.place for r in of_copies}) == len(of_copies) // 12
+        for merged_suffixes in (50_000, 3):
+            got = suffixes.remove_repeated_strings(dealt, length=60, merged_suffixes=merged_suffixes).collect()
+            assert len(got) == 32
+            assert {r.doc_id: (bytes(r.kept), r.n_bytes, r.n_removed, r.n_spans) for r in got} == expected
+
+
 def test_merged_runs_are_sorted_with_shared_lengths():
     runs = [[b"aab", b"aac", b"b"], [b"aab", b"ab"], [], [b"a", b"bb", b"c"]]
     decoded = []
