@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from trendlab.operators.aggregate import latest_per_key
+from trendlab.operators.aggregate import distinct_rows, latest_per_key
 from trendlab.operators.compare import month_pairs
 from trendlab.operators.keyed import apply_changelog, as_of_lookup, keyed_delete, keyed_lookup, keyed_upsert
 from trendlab.operators.regression import TooLittleData, fit_line, fit_report, grouped_lines, residuals
@@ -87,6 +87,21 @@ def test_latest_per_key_breaks_ties_with_nulls_lowest(spark):
     assert got == {"k": (2, 5), "j": (1, None)}
 
 
+def test_distinct_values_of_odd_rows(spark):
+    # Nulls that stand in other columns, empty texts and swapped texts make other
+    # rows; copies, two zeros of either sign and two NaNs do not.
+    rows = [
+        ("1", "a", None, 1.0), ("1", None, "a", 1.0), ("1", "", "a", 1.0), ("1", "a", "", 1.0), ("1", "a", None, 1.0),
+        (None, None, None, None), (None, None, None, None), ("2", "ab", "c", 2.0), ("2", "a", "bc", 2.0), ("2", "a", "bc", None),
+        ("3", "x", "y", 0.0), ("3", "x", "y", -0.0), ("4", "x", "y", float("nan")), ("4", "x", "y", float("nan")),
+    ]
+    df = spark.createDataFrame(rows * 3, "id string, a string, b string, v double")
+    got = Counter(str(r["v"]) for r in distinct_rows(df, values=["v"]).collect())
+    assert got == {"1.0": 4, "None": 2, "2.0": 2, "0.0": 1, "nan": 1}
+    assert got == Counter(str(r["v"]) for r in distinct_rows(df).collect())
+    assert distinct_rows(df.limit(0), values=["v"]).collect() == []
+
+
 def test_keyed_upsert_lookup_delete(spark):
     base = spark.createDataFrame([("a", "1"), ("b", "")], "k string, v string")
     changes = spark.createDataFrame([("a", 1, "x"), ("a", 3, "y"), ("c", 2, "z")], "k string, seq long, v string")

yearly_volume_vs_crashes: shuffle a hash of each sales line, not the line

Symptom: removing exact copies of 2,008,000 sales lines (0.07 GB of Parquet with the crashes) shuffled 297 MB for a result of five years.
Evidence: all 19 columns and two calendar columns were aggregation keys, so every text went through the exchange, though the job needs a day and the litres; that stage wrote 295 of the 297 MB.
Fix: distinct_rows and distinct_sales take the columns a job needs; lines are told apart by those and a 128-bit hash of all columns, nulls included.
Effect: at 1 GB of input CPU 786 -> 530 s, shuffle 2.99 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 44 -> 23 s, peak JVM execution memory of a task 638 -> 168 MB; at 6 GB of input CPU 3764 -> 1748 s, shuffle 16.38 -> 3.16 GB, spill 13.92 -> 0.00 GB, read 3.43 -> 3.43 GB, longest task 92 -> 36 s, peak JVM execution memory of a task 772 -> 302 MB; with hot keys, at 1 GB of input CPU 666 -> 472 s, shuffle 2.98 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 35 -> 25 s, peak JVM execution memory of a task 638 -> 168 MB.

@@ -18,15 +18,24 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("row_count"))
 
 
-def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def distinct_rows(df: DataFrame, columns: Sequence[str] | None = None, values: Sequence[str] | None = None) -> DataFrame:
     """Rows equal in every column (or in ``columns``) kept once.
 
     A hash aggregate on those columns: each task first drops the copies it
     holds, so even a group of copies holding a large share of all rows sends
     at most one row per task through the shuffle.
+
+    ``values`` names the only columns to return, taken or derived from the
+    compared ones. Rows are then compared by these and a 128-bit hash of all
+    compared columns, so a wide row is not shuffled for the few values needed.
     """
     cols = list(columns or df.columns)
-    return df.dropDuplicates(cols)
+    if values is None:
+        return df.dropDuplicates(cols)
+    # The hash function skips nulls, so where they stand is hashed as well.
+    content = [*cols, *[F.isnull(c) for c in cols]]
+    hashes = [F.xxhash64(F.lit(seed), *content).alias(f"_hash{seed}") for seed in (0, 1)]
+    return df.select(*hashes, *values).dropDuplicates().select(*values)
 
 
 def approx_distinct_by(

@@ -46,7 +46,8 @@ def daily_volume_vs_crashes(spark: SparkSession, source: str, *, first_year=FIRS
 
 def yearly_volume_vs_crashes(spark: SparkSession, source: str) -> DataFrame:
     """Per calendar year present on both sides: litres over distinct sales lines beside distinct crash cases."""
-    s = distinct_sales(spark, source).groupBy(F.year("day").alias("year")).agg(F.sum("volume_sold_liters").alias("volume"))
+    lines = distinct_sales(spark, source, columns=["day", "volume_sold_liters"])
+    s = lines.groupBy(F.year("day").alias("year")).agg(F.sum("volume_sold_liters").alias("volume"))
     c = crashes(spark, source, ["case_number"]).groupBy(F.year("day").alias("year")).agg(
         F.count_distinct("case_number").alias("crashes")
     )

@@ -58,14 +58,19 @@ def sales(spark: SparkSession, source, columns=("volume_sold_liters",), first_ye
     return _dated(df, "sale_date", first_year, last_year, every_copy)
 
 
-def distinct_sales(spark: SparkSession, source, first_year=None, last_year=None) -> DataFrame:
+def distinct_sales(spark: SparkSession, source, first_year=None, last_year=None, columns=None) -> DataFrame:
     """Dated invoice lines with exact copies (equal in every column) kept once.
 
+    A job that names the ``columns`` it needs gets only those, and the other
+    columns of a line are not shuffled.
+
     A typed table of the ingest job holds each line once already. It is not
     de-duplicated again: it has fewer columns, so different lines may look equal.
     """
     df = read_table(spark, source, "liquor_invoices")
     dated = _dated(df, "sale_date", first_year, last_year)
+    if columns is not None:
+        return dated.select(*columns) if _is_typed(df, "sale_date") else distinct_rows(dated, df.columns, columns)
     # The calendar columns derive from sale_date, so keeping them in the key
     # changes nothing and lets Spark de-duplicate with a plain hash aggregate.
     return dated if _is_typed(df, "sale_date") else distinct_rows(dated)
